@@ -12,7 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.operators import cleaning, reports
+from reelcat.operators import analyses, cleaning, integrity, quality, reports, search, stats
+from reelcat.plans import snapshot
 from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
 
 
@@ -108,3 +109,169 @@ def top_global_ratings(spark: SparkSession, root: str) -> DataFrame:
 def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return reports.genre_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+
+
+# Checks -------------------------------------------------------------------
+
+def _rows_before_rejection(s: Snapshot) -> dict[str, DataFrame]:
+    return {name: c.rows for name, c in s.cleaners.items()}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(_rows_before_rejection(Snapshot(spark, root)))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_primary_key(_rows_before_rejection(Snapshot(spark, root)))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_key(Snapshot(spark, root).raw)
+
+
+def check_strict_casts(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_strict_casts(Snapshot(spark, root).raw)
+
+
+def null_token_profile(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.null_token_profile(Snapshot(spark, root).raw)
+
+
+def cascade_delete(spark: SparkSession, root: str, deleted_ids: DataFrame | None = None) -> DataFrame:
+    """Delete titles without a start year (or ``deleted_ids``) and write the reduced snapshot."""
+    s = Snapshot(spark, root)
+    ids = integrity.default_deleted_ids(s.clean("title_basics")) if deleted_ids is None else deleted_ids
+    _, counts = snapshot.write_snapshot(spark, "cascade_delete", integrity.cascade_delete(s.cleaned, ids))
+    return snapshot.counts_frame(spark, counts, "table_name", "rows_left")
+
+
+def truncate_cascade(spark: SparkSession, root: str, table: str = "title_basics") -> DataFrame:
+    """Empty ``table`` and its dependants and write the resulting snapshot."""
+    s = Snapshot(spark, root)
+    _, counts = snapshot.write_snapshot(spark, "truncate_cascade", integrity.truncate_cascade(s.cleaned, table))
+    return snapshot.counts_frame(spark, counts, "table_name", "rows_left")
+
+
+# Analyses -----------------------------------------------------------------
+
+def series_episode_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.series_episode_summary(s.clean("title_episode"), s.clean("title_basics"), s.clean("title_ratings"))
+
+
+def episode_numbering_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.episode_numbering_gaps(Snapshot(spark, root).clean("title_episode"))
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.person_filmography(s.clean("title_principals"), s.clean("title_basics"), s.clean("name_basics"))
+
+
+def career_span(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.career_span(s.clean("title_principals"), s.clean("title_basics"))
+
+
+def collaboration_pairs(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.collaboration_pairs(s.clean("title_principals"), s.clean("title_ratings"))
+
+
+def genre_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.genre_cooccurrence(Snapshot(spark, root).clean("title_basics"))
+
+
+def genre_decade_ratings(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.genre_decade_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+
+
+def weighted_rating_ranking(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.weighted_rating_ranking(s.clean("title_basics"), s.clean("title_ratings"))
+
+
+def region_language_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.region_language_matrix(Snapshot(spark, root).clean("title_akas"))
+
+
+def top_titles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.top_titles_per_genre(s.clean("title_basics"), s.clean("title_ratings"))
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.rating_histogram(Snapshot(spark, root).clean("title_ratings"))
+
+
+def most_credited_people(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.most_credited_people(s.clean("title_principals"), s.clean("name_basics"))
+
+
+def credits_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.credits_by_category(s.clean("title_principals"), s.clean("title_basics"))
+
+
+def adult_share_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.adult_share_by_genre(Snapshot(spark, root).clean("title_basics"))
+
+
+def explode_crew(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.explode_crew(Snapshot(spark, root).clean("title_crew"))
+
+
+def parse_characters(spark: SparkSession, root: str) -> DataFrame:
+    return analyses.parse_characters(Snapshot(spark, root).clean("title_principals"))
+
+
+def known_for_dangling(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return quality.known_for_dangling(s.clean("name_basics"), s.clean("title_basics"))
+
+
+def crew_vs_principals_directors(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return quality.crew_vs_principals_directors(s.clean("title_crew"), s.clean("title_principals"))
+
+
+def profession_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return quality.profession_mismatch(s.clean("title_principals"), s.clean("name_basics"))
+
+
+def credits_after_death(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return quality.credits_after_death(s.clean("title_principals"), s.clean("name_basics"), s.clean("title_basics"))
+
+
+def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.namesake_groups(Snapshot(spark, root).clean("name_basics"))
+
+
+def duplicate_title_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_title_candidates(Snapshot(spark, root).clean("title_basics"))
+
+
+def title_search_index(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return search.title_search_index(s.clean("title_basics"), s.clean("title_akas"))
+
+
+def runtime_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return stats.runtime_quantiles_by_type(Snapshot(spark, root).clean("title_basics"))
+
+
+def vote_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.vote_quantiles(Snapshot(spark, root).clean("title_ratings"))
+
+
+def approx_distinct_people_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return stats.approx_distinct_people_by_genre(s.clean("title_principals"), s.clean("title_basics"))
+
+
+def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return stats.stratified_title_sample(Snapshot(spark, root).clean("title_basics"), fraction, seed)
