@@ -12,8 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.operators import analyses, cleaning, integrity, quality, reports, search, stats
+from reelcat.operators import analyses, cleaning, feed, integrity, quality, reports, search, stats
 from reelcat.plans import snapshot
+from reelcat.sources import landing
 from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
 
 
@@ -275,3 +276,52 @@ def approx_distinct_people_by_genre(spark: SparkSession, root: str) -> DataFrame
 
 def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     return stats.stratified_title_sample(Snapshot(spark, root).clean("title_basics"), fraction, seed)
+
+
+# Ratings feed -------------------------------------------------------------
+
+def latest_feed_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's latest state per title, computed as a batch."""
+    return feed.latest_ratings(Snapshot(spark, root).feed)
+
+
+def dedupe_rating_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.dedupe_rating_feed(Snapshot(spark, root).feed)
+
+
+def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_feed_rows(Snapshot(spark, root).feed)
+
+
+def daily_vote_growth(spark: SparkSession, root: str) -> DataFrame:
+    return feed.daily_vote_growth(Snapshot(spark, root).feed)
+
+
+def vote_velocity_top_titles(spark: SparkSession, root: str) -> DataFrame:
+    return feed.vote_velocity_top_titles(feed.daily_vote_growth(Snapshot(spark, root).feed))
+
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return feed.feed_quality_report(s.feed, s.raw["title_basics"])
+
+
+def ratings_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return feed.ratings_snapshot_diff(s.clean("title_ratings"), feed.latest_ratings(s.feed))
+
+
+# Delivered landing lines --------------------------------------------------
+
+def parse_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return landing.typed_ratings_rows(s.landing, s.raw["title_basics"])
+
+
+def parse_landing_names(spark: SparkSession, root: str) -> DataFrame:
+    return landing.typed_name_rows(Snapshot(spark, root).landing)
+
+
+def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return landing.typed_episode_rows(s.landing, s.raw["title_basics"])
