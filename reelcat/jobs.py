@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.operators import analyses, cleaning, feed, integrity, quality, reports, search, stats
-from reelcat.plans import snapshot
+from reelcat.plans import refresh, snapshot
+from reelcat.sinks import tsv
 from reelcat.sources import landing
 from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
 
@@ -325,3 +326,32 @@ def parse_landing_names(spark: SparkSession, root: str) -> DataFrame:
 def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return landing.typed_episode_rows(s.landing, s.raw["title_basics"])
+
+
+# Refresh, publish and export ---------------------------------------------
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, check and publish the snapshot and its views; status per table."""
+    return refresh.full_refresh(spark, Snapshot(spark, root).raw)
+
+
+def restart_refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Start or resume the refresh of this snapshot, reusing completed work of a stopped run."""
+    return refresh.full_refresh(spark, Snapshot(spark, root).raw)
+
+
+def refresh_views(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh_views(spark, Snapshot(spark, root).cleaned)
+
+
+def export_cleaned_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return tsv.export_cleaned_tsv(spark, Snapshot(spark, root).cleaned)
+
+
+def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the feed's latest ratings and publish the merged ratings table."""
+    s = Snapshot(spark, root)
+    merged = feed.merge_feed_into_ratings(s.clean("title_ratings"), s.clean("title_basics"),
+                                          feed.latest_ratings(s.feed))
+    manifest, _ = snapshot.write_snapshot(spark, "ratings_merged", {"title_ratings": merged})
+    return spark.read.parquet(manifest.tables["title_ratings"])
