@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcat.operators import analyses, cleaning, feed, integrity, quality, reports, search, stats
 from reelcat.plans import refresh, snapshot
 from reelcat.sinks import tsv
+from reelcat.streaming import feed_stream, landing_stream
 from reelcat.sources import landing
 from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
 
@@ -355,3 +356,18 @@ def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
                                           feed.latest_ratings(s.feed))
     manifest, _ = snapshot.write_snapshot(spark, "ratings_merged", {"title_ratings": merged})
     return spark.read.parquet(manifest.tables["title_ratings"])
+
+
+# Streaming ----------------------------------------------------------------
+
+def stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return feed_stream.stream_latest_ratings(spark, root, "rating_feed.parquet")
+
+
+def hourly_feed_volume(spark: SparkSession, root: str) -> DataFrame:
+    return feed_stream.hourly_feed_volume(spark, root, "rating_feed.parquet")
+
+
+def stream_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return landing_stream.stream_landing_ratings(spark, root, s.raw["title_basics"], "landing_lines.parquet")

@@ -117,8 +117,8 @@ def _with_orphans(rows: DataFrame, column: str, raw_titles: DataFrame) -> DataFr
         "_orphan", F.col(column).isNotNull() & F.col("_parent").isNull()).drop("_parent")
 
 
-def typed_ratings_rows(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
-    """Typed rating rows of a delivery, each with the data-quality problems it has."""
+def ratings_flags(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
+    """Typed rating rows with their line-local problem flags (all but repeated keys)."""
     raw = loaded_fields(lines, TITLE_RATINGS)
     c = F.col
     typed = raw.select(
@@ -129,10 +129,24 @@ def typed_ratings_rows(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
         (c("tconst").isNull() | c("averageRating").isNull()
          | (coerce_integer(c("numVotes")).isNull() & ~coerce_integer_violation(c("numVotes")))).alias("_null"),
     )
-    flagged = _with_orphans(_with_duplicates(typed, "tconst"), "tconst", raw_titles)
+    return _with_orphans(typed, "tconst", raw_titles)
+
+
+RATINGS_ROW_COLUMNS = ("file_name", "line_number", "tconst", "averageRating", "numVotes")
+
+
+def finish_ratings_rows(flagged: DataFrame) -> DataFrame:
+    """Add repeated-key detection over all given rows and fold the flags into ``problems``."""
+    c = F.col
+    rows = _with_duplicates(flagged, "tconst")
     problems = _problems({"not_null": c("_null"), "bad_number": c("_bad"), "duplicate_key": c("_duplicate"),
                           "orphan": c("_orphan")})
-    return flagged.select("file_name", "line_number", "tconst", "averageRating", "numVotes", problems.alias("problems"))
+    return rows.select(*RATINGS_ROW_COLUMNS, problems.alias("problems"))
+
+
+def typed_ratings_rows(lines: DataFrame, raw_titles: DataFrame) -> DataFrame:
+    """Typed rating rows of a delivery, each with the data-quality problems it has."""
+    return finish_ratings_rows(ratings_flags(lines, raw_titles))
 
 
 def typed_name_rows(lines: DataFrame) -> DataFrame:
