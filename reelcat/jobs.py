@@ -371,3 +371,10 @@ def hourly_feed_volume(spark: SparkSession, root: str) -> DataFrame:
 def stream_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return landing_stream.stream_landing_ratings(spark, root, s.raw["title_basics"], "landing_lines.parquet")
+
+
+def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside undeliverable lines of the delivery and publish them for review."""
+    quarantined = landing.quarantine_landing_lines(Snapshot(spark, root).landing)
+    manifest, _ = snapshot.write_snapshot(spark, "quarantine", {"landing_lines": quarantined})
+    return spark.read.parquet(manifest.tables["landing_lines"])

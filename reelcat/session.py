@@ -2,7 +2,8 @@
 
 Jobs never invent storage locations.  Lineage is cut with reliable checkpoints
 in the folder the cluster names in ``spark.checkpoint.dir``; published tables
-live under the session's ``spark.sql.warehouse.dir``.
+live under ``reelcat.warehouse.dir``, by default the session's
+``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -42,6 +43,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+WAREHOUSE_CONF = "reelcat.warehouse.dir"
+
+
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root of published tables: the session's warehouse folder."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Root of published tables: ``reelcat.warehouse.dir`` if set, else the session's warehouse."""
+    root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
