@@ -29,14 +29,22 @@ def normalise_value(value: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", folded).strip()
 
 
-@pandas_udf(T.StringType())
-def _normalise_series(values: pd.Series) -> pd.Series:
-    return values.map(normalise_value, na_action="ignore")
+def normalise_text(col: Column) -> Column:
+    """Column form of :func:`normalise_value`.
 
+    The UDF body is built here so that it is shipped to the Python workers by
+    value and needs nothing but the standard library there.
+    """
+    space_run = _SPACE_RUN
 
-def normalise_text(col: Column) -> Column:
-    """Column form of :func:`normalise_value`."""
-    return _normalise_series(col)
+    def normalise(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(v):
+            return space_run.sub(" ", ud.normalize("NFKC", v).casefold()).strip()
+        return values.map(one, na_action="ignore")
+
+    return pandas_udf(normalise, T.StringType())(col)
 
 
 # Maximal runs of Unicode letters, combining marks and digits.

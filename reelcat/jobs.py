@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.operators import analyses, cleaning, feed, integrity, quality, reports, search, stats
+from reelcat.operators import (
+    analyses, cleaning, feed, graph, integrity, learning, quality, reports, search, similarity, stats,
+)
 from reelcat.plans import refresh, snapshot
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream
@@ -378,3 +380,37 @@ def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     quarantined = landing.quarantine_landing_lines(Snapshot(spark, root).landing)
     manifest, _ = snapshot.write_snapshot(spark, "quarantine", {"landing_lines": quarantined})
     return spark.read.parquet(manifest.tables["landing_lines"])
+
+
+# Co-credit graph ----------------------------------------------------------
+
+def co_credit_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.co_credit_components(Snapshot(spark, root).clean("title_principals"))
+
+
+def degrees_of_separation(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    return graph.degrees_of_separation(Snapshot(spark, root).clean("title_principals"), source)
+
+
+def person_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.person_pagerank(Snapshot(spark, root).clean("title_principals"))
+
+
+def similar_titles_by_cast(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_titles_by_cast(Snapshot(spark, root).clean("title_principals"))
+
+
+# Learned jobs ---------------------------------------------------------------
+
+def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return learning.rating_prediction(s.clean("title_basics"), s.clean("title_ratings"), s.clean("title_principals"))
+
+
+def genre_prediction(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return learning.genre_prediction(s.clean("title_basics"), s.clean("title_principals"))
+
+
+def title_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.title_clusters(Snapshot(spark, root).clean("title_basics"))
