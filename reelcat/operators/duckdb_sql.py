@@ -281,3 +281,18 @@ STATEMENTS: dict[str, str] = {
         SELECT time_bucket(INTERVAL '1 hour', received_at::TIMESTAMP) AS window_start, count(*) AS rows,
                count(DISTINCT tconst) AS titles FROM rating_feed GROUP BY 1""",
 }
+
+
+def _token_profile(table: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, coalesce({c}, '<null>') AS token "
+             f"FROM {table} WHERE {c} IS NULL OR {c} IN ({_TOKENS})" for c in columns]
+    return " UNION ALL ".join(parts)
+
+
+def _null_token_profile() -> str:
+    from reelcat.schema import LOAD_ORDER
+    body = " UNION ALL ".join(_token_profile(s.name, s.columns) for s in LOAD_ORDER)
+    return f"SELECT table_name, column_name, token, count(*) AS rows FROM ({body}) GROUP BY ALL"
+
+
+STATEMENTS["null_token_profile"] = _null_token_profile()

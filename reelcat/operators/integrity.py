@@ -105,23 +105,18 @@ def check_strict_casts(raw: dict[str, DataFrame]) -> DataFrame:
 def null_token_profile(raw: dict[str, DataFrame], tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """How each raw column marks missing values: rows per null token and real null.
 
-    One aggregate pass per table counts every (column, token) pair, so no row
-    is ever expanded or shuffled.
+    Each row contributes one small record per field that holds a token or a
+    real null; the records are counted per (column, token) with map-side
+    combining, so only a handful of rows per task reach the shuffle.
     """
     parts = []
     for spec in LOAD_ORDER:
-        df = raw[spec.name]
-        names, aggs = [], []
-        for i, col in enumerate(spec.columns):
-            for j, token in enumerate(("<null>",) + tuple(tokens)):
-                name = f"c{i}_t{j}"
-                cond = F.col(col).isNull() if token == "<null>" else (F.col(col) == token)
-                names.append((name, col, token))
-                aggs.append(F.count_if(cond).alias(name))
-        counts = df.agg(*aggs)
-        pairs = F.array(*[F.struct(F.lit(col).alias("column_name"), F.lit(token).alias("token"),
-                                   F.col(name).alias("rows")) for name, col, token in names])
-        parts.append(counts.select(F.inline(pairs)).where(F.col("rows") > 0)
+        marks = F.array_compact(F.array(*[
+            F.when(F.col(c).isNull() | F.col(c).isin(list(tokens)),
+                   F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit("<null>")).alias("token")))
+            for c in spec.columns]))
+        found = raw[spec.name].select(F.explode(marks).alias("m")).select("m.column_name", "m.token")
+        parts.append(found.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(spec.name).alias("table_name"), "column_name", "token", "rows"))
     return _union(parts)
 
