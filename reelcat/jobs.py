@@ -22,13 +22,34 @@ from reelcat.sources import landing
 from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
 
 
+# Whether a table of a given input snapshot passed its checks, keyed by the
+# snapshot's file fingerprint (paths, sizes, modification times) and table name.
+_ACCEPTANCE: dict[tuple[str, str], bool] = {}
+
+
 class Snapshot:
-    """Raw and cleaned views of one raw snapshot folder, built lazily."""
+    """Raw and cleaned views of one raw snapshot folder, built lazily.
+
+    Each table's checks run once per input snapshot: the verdict is kept for
+    the snapshot's file fingerprint, so jobs over the same files plan over
+    plain cleaned rows instead of re-checking every table they touch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    @cached_property
+    def fingerprint(self) -> str:
+        return refresh.input_fingerprint(self.spark, self.raw)
+
+    def passed(self, name: str) -> bool:
+        """True when the table has no violation (checked once per input snapshot)."""
+        key = (self.fingerprint, name)
+        if key not in _ACCEPTANCE:
+            _ACCEPTANCE[key] = self.cleaners[name].violations().limit(1).count() == 0
+        return _ACCEPTANCE[key]
+
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
         return read_raw_tables(self.spark, self.root)
@@ -39,7 +60,8 @@ class Snapshot:
 
     def clean(self, name: str) -> DataFrame:
         """The accepted cleaned table (empty when the table is rejected)."""
-        return self.cleaners[name].accepted()
+        rows = self.cleaners[name].rows
+        return rows if self.passed(name) else rows.limit(0)
 
     @cached_property
     def cleaned(self) -> dict[str, DataFrame]:

@@ -103,30 +103,40 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     cleaners = cleaning.clean_catalog(raw)
     fingerprint = input_fingerprint(spark, raw)
     base = f"{snapshot.area_path(spark, area)}/runs/{fingerprint}"
-    paths, status = {}, []
-    for spec in LOAD_ORDER:
+    def stage(spec):
         cleaner = cleaners[spec.name]
         path, stats = _stage_table(spark, cleaner, f"{base}/tables/{spec.name}")
-        if "violations" not in stats:
-            stats = {**stats, "violations": stats["bad_rows"] + _table_violations(spark, cleaner, path)}
+        stats = {**stats, "violations": stats["bad_rows"] + _table_violations(spark, cleaner, path)}
+        if after_step:
+            after_step(spec.name)
+        return path, stats
+
+    staged = snapshot.run_concurrently({spec.name: (lambda spec=spec: stage(spec)) for spec in LOAD_ORDER})
+    paths, status = {}, []
+    for spec in LOAD_ORDER:
+        path, stats = staged[spec.name]
         paths[spec.name] = path
         drops = any(r.drop_orphans for r in spec.references)
         status.append((spec.name, stats["rows_in"], stats["rows_out"],
                        stats["rows_in"] - stats["rows_out"] if drops else 0, stats["violations"] == 0))
-        if after_step:
-            after_step(spec.name)
     result = spark.createDataFrame(status, STATUS_SCHEMA)
     if not all(row[4] for row in status):
         return result
     tables = {name: _read_staged(spark, name, p) for name, p in paths.items()}
-    view_counts = {}
-    for name, view in reports.all_views(tables).items():
-        def produce(target: str, view: DataFrame = view, name: str = name) -> dict:
+    def build(name: str, view: DataFrame):
+        def produce(target: str) -> dict:
             return {"rows": snapshot.write_table(view, target, name)}
-        paths[name], stats = _write_once(spark, f"{base}/views/{name}", produce)
-        view_counts[name] = stats["rows"]
+        written = _write_once(spark, f"{base}/views/{name}", produce)
         if after_step:
             after_step(name)
+        return written
+
+    built = snapshot.run_concurrently({name: (lambda name=name, view=view: build(name, view))
+                                       for name, view in reports.all_views(tables).items()})
+    view_counts = {}
+    for name, (path, stats) in built.items():
+        paths[name] = path
+        view_counts[name] = stats["rows"]
     manifest = snapshot.Manifest(f"{snapshot.new_run_id()}-{fingerprint}", paths,
                                  {"status": [list(s) for s in status], "views": view_counts,
                                   "fingerprint": fingerprint})
@@ -165,9 +175,9 @@ def refresh_published_views(spark: SparkSession, area: str = CATALOG_AREA) -> Da
     run_id = snapshot.new_run_id()
     base = f"{snapshot.area_path(spark, area)}/views/{run_id}"
     paths = {n: p for n, p in manifest.tables.items() if n in SPECS}
-    counts = {}
-    for name, view in reports.all_views(tables).items():
-        paths[name] = f"{base}/{name}"
-        counts[name] = snapshot.write_table(view, paths[name], name)
+    views = reports.all_views(tables)
+    paths.update({name: f"{base}/{name}" for name in views})
+    counts = snapshot.run_concurrently({name: (lambda name=name, view=view: snapshot.write_table(view, paths[name], name))
+                                        for name, view in views.items()})
     snapshot.publish(spark, area, snapshot.Manifest(run_id, paths, {**manifest.info, "views": counts}))
     return snapshot.counts_frame(spark, counts, "view_name", "row_count")

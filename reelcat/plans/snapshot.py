@@ -15,6 +15,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -117,15 +119,25 @@ def read_published(spark: SparkSession, area: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in manifest.tables.items()}
 
 
+# Independent table writes submitted at once; each is a distributed job.
+CONCURRENT_WRITES = 4
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = CONCURRENT_WRITES) -> dict[str, object]:
+    """Run independent Spark actions from a few driver threads; results keyed like ``tasks``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def write_snapshot(spark: SparkSession, area: str, tables: dict[str, DataFrame],
                    info: dict | None = None) -> tuple[Manifest, dict[str, int]]:
     """Write every table to a new run folder, then publish them together."""
     run_id = new_run_id()
     base = f"{area_path(spark, area)}/runs/{run_id}"
-    paths, counts = {}, {}
-    for name, df in tables.items():
-        paths[name] = f"{base}/{name}"
-        counts[name] = write_table(df, paths[name], name)
+    paths = {name: f"{base}/{name}" for name in tables}
+    counts = run_concurrently({name: (lambda df=df, name=name: write_table(df, paths[name], name))
+                               for name, df in tables.items()})
     manifest = Manifest(run_id, paths, {**(info or {}), "rows": counts})
     publish(spark, area, manifest)
     return manifest, counts

@@ -73,10 +73,9 @@ def export_cleaned_tsv(spark: SparkSession, tables: dict[str, DataFrame], area:
     """Export every cleaned table, publish the export as a whole, return rows written per table."""
     run_id = snapshot.new_run_id()
     base = f"{snapshot.area_path(spark, area)}/runs/{run_id}"
-    paths, counts = {}, {}
-    for spec in LOAD_ORDER:
-        paths[spec.name] = f"{base}/{spec.file_stem}.tsv"
-        counts[spec.name] = write_tsv(tables[spec.name], spec, paths[spec.name])
+    paths = {spec.name: f"{base}/{spec.file_stem}.tsv" for spec in LOAD_ORDER}
+    counts = snapshot.run_concurrently({spec.name: (lambda spec=spec: write_tsv(tables[spec.name], spec, paths[spec.name]))
+                                        for spec in LOAD_ORDER})
     snapshot.publish(spark, area, snapshot.Manifest(run_id, paths, {"rows": counts}))
     return snapshot.counts_frame(spark, counts, "table_name", "rows_written")
 
