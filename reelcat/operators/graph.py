@@ -10,6 +10,9 @@ cut with reliable checkpoints in the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +31,28 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def colocated_edges(edges: DataFrame):
+    """The edges written twice as bucketed tables, by person and by title.
+
+    Joins of per-person or per-title messages with these tables need no
+    shuffle of the edges, so each iteration moves only the messages.  The
+    tables are managed tables of the session catalog; they are dropped when
+    the block ends.
+    """
+    spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suffix = uuid.uuid4().hex[:12]
+    names = {"nconst": f"reelcat_edges_by_person_{suffix}", "tconst": f"reelcat_edges_by_title_{suffix}"}
+    try:
+        for key, name in names.items():
+            edges.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+        yield spark.table(names["nconst"]), spark.table(names["tconst"])
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpoint_every: int = 3) -> DataFrame:
     """Each person's component, named by its smallest nconst.
 
@@ -35,20 +60,19 @@ def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpo
     a person the smallest label of its titles, until no label changes.
     """
     edges = _cut(credit_edges(credits))
-    labels = edges.select("nconst").distinct().select("nconst", F.col("nconst").alias("label"))
-    labels = _cut(labels)
-    for i in range(max_iterations):
-        title_label = edges.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("tlabel"))
-        offered = edges.join(title_label, "tconst").groupBy("nconst").agg(F.min("tlabel").alias("offer"))
-        new = labels.join(offered, "nconst", "left").select(
-            "nconst", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        before = labels.select("nconst", F.col("label").alias("_before"))
-        changed = new.join(before, "nconst").where(F.col("label") != F.col("_before")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("nconst", F.col("label").alias("component"))
+    labels = _cut(edges.select("nconst").distinct().select("nconst", F.col("nconst").alias("label")))
+    with colocated_edges(edges) as (by_person, by_title):
+        for i in range(max_iterations):
+            title_label = by_person.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("tlabel"))
+            offered = by_title.join(title_label, "tconst").groupBy("nconst").agg(F.min("tlabel").alias("offer"))
+            new = labels.join(offered, "nconst", "left").select(
+                "nconst", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_new"))
+            new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+            changed = new.where(F.col("_new") != F.col("label")).limit(1).count()
+            labels = new.select("nconst", F.col("_new").alias("label"))
+            if changed == 0:
+                break
+        return _cut(labels.select("nconst", F.col("label").alias("component")))
 
 
 def most_credited_person(credits: DataFrame) -> DataFrame:
@@ -67,17 +91,18 @@ def degrees_of_separation(credits: DataFrame, source: str | None = None, max_dis
     frontier = _cut(start.select("nconst", F.lit(0).alias("distance")))
     visited = frontier
     seen_titles = edges.limit(0).select("tconst")
-    for d in range(1, max_distance + 1):
-        titles = edges.join(frontier.select("nconst"), "nconst").select("tconst").distinct()
-        titles = _cut(titles.join(seen_titles, "tconst", "left_anti"))
-        people = edges.join(titles, "tconst").select("nconst").distinct()
-        people = _cut(people.join(visited.select("nconst"), "nconst", "left_anti")
-                      .select("nconst", F.lit(d).alias("distance")))
-        if people.isEmpty():
-            break
-        seen_titles = _cut(seen_titles.unionByName(titles))
-        visited = _cut(visited.unionByName(people))
-        frontier = people
+    with colocated_edges(edges) as (by_person, by_title):
+        for d in range(1, max_distance + 1):
+            titles = by_person.join(frontier.select("nconst"), "nconst").select("tconst").distinct()
+            titles = _cut(titles.join(seen_titles, "tconst", "left_anti"))
+            people = by_title.join(titles, "tconst").select("nconst").distinct()
+            people = _cut(people.join(visited.select("nconst"), "nconst", "left_anti")
+                          .select("nconst", F.lit(d).alias("distance")))
+            if people.isEmpty():
+                break
+            seen_titles = _cut(seen_titles.unionByName(titles))
+            visited = _cut(visited.unionByName(people))
+            frontier = people
     return visited.select("nconst", F.col("distance").cast("int").alias("distance"))
 
 
@@ -96,7 +121,8 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     """
     edges = _cut(credit_edges(credits))
     sizes = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_size"))
-    shared = _cut(edges.join(sizes.where(F.col("_size") >= 2), "tconst"))
+    shared = edges.join(sizes.where(F.col("_size") >= 2), "tconst")
+    shared = _cut(shared.select("nconst", "tconst", "_size"))
     nodes = edges.select("nconst").distinct()
     degree = shared.groupBy("nconst").agg(F.sum(F.col("_size") - 1).alias("W"), F.count(F.lit(1)).alias("k"))
     nodes = _cut(nodes.join(degree, "nconst", "left").select(
@@ -115,21 +141,23 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
     if total_w == 0:
         dangling = 1.0
-    for i in range(max_iterations):
-        share = ranks.where(F.col("W") > 0).select("nconst", (F.col("rank") / F.col("W")).alias("_s"))
-        title_sum = shared.join(share, "nconst").groupBy("tconst").agg(F.sum("_s").alias("_T"))
-        incoming = shared.join(title_sum, "tconst").groupBy("nconst").agg(F.sum("_T").alias("_in"))
-        own = F.when(F.col("W") > 0, F.col("k") * F.col("rank") / F.col("W")).otherwise(0.0)
-        new_rank = F.lit((1 - damping) / n) + damping * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) - own + F.lit(dangling / n))
-        new = ranks.join(incoming, "nconst", "left").select(
-            "nconst", "W", "k", new_rank.alias("rank"), F.col("rank").alias("_old"))
-        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")).first()
-        ranks.unpersist()
-        ranks = new.drop("_old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    return ranks.select("nconst", "rank")
+    with colocated_edges(shared.select("nconst", "tconst")) as (by_person, by_title):
+        for i in range(max_iterations):
+            share = ranks.where(F.col("W") > 0).select("nconst", (F.col("rank") / F.col("W")).alias("_s"))
+            title_sum = by_person.join(share, "nconst").groupBy("tconst").agg(F.sum("_s").alias("_T"))
+            incoming = by_title.join(title_sum, "tconst").groupBy("nconst").agg(F.sum("_T").alias("_in"))
+            own = F.when(F.col("W") > 0, F.col("k") * F.col("rank") / F.col("W")).otherwise(0.0)
+            new_rank = F.lit((1 - damping) / n) + damping * (
+                F.coalesce(F.col("_in"), F.lit(0.0)) - own + F.lit(dangling / n))
+            new = ranks.join(incoming, "nconst", "left").select(
+                "nconst", "W", "k", new_rank.alias("rank"), F.col("rank").alias("_old"))
+            new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+            stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
+                            F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")).first()
+            ranks.unpersist()
+            ranks = new.drop("_old")
+            dangling = stats["dangling"] or 0.0
+            if stats["delta"] is not None and stats["delta"] < tolerance:
+                break
+        return _cut(ranks.select("nconst", "rank"))
+
