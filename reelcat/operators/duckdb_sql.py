@@ -296,3 +296,144 @@ def _null_token_profile() -> str:
 
 
 STATEMENTS["null_token_profile"] = _null_token_profile()
+
+
+def _union_all(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _check_not_null() -> str:
+    from reelcat.schema import LOAD_ORDER
+    parts = [f"SELECT '{s.name}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
+             f"FROM c_{s.name}" for s in LOAD_ORDER for c in s.required]
+    return _with(_union_all(parts))
+
+
+def _check_primary_key() -> str:
+    from reelcat.schema import LOAD_ORDER
+    parts = []
+    for s in LOAD_ORDER:
+        key = ", ".join(s.key)
+        text = " || chr(9) || ".join(f"coalesce(CAST({k} AS VARCHAR), '\\N')" for k in s.key)
+        nulls = " OR ".join(f"{k} IS NULL" for k in s.key)
+        parts.append(f"SELECT '{s.name}' AS table_name, {text} AS key_text, count(*) AS occurrences "
+                     f"FROM c_{s.name} GROUP BY {key} HAVING count(*) > 1 OR bool_or({nulls})")
+    return _with(_union_all(parts))
+
+
+def _check_foreign_key() -> str:
+    from reelcat.schema import LOAD_ORDER
+    parts = []
+    for s in LOAD_ORDER:
+        for r in s.references:
+            col, pcol = _nt(r.column), _nt(r.parent_column)
+            parts.append(f"SELECT '{s.name}.{r.column}' AS child, {col} AS missing_key, count(*) AS child_rows "
+                         f"FROM {s.name} WHERE {col} IS NOT NULL AND {col} NOT IN "
+                         f"(SELECT {pcol} FROM {r.parent} WHERE {pcol} IS NOT NULL) GROUP BY {col}")
+    return _union_all(parts)
+
+
+def _strict_violation(kind: str, col: str) -> str:
+    v = _nt(col)
+    if kind == "coerce":
+        return f"({v} IS NOT NULL AND regexp_full_match({v}, '{_NUM}') AND {_coerce(v)} IS NULL)"
+    if kind == "int":
+        return f"({v} IS NOT NULL AND {_strict_int(v)} IS NULL)"
+    if kind == "rating":
+        return f"({v} IS NOT NULL AND {_rating(v)} IS NULL)"
+    return f"({v} IS NOT NULL AND {_bool(v)} IS NULL)"
+
+
+_STRICT = {
+    "title_basics": {"startYear": "coerce", "endYear": "coerce", "runtimeMinutes": "coerce"},
+    "name_basics": {"birthYear": "int", "deathYear": "int"},
+    "title_akas": {"ordering": "int", "isOriginalTitle": "bool"},
+    "title_principals": {"ordering": "int"},
+    "title_episode": {"seasonNumber": "coerce", "episodeNumber": "coerce"},
+    "title_ratings": {"averageRating": "rating", "numVotes": "coerce"},
+}
+
+
+def _check_strict_casts() -> str:
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_nt(c)} AS raw_value, count(*) AS rows "
+             f"FROM {t} WHERE {_strict_violation(kind, c)} GROUP BY 3"
+             for t, cols in _STRICT.items() for c, kind in cols.items()]
+    return _union_all(parts)
+
+
+_DELETED = "(SELECT tconst AS id FROM c_title_basics WHERE startYear IS NULL)"
+
+
+def _cascade_delete() -> str:
+    d = _DELETED
+    return _with(_union_all([
+        f"SELECT 'title_basics' AS table_name, count(*) AS rows_left FROM c_title_basics WHERE tconst NOT IN {d}",
+        f"SELECT 'name_basics', count(*) FROM c_name_basics WHERE nconst NOT IN {d}",
+        f"SELECT 'title_crew', count(*) FROM c_title_crew WHERE tconst NOT IN {d}",
+        f"SELECT 'title_episode', count(*) FROM c_title_episode WHERE parentTconst NOT IN {d}",
+        f"SELECT 'title_principals', count(*) FROM c_title_principals WHERE tconst NOT IN {d} AND nconst NOT IN {d}",
+        f"SELECT 'title_ratings', count(*) FROM c_title_ratings WHERE tconst NOT IN {d}",
+        f"SELECT 'title_akas', count(*) FROM c_title_akas WHERE titleId NOT IN {d}",
+    ]))
+
+
+def _truncate_cascade() -> str:
+    return _with(_union_all([
+        "SELECT 'title_basics' AS table_name, 0::BIGINT AS rows_left",
+        "SELECT 'name_basics', count(*) FROM c_name_basics",
+        "SELECT 'title_crew', 0", "SELECT 'title_episode', 0", "SELECT 'title_principals', 0",
+        "SELECT 'title_ratings', 0", "SELECT 'title_akas', 0",
+    ]))
+
+
+def _full_refresh() -> str:
+    from reelcat.schema import LOAD_ORDER
+    parts = []
+    for s in LOAD_ORDER:
+        drops = any(r.drop_orphans for r in s.references)
+        dropped = f"(SELECT count(*) FROM {s.name}) - (SELECT count(*) FROM c_{s.name})" if drops else "0"
+        parts.append(f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS rows_in, "
+                     f"(SELECT count(*) FROM c_{s.name}) AS rows_out, ({dropped})::BIGINT AS dropped, true AS passed")
+    return _with(_union_all(parts))
+
+
+def _row_counts(names: list[str], label: str, count_label: str) -> str:
+    parts = [f"SELECT '{n}' AS {label}, count(*) AS {count_label} FROM ({_strip_with(STATEMENTS[n])})" for n in names]
+    return _with(_union_all(parts))
+
+
+def _strip_with(statement: str) -> str:
+    """The final SELECT of a statement built by :func:`_with`, or the statement itself."""
+    head = f"WITH {CLEAN.strip()}"
+    if statement.startswith(head + ",\n"):
+        raise ValueError("statement has its own common table expressions")
+    return statement[len(head) + 1:] if statement.startswith(head + "\n") else statement
+
+
+STATEMENTS["check_not_null"] = _check_not_null()
+STATEMENTS["check_primary_key"] = _check_primary_key()
+STATEMENTS["check_foreign_key"] = _check_foreign_key()
+STATEMENTS["check_strict_casts"] = _check_strict_casts()
+STATEMENTS["cascade_delete"] = _cascade_delete()
+STATEMENTS["truncate_cascade"] = _truncate_cascade()
+STATEMENTS["full_refresh"] = _full_refresh()
+STATEMENTS["restart_refresh_after_stop"] = _full_refresh()
+STATEMENTS["refresh_views"] = _row_counts(
+    ["actor_ratings", "country_ratings", "director_ratings", "original_title_ratings", "top_global_ratings",
+     "genre_ratings"], "view_name", "row_count")
+STATEMENTS["export_cleaned_tsv"] = _with(_union_all(
+    [f"SELECT '{n}' AS table_name, count(*) AS rows_written FROM c_{n}" for n in
+     ("title_basics", "name_basics", "title_crew", "title_episode", "title_principals", "title_ratings",
+      "title_akas")]))
+STATEMENTS["feed_quality_report"] = f"""
+    WITH d AS (SELECT tconst, averageRating, numVotes, snapshot_date, received_at, count(*) AS copies,
+                      epoch_us(received_at) - (CAST(snapshot_date AS DATE) - DATE '1970-01-01' + 1)::BIGINT
+                        * 86400000000 > 86400000000 AS late,
+                      {_coerce(_nt('numVotes'))} IS NULL AS bad
+               FROM rating_feed GROUP BY ALL),
+    k AS (SELECT DISTINCT {_nt('tconst')} AS tconst FROM title_basics WHERE {_nt('tconst')} IS NOT NULL)
+    SELECT snapshot_date, sum(copies)::BIGINT AS rows, (sum(copies) - count(*))::BIGINT AS repeats,
+           (count(*) - count(DISTINCT tconst))::BIGINT AS corrections,
+           count(*) FILTER (WHERE late) AS late, coalesce(sum(copies) FILTER (WHERE bad), 0)::BIGINT AS bad_votes,
+           count(DISTINCT tconst) FILTER (WHERE tconst NOT IN (SELECT tconst FROM k)) AS unknown_titles
+    FROM d GROUP BY snapshot_date"""
