@@ -19,7 +19,7 @@ from reelcat.plans import refresh, snapshot
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream
 from reelcat.sources import landing
-from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables
+from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables, table_path
 
 
 # Whether a table of a given input snapshot passed its checks, keyed by the
@@ -41,7 +41,8 @@ class Snapshot:
 
     @cached_property
     def fingerprint(self) -> str:
-        return refresh.input_fingerprint(self.spark, self.raw)
+        """Fingerprint of the raw catalogue tables this snapshot reads."""
+        return refresh.path_fingerprint(self.spark, [table_path(self.root, name) for name in self.raw])
 
     def passed(self, name: str) -> bool:
         """True when the table has no violation (checked once per input snapshot)."""
@@ -357,12 +358,14 @@ def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Clean, check and publish the snapshot and its views; status per table."""
-    return refresh.full_refresh(spark, Snapshot(spark, root).raw)
+    s = Snapshot(spark, root)
+    return refresh.full_refresh(spark, s.raw, fingerprint=s.fingerprint)
 
 
 def restart_refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Start or resume the refresh of this snapshot, reusing completed work of a stopped run."""
-    return refresh.full_refresh(spark, Snapshot(spark, root).raw)
+    s = Snapshot(spark, root)
+    return refresh.full_refresh(spark, s.raw, fingerprint=s.fingerprint)
 
 
 def refresh_views(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,23 @@ VIEWS_AREA = "views"
 STATUS_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, dropped bigint, passed boolean"
 
 
+def path_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the code version and, per input location, its size, file count and modification time.
+
+    One file-system summary per location (not per file) keeps this cheap for
+    tables made of many thousands of files.
+    """
+    parts = [reelcat.__version__]
+    for root in sorted(paths):
+        fs, p = snapshot._fs(spark, root)
+        summary = fs.getContentSummary(p)
+        parts.append(f"{root}|{summary.getLength()}|{summary.getFileCount()}|"
+                     f"{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+
+
 def input_fingerprint(spark: SparkSession, frames: dict[str, DataFrame]) -> str:
-    """Hash of the code version and every input file's path, size and modification time."""
+    """Fingerprint of the files behind arbitrary DataFrames (one status per input file)."""
     parts = [reelcat.__version__]
     for name in sorted(frames):
         for path in sorted(frames[name].inputFiles()):
@@ -94,14 +109,15 @@ def _table_violations(spark: SparkSession, cleaner: cleaning.CleanedTable, path:
 
 
 def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CATALOG_AREA,
-                 after_step: Callable[[str], None] | None = None) -> DataFrame:
+                 after_step: Callable[[str], None] | None = None, fingerprint: str | None = None) -> DataFrame:
     """Clean, check and publish one raw snapshot and its six views; one status row per table.
 
     ``after_step`` is called with the name of each completed output; it lets a
-    scheduler stop or observe the run between steps.
+    scheduler stop or observe the run between steps.  ``fingerprint`` names the
+    input (see :func:`path_fingerprint`); without it the input files are listed.
     """
     cleaners = cleaning.clean_catalog(raw)
-    fingerprint = input_fingerprint(spark, raw)
+    fingerprint = fingerprint or input_fingerprint(spark, raw)
     base = f"{snapshot.area_path(spark, area)}/runs/{fingerprint}"
     def stage(spec):
         cleaner = cleaners[spec.name]
