@@ -91,6 +91,8 @@ def rating_prediction(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
     ])
     rows = _cut(rows)
+    if rows.where(~F.col("held_out")).limit(1).count() == 0:
+        return rows.limit(0).select("tconst", F.col("y").alias("actual"), F.col("y").alias("predicted"))
     features = featurize.fit(rows.where(~F.col("held_out"))).transform(rows)
     features = _cut(features.select("tconst", "y", "held_out", "features"))
     # The ridge strength is chosen by cross-validation on the training titles:
@@ -177,5 +179,7 @@ def title_clusters(titles: DataFrame, k: int = 12, seed: int = 7, max_iterations
         VectorAssembler(inputCols=["_num_scaled", "_type", "_genres"], outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iterations),
     ])
+    if rows.limit(1).count() == 0:
+        return rows.select("tconst", F.lit(0).alias("cluster"))
     model = pipeline.fit(rows)
     return model.transform(rows).select("tconst", F.col("cluster").cast("int").alias("cluster"))
