@@ -19,7 +19,9 @@ from reelcat.plans import refresh, snapshot
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream
 from reelcat.sources import landing
-from reelcat.sources.raw import read_landing_lines, read_rating_feed, read_raw_tables, table_path
+from reelcat.sources.raw import (
+    read_landing_lines, read_rating_feed, read_raw_tables, read_raw_tables_allowing_missing, table_path,
+)
 
 
 # Whether a table of a given input snapshot passed its checks, keyed by the
@@ -313,7 +315,10 @@ def latest_feed_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_rating_feed(spark: SparkSession, root: str) -> DataFrame:
-    return feed.dedupe_rating_feed(Snapshot(spark, root).feed)
+    """Collapse redelivered copies of feed rows and publish the deduplicated feed."""
+    manifest, _ = snapshot.write_snapshot(spark, "rating_feed_deduplicated",
+                                          {"rating_feed": feed.dedupe_rating_feed(Snapshot(spark, root).feed)})
+    return spark.read.parquet(manifest.tables["rating_feed"])
 
 
 def late_feed_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -356,16 +361,21 @@ def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 # Refresh, publish and export ---------------------------------------------
 
+def _refresh(spark: SparkSession, root: str) -> DataFrame:
+    tables, missing = read_raw_tables_allowing_missing(spark, root)
+    present = [table_path(root, name) for name in tables if name not in missing]
+    return refresh.full_refresh(spark, tables, fingerprint=refresh.path_fingerprint(spark, present),
+                                missing=missing)
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Clean, check and publish the snapshot and its views; status per table."""
-    s = Snapshot(spark, root)
-    return refresh.full_refresh(spark, s.raw, fingerprint=s.fingerprint)
+    return _refresh(spark, root)
 
 
 def restart_refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Start or resume the refresh of this snapshot, reusing completed work of a stopped run."""
-    s = Snapshot(spark, root)
-    return refresh.full_refresh(spark, s.raw, fingerprint=s.fingerprint)
+    return _refresh(spark, root)
 
 
 def refresh_views(spark: SparkSession, root: str) -> DataFrame:

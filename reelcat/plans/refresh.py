@@ -109,15 +109,20 @@ def _table_violations(spark: SparkSession, cleaner: cleaning.CleanedTable, path:
 
 
 def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CATALOG_AREA,
-                 after_step: Callable[[str], None] | None = None, fingerprint: str | None = None) -> DataFrame:
+                 after_step: Callable[[str], None] | None = None, fingerprint: str | None = None,
+                 missing: set[str] | frozenset[str] = frozenset()) -> DataFrame:
     """Clean, check and publish one raw snapshot and its six views; one status row per table.
 
     ``after_step`` is called with the name of each completed output; it lets a
     scheduler stop or observe the run between steps.  ``fingerprint`` names the
     input (see :func:`path_fingerprint`); without it the input files are listed.
+    Tables named in ``missing`` could not be read: they are reported as failed
+    and the other tables are still cleaned and checked.
     """
     cleaners = cleaning.clean_catalog(raw)
     fingerprint = fingerprint or input_fingerprint(spark, raw)
+    if missing:
+        fingerprint = f"{fingerprint}-without-{'-'.join(sorted(missing))}"
     base = f"{snapshot.area_path(spark, area)}/runs/{fingerprint}"
     def stage(spec):
         cleaner = cleaners[spec.name]
@@ -134,7 +139,8 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
         paths[spec.name] = path
         drops = any(r.drop_orphans for r in spec.references)
         status.append((spec.name, stats["rows_in"], stats["rows_out"],
-                       stats["rows_in"] - stats["rows_out"] if drops else 0, stats["violations"] == 0))
+                       stats["rows_in"] - stats["rows_out"] if drops else 0,
+                       stats["violations"] == 0 and spec.name not in missing))
     result = spark.createDataFrame(status, STATUS_SCHEMA)
     if not all(row[4] for row in status):
         return result

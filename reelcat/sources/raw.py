@@ -6,6 +6,7 @@ schema so no inference pass runs and the column order is the dump's.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.schema import LANDING_LINES_SCHEMA, LOAD_ORDER, RATING_FEED_SCHEMA, SPECS
@@ -31,3 +32,17 @@ def read_rating_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LANDING_LINES_SCHEMA).parquet(table_path(root, "landing_lines"))
+
+
+def read_raw_tables_allowing_missing(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], set[str]]:
+    """All seven raw tables; a table that cannot be read becomes empty and is named in the returned set."""
+    tables, missing = {}, set()
+    for spec in LOAD_ORDER:
+        try:
+            df = read_raw_table(spark, root, spec.name)
+            df.schema  # resolves the path now
+            tables[spec.name] = df
+        except AnalysisException:
+            tables[spec.name] = spark.createDataFrame([], spec.raw_schema)
+            missing.add(spec.name)
+    return tables, missing

@@ -74,3 +74,14 @@ def test_view_refresh_replaces_stale_copies(spark, fresh_warehouse):
     jobs.refresh_views(spark, root)
     second = snapshot.latest_manifest(spark, refresh.VIEWS_AREA)
     assert second.run_id > first.run_id and set(second.tables) == set(first.tables)
+
+
+def test_unreadable_table_is_reported_and_others_checked(spark, fresh_warehouse, tmp_path):
+    import shutil
+    src = data_root("sf0.001")
+    for name in ("title_basics", "name_basics", "title_crew", "title_episode", "title_principals", "title_akas"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    status = {r.table_name: r for r in jobs.full_refresh(spark, str(tmp_path)).collect()}
+    assert not status["title_ratings"].passed and status["title_ratings"].rows_in == 0
+    assert status["title_basics"].passed and status["title_basics"].rows_out > 0
+    assert snapshot.latest_manifest(spark, refresh.CATALOG_AREA) is None
