@@ -16,6 +16,7 @@ from reelcat.operators import (
     analyses, cleaning, feed, graph, integrity, learning, quality, reports, search, similarity, stats,
 )
 from reelcat.plans import refresh, snapshot
+from reelcat.schema import SPECS
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream
 from reelcat.sources import landing
@@ -61,8 +62,22 @@ class Snapshot:
     def cleaners(self) -> dict[str, cleaning.CleanedTable]:
         return cleaning.clean_catalog(self.raw)
 
+    @cached_property
+    def published(self) -> dict[str, str]:
+        """Paths of the cleaned tables of a published refresh of exactly these input files, if any."""
+        manifest = snapshot.latest_manifest(self.spark, refresh.CATALOG_AREA)
+        if manifest is None or manifest.info.get("fingerprint") != self.fingerprint:
+            return {}
+        return {name: path for name, path in manifest.tables.items() if name in SPECS}
+
     def clean(self, name: str) -> DataFrame:
-        """The accepted cleaned table (empty when the table is rejected)."""
+        """The accepted cleaned table (empty when the table is rejected).
+
+        When the newest published refresh was made from these same input files,
+        its cleaned table is read instead of cleaning the raw table again.
+        """
+        if name in self.published:
+            return self.spark.read.parquet(self.published[name]).select(*SPECS[name].columns)
         rows = self.cleaners[name].rows
         return rows if self.passed(name) else rows.limit(0)
 

@@ -85,3 +85,15 @@ def test_unreadable_table_is_reported_and_others_checked(spark, fresh_warehouse,
     assert not status["title_ratings"].passed and status["title_ratings"].rows_in == 0
     assert status["title_basics"].passed and status["title_basics"].rows_out > 0
     assert snapshot.latest_manifest(spark, refresh.CATALOG_AREA) is None
+
+
+def test_jobs_read_the_published_refresh_of_the_same_input(spark, fresh_warehouse):
+    root = data_root("sf0.001")
+    before = sorted(normalise(jobs.genre_ratings(spark, root).collect()))
+    jobs.full_refresh(spark, root)
+    snap = jobs.Snapshot(spark, root)
+    assert set(snap.published) == {"title_basics", "name_basics", "title_crew", "title_episode",
+                                   "title_principals", "title_ratings", "title_akas"}
+    assert sorted(normalise(jobs.genre_ratings(spark, root).collect())) == before
+    other = jobs.Snapshot(spark, data_root("sf0.01"))
+    assert other.published == {}
