@@ -464,3 +464,13 @@ def genre_prediction(spark: SparkSession, root: str) -> DataFrame:
 
 def title_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.title_clusters(Snapshot(spark, root).clean("title_basics"))
+
+
+def title_type_year_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.title_type_year_summary(s.clean("title_basics"), s.clean("title_ratings"))
+
+
+def season_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    s = Snapshot(spark, root)
+    return analyses.season_rating_trend(s.clean("title_episode"), s.clean("title_ratings"))

@@ -227,3 +227,26 @@ def parse_characters(credits: DataFrame) -> DataFrame:
     roles = F.from_json("characters", "array<string>")
     return valid.select("tconst", "ordering", "nconst", F.posexplode(roles).alias("pos", "role")).select(
         "tconst", "ordering", "nconst", (F.col("pos") + 1).cast("int").alias("position"), "role")
+
+
+def title_type_year_summary(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per title type and start year: titles, rated titles, their mean rating and votes."""
+    rows = titles.where(F.col("startYear").isNotNull()).select("tconst", "titleType", "startYear").join(
+        ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
+    out = rows.groupBy("titleType", "startYear").agg(
+        F.count(F.lit(1)).alias("titles"), F.count("averageRating").alias("rated_titles"),
+        F.sum(_tenths()).alias("_tenths"), F.sum(F.col("numVotes").cast("long")).alias("total_votes"))
+    return out.select("titleType", "startYear", "titles", "rated_titles",
+                      _mean_rating("_tenths", "rated_titles").alias("avg_rating"), "total_votes")
+
+
+def season_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per series and season: episodes, rated episodes and their mean rating and votes."""
+    rows = episodes.where(F.col("seasonNumber").isNotNull()).join(
+        ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
+    out = rows.groupBy("parentTconst", "seasonNumber").agg(
+        F.count(F.lit(1)).alias("episodes"), F.count("averageRating").alias("rated_episodes"),
+        F.sum(_tenths()).alias("_tenths"), F.sum(F.col("numVotes").cast("long")).alias("total_votes"))
+    return out.select(F.col("parentTconst").alias("series_tconst"), F.col("seasonNumber").alias("season"),
+                      "episodes", "rated_episodes", _mean_rating("_tenths", "rated_episodes").alias("avg_rating"),
+                      "total_votes")

@@ -437,3 +437,14 @@ STATEMENTS["feed_quality_report"] = f"""
            count(*) FILTER (WHERE late) AS late, coalesce(sum(copies) FILTER (WHERE bad), 0)::BIGINT AS bad_votes,
            count(DISTINCT tconst) FILTER (WHERE tconst NOT IN (SELECT tconst FROM k)) AS unknown_titles
     FROM d GROUP BY snapshot_date"""
+STATEMENTS["title_type_year_summary"] = _with("""
+    SELECT b.titleType, b.startYear, count(*) AS titles, count(r.tconst) AS rated_titles,
+           avg(r.averageRating)::DOUBLE AS avg_rating, sum(r.numVotes)::BIGINT AS total_votes
+    FROM c_title_basics b LEFT JOIN c_title_ratings r ON b.tconst = r.tconst
+    WHERE b.startYear IS NOT NULL GROUP BY 1, 2""")
+STATEMENTS["season_rating_trend"] = _with("""
+    SELECT e.parentTconst AS series_tconst, e.seasonNumber AS season, count(*) AS episodes,
+           count(r.tconst) AS rated_episodes, avg(r.averageRating)::DOUBLE AS avg_rating,
+           sum(r.numVotes)::BIGINT AS total_votes
+    FROM c_title_episode e LEFT JOIN c_title_ratings r ON e.tconst = r.tconst
+    WHERE e.seasonNumber IS NOT NULL GROUP BY 1, 2""")
