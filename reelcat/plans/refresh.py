@@ -203,3 +203,21 @@ def refresh_published_views(spark: SparkSession, area: str = CATALOG_AREA) -> Da
                                         for name, view in views.items()})
     snapshot.publish(spark, area, snapshot.Manifest(run_id, paths, {**manifest.info, "views": counts}))
     return snapshot.counts_frame(spark, counts, "view_name", "row_count")
+
+
+def refresh_from_dump_folder(spark: SparkSession, folder: str, extension: str = ".gz",
+                             partitions: int | None = None, area: str = CATALOG_AREA) -> DataFrame:
+    """Full refresh straight from a landing folder of raw dumps (see ``reelcat.sources.dumps``).
+
+    Lines that cannot be loaded are published for review in the ``rejected_lines`` area.
+    """
+    from reelcat.sources import dumps
+
+    tables = dumps.read_dump_tables(spark, folder, extension, partitions)
+    rejected = None
+    for t in tables.values():
+        part = t.rejected.withColumn("table_name", F.lit(t.spec.name))
+        rejected = part if rejected is None else rejected.unionByName(part)
+    snapshot.write_snapshot(spark, "rejected_lines", {"lines": rejected})
+    raw = {name: t.rows for name, t in tables.items()}
+    return full_refresh(spark, raw, area=area)
