@@ -11,6 +11,7 @@ def _raw(spark, name, rows):
 
 
 def _titles(spark, rows=None):
+    # Made-up raw title rows with the dump's null tokens and odd number spellings.
     rows = rows or [
         ("tt1", "movie", "Alpha", "\\N", "0", "2001", "\\N", "90.0", "Drama, Comedy"),
         ("tt2", "tvSeries", "None", "", "1", "1e3", "2005", "Documentary", "   "),

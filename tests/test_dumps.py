@@ -11,6 +11,7 @@ def _write(path, text):
 
 
 def test_reads_routes_and_rejects(spark, tmp_path):
+    # Made-up dump files with a blank line, a short line, an over-long line and CRLF endings.
     _write(tmp_path / "title.ratings.tsv.gz",
            "tconst\taverageRating\tnumVotes\r\ntt1\t7.5\t100\r\n\r\ntt2\t6.0\r\ntt3\t1\t2\t3\r\n")
     # A made-up name holding a quoted tab and doubled quotes.

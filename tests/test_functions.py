@@ -21,6 +21,9 @@ from reelcat.functions import (
 from reelcat.functions.text import normalise_value
 
 
+# The values below are made up to exercise each rule, odd spellings included.
+
+
 def _one_col(spark, values):
     return spark.createDataFrame([(v,) for v in values], "v string")
 

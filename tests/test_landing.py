@@ -12,6 +12,7 @@ EPISODES = "d/2027-01-02/title.episode.s0000.tsv.gz"
 
 @pytest.fixture()
 def lines(spark):
+    # Made-up delivery lines, some deliberately broken (repeated keys, bad numbers, extra fields).
     rows = [
         (RATINGS, 1, "tconst\taverageRating\tnumVotes"),
         (RATINGS, 2, "tt1\t7.5\t100"),

@@ -10,6 +10,7 @@ from reelcat.schema import SPECS
 
 @pytest.fixture()
 def tables(spark):
+    # A made-up catalogue small enough to compute every report by hand.
     d = Decimal
     titles = spark.createDataFrame([
         ("t1", "movie", "One", "One", False, 2001, None, 90, ["Drama", "Comedy"]),
