@@ -192,7 +192,9 @@ def clean_title_episode(raw_episodes: DataFrame, raw_titles: DataFrame) -> Clean
 def clean_title_principals(raw_credits: DataFrame, raw_titles: DataFrame, raw_names: DataFrame) -> CleanedTable:
     raw = apply_null_tokens(raw_credits)
     c = F.col
-    kept = _semi(_semi(raw, "tconst", parent_keys(raw_titles, "tconst")), "nconst", parent_keys(raw_names, "nconst"))
+    # People first, titles second: most consumers join credits on tconst next,
+    # so the last semi-join's partitioning by tconst is reused.
+    kept = _semi(_semi(raw, "nconst", parent_keys(raw_names, "nconst")), "tconst", parent_keys(raw_titles, "tconst"))
     flagged = kept.select(
         c("tconst"),
         strict_integer(c("ordering")).alias("ordering"),
