@@ -106,7 +106,7 @@ def degrees_of_separation(credits: DataFrame, source: str | None = None, max_dis
     return visited.select("nconst", F.col("distance").cast("int").alias("distance"))
 
 
-def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: float = 1e-6,
+def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: float = 1e-5,
                     max_iterations: int = 300, checkpoint_every: int = 5) -> DataFrame:
     """Stationary random-walk importance over the co-credit graph weighted by shared titles.
 
