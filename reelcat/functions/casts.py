@@ -66,7 +66,7 @@ def strict_integer_violation(col: Column) -> Column:
 
 def strict_rating(col: Column) -> Column:
     """A number rounded half away from zero to one decimal, as ``decimal(3,1)``."""
-    exact = col.try_cast("decimal(38,18)")
+    exact = F.coalesce(col.try_cast("decimal(38,18)"), col.try_cast("double").try_cast("decimal(38,18)"))
     rounded = F.round(exact, 1)
     return F.when(_is_number(col) & (F.abs(rounded) < 100), rounded.cast("decimal(3,1)"))
 
