@@ -221,3 +221,16 @@ def refresh_from_dump_folder(spark: SparkSession, folder: str, extension: str =
     snapshot.write_snapshot(spark, "rejected_lines", {"lines": rejected})
     raw = {name: t.rows for name, t in tables.items()}
     return full_refresh(spark, raw, area=area)
+
+
+def register_catalog_views(spark: SparkSession, area: str = CATALOG_AREA) -> list[str]:
+    """Expose the newest published snapshot to SQL: one temporary view per table and report.
+
+    Views resolve to the snapshot's files at the time of the call, so queries
+    against them keep reading one consistent snapshot until they are registered again.
+    """
+    names = []
+    for name, df in read_catalog(spark, area).items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return sorted(names)

@@ -97,3 +97,13 @@ def test_jobs_read_the_published_refresh_of_the_same_input(spark, fresh_warehous
     assert sorted(normalise(jobs.genre_ratings(spark, root).collect())) == before
     other = jobs.Snapshot(spark, data_root("sf0.01"))
     assert other.published == {}
+
+
+def test_published_snapshot_is_queryable_by_name(spark, fresh_warehouse):
+    root = data_root("sf0.001")
+    jobs.full_refresh(spark, root)
+    names = refresh.register_catalog_views(spark)
+    assert "genre_ratings" in names and "title_basics" in names
+    got = spark.sql("SELECT genre, num_titles FROM genre_ratings ORDER BY genre").collect()
+    want = sorted((r.genre, r.num_titles) for r in jobs.genre_ratings(spark, root).collect())
+    assert [tuple(r) for r in got] == want
