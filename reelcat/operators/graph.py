@@ -57,7 +57,8 @@ def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpo
     """Each person's component, named by its smallest nconst.
 
     Min-label propagation: a title takes the smallest label of its people,
-    a person the smallest label of its titles, until no label changes.
+    a person the smallest label of its titles and then the label of that
+    label, until no label changes.
     """
     edges = _cut(credit_edges(credits))
     labels = _cut(edges.select("nconst").distinct().select("nconst", F.col("nconst").alias("label")))
@@ -65,8 +66,13 @@ def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpo
         for i in range(max_iterations):
             title_label = by_person.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("tlabel"))
             offered = by_title.join(title_label, "tconst").groupBy("nconst").agg(F.min("tlabel").alias("offer"))
-            new = labels.join(offered, "nconst", "left").select(
-                "nconst", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_new"))
+            proposed = labels.join(offered, "nconst", "left").select(
+                "nconst", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_prop"))
+            # Pointer jumping: also take the label of one's label, so long chains
+            # settle in a logarithmic number of rounds.
+            via = proposed.select(F.col("nconst").alias("_via"), F.col("_prop").alias("_via_label"))
+            new = proposed.join(via, proposed["_prop"] == via["_via"], "left").select(
+                "nconst", "label", F.least(F.col("_prop"), F.coalesce(F.col("_via_label"), F.col("_prop"))).alias("_new"))
             new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
             changed = new.where(F.col("_new") != F.col("label")).limit(1).count()
             labels = new.select("nconst", F.col("_new").alias("label"))

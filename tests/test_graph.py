@@ -89,3 +89,13 @@ def test_pagerank_matches_linear_solve(credits, adjacency):
     rel = max(abs(got[k] - exact[index[k]]) / exact[index[k]] for k in order)
     assert rel < 1e-4
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_components_on_a_long_chain(spark):
+    from reelcat.schema import SPECS
+    # Made-up credits forming one path: title i links person i and person i + 1.
+    rows = [(f"t{i:03d}", 1, f"p{i:03d}", "actor", None, None) for i in range(64)] + \
+           [(f"t{i:03d}", 2, f"p{i + 1:03d}", "actor", None, None) for i in range(64)]
+    chain = spark.createDataFrame(rows, SPECS["title_principals"].schema)
+    got = {r.nconst: r.component for r in graph.co_credit_components(chain).collect()}
+    assert len(got) == 65 and set(got.values()) == {"p000"}
