@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 
+import reelcat
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,8 +21,8 @@ from reelcat.plans import snapshot
 
 
 def stream_area(name: str, source: str) -> str:
-    """Snapshot area of one streaming job reading one source."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    """Snapshot area of one streaming job reading one source with this version of the code."""
+    digest = hashlib.sha1(f"{reelcat.__version__}|{source}".encode("utf-8")).hexdigest()[:12]
     return f"streams/{name}-{digest}"
 
 
