@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import hashlib
 
-import reelcat
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+import reelcat
 from reelcat.plans import snapshot
 
 
