@@ -30,7 +30,6 @@ from reelcat.functions import (
     strict_integer,
     strict_integer_violation,
     strict_rating,
-    strict_rating_violation,
 )
 from reelcat.schema import (
     NAME_BASICS,
