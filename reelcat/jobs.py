@@ -97,30 +97,37 @@ class Snapshot:
 # Cleaning ---------------------------------------------------------------
 
 def clean_title_basics(spark: SparkSession, root: str) -> DataFrame:
+    """Typed titles: filled names, adult flag, integer years and runtime, genre lists."""
     return Snapshot(spark, root).clean("title_basics")
 
 
 def clean_name_basics(spark: SparkSession, root: str) -> DataFrame:
+    """Typed people: filled names, strict integer years, never-null profession and known-for lists."""
     return Snapshot(spark, root).clean("name_basics")
 
 
 def clean_title_akas(spark: SparkSession, root: str) -> DataFrame:
+    """Typed alternate titles with filled titles and type lists; orphan rows dropped."""
     return Snapshot(spark, root).clean("title_akas")
 
 
 def clean_title_crew(spark: SparkSession, root: str) -> DataFrame:
+    """Crew director and writer fields split into lists of person ids."""
     return Snapshot(spark, root).clean("title_crew")
 
 
 def clean_title_episode(spark: SparkSession, root: str) -> DataFrame:
+    """Typed episodes: integer season and episode numbers; the parent series must exist."""
     return Snapshot(spark, root).clean("title_episode")
 
 
 def clean_title_principals(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose title and person both exist, with a typed ordering."""
     return Snapshot(spark, root).clean("title_principals")
 
 
 def clean_title_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed ratings: one-decimal rating, integer votes; the title must exist."""
     return Snapshot(spark, root).clean("title_ratings")
 
 
@@ -361,15 +368,18 @@ def ratings_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
 # Delivered landing lines --------------------------------------------------
 
 def parse_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rating rows of delivered lines, each with the problems that would fail the load."""
     s = Snapshot(spark, root)
     return landing.typed_ratings_rows(s.landing, s.raw["title_basics"])
 
 
 def parse_landing_names(spark: SparkSession, root: str) -> DataFrame:
+    """Typed people rows of delivered lines, each with the problems that would fail the load."""
     return landing.typed_name_rows(Snapshot(spark, root).landing)
 
 
 def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Typed episode rows of delivered lines, each with the problems that would fail the load."""
     s = Snapshot(spark, root)
     return landing.typed_episode_rows(s.landing, s.raw["title_basics"])
 
@@ -413,14 +423,17 @@ def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
 # Streaming ----------------------------------------------------------------
 
 def stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Latest rating and votes of every title, maintained from the feed read as a stream."""
     return feed_stream.stream_latest_ratings(spark, root, "rating_feed.parquet")
 
 
 def hourly_feed_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Feed arrivals and distinct titles per hour of arrival, from a windowed streaming aggregate."""
     return feed_stream.hourly_feed_volume(spark, root, "rating_feed.parquet")
 
 
 def stream_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered ratings files loaded as they land, each once, with the same rows and problems as a batch parse."""
     s = Snapshot(spark, root)
     return landing_stream.stream_landing_ratings(spark, root, s.raw["title_basics"], "landing_lines.parquet")
 
