@@ -10,7 +10,9 @@ unspecified`` connection property PostgreSQL casts them into ``TEXT[]`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,10 +45,11 @@ def export_to_database(spark: SparkSession, tables: dict[str, DataFrame], url: s
     """
     counts = []
     for spec in LOAD_ORDER:
-        df = to_database_columns(tables[spec.name])
+        obs = Observation(f"jdbc_{spec.name}_{uuid.uuid4().hex[:8]}")
+        df = to_database_columns(tables[spec.name]).observe(obs, F.count(F.lit(1)).alias("rows"))
         if num_partitions:
             df = df.repartition(num_partitions)
         (df.write.mode("overwrite").option("truncate", "true").option("cascadeTruncate", "true")
          .jdbc(url, spec.name, properties=properties))
-        counts.append((spec.name, tables[spec.name].count()))
+        counts.append((spec.name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
