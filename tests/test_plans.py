@@ -31,3 +31,11 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_per_genre_limits_before_the_shuffle(spark):
     plan = _plan(jobs.top_titles_per_genre(spark, data_root("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_filters_reach_the_scan_of_published_tables(spark, fresh_warehouse):
+    root = data_root("sf0.001")
+    jobs.full_refresh(spark, root)
+    plan = _plan(jobs.actor_ratings(spark, root))
+    assert "PushedFilters: [In(category, [actor,actress])" in plan
+    assert "ReadSchema: struct<tconst:string,nconst:string,category:string>" in plan
