@@ -112,6 +112,10 @@ def rating_prediction(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
 
 SMOOTHING = 1.0
 TOP_GENRES = 3
+# Genres scored per title: the most frequent ones.
+CANDIDATE_GENRES = 40
+# Weights of the token evidence tried on the validation titles.
+EVIDENCE_WEIGHTS = (0.0, 0.02, 0.05, 0.1, 0.25, 0.5, 1.0)
 
 
 def _genre_tokens(titles: DataFrame, credits: DataFrame) -> DataFrame:
@@ -125,34 +129,73 @@ def _genre_tokens(titles: DataFrame, credits: DataFrame) -> DataFrame:
     return words.unionByName(kind).unionByName(band).unionByName(people).distinct()
 
 
-def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRES) -> DataFrame:
-    """Rank likely genres for every title without genres (multinomial naive Bayes).
+def _genre_model(labelled: DataFrame, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Naive-Bayes statistics from labelled (tconst, genre) rows: token lifts and genre terms."""
+    docs = labelled.join(tokens, "tconst")
+    counts = docs.groupBy("token", "genre").agg(F.count(F.lit(1)).alias("c"))
+    vocabulary = tokens.select("token").distinct().count()
+    all_docs = max(labelled.count(), 1)
+    stats = (docs.groupBy("genre").agg(F.count(F.lit(1)).alias("total"))
+             .join(labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("docs")), "genre")
+             .select("genre", "docs", F.log(F.col("docs") / F.lit(float(all_docs))).alias("log_prior"),
+                     F.log(F.col("total") + F.lit(SMOOTHING * vocabulary)).alias("log_norm")))
+    lifts = counts.select("token", "genre", (F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("lift"))
+    return lifts, stats
+
+
+def _genre_evidence(ids: DataFrame, tokens: DataFrame, lifts: DataFrame, stats: DataFrame,
+                    candidates: list[str]) -> DataFrame:
+    """Per title and candidate genre: the log prior and the token evidence."""
+    own = tokens.join(ids, "tconst")
+    length = own.groupBy("tconst").agg(F.count(F.lit(1)).alias("length"))
+    lifted = own.join(lifts, "token").groupBy("tconst", "genre").agg(F.sum("lift").alias("lift"))
+    pairs = ids.select("tconst", F.explode(F.array(*[F.lit(g) for g in candidates])).alias("genre"))
+    rows = (pairs.join(lifted, ["tconst", "genre"], "left").join(length, "tconst", "left").join(stats, "genre"))
+    evidence = (F.coalesce(F.col("lift"), F.lit(0.0))
+                + F.coalesce(F.col("length"), F.lit(0)) * (F.log(F.lit(SMOOTHING)) - F.col("log_norm")))
+    return rows.select("tconst", "genre", F.col("log_prior").alias("prior"), evidence.alias("evidence"))
+
+
+def _candidates(stats: DataFrame, limit: int) -> list[str]:
+    return [r.genre for r in stats.orderBy(F.desc("docs"), F.asc("genre")).limit(limit).collect()]
+
+
+def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRES,
+                     candidates: int = CANDIDATE_GENRES, weights: tuple[float, ...] = EVIDENCE_WEIGHTS) -> DataFrame:
+    """Rank likely genres for every title without genres (naive Bayes with a validated evidence weight).
 
     Each (title, genre) of titles with genres is a training document made of
-    the title's tokens.  Scores are log posteriors up to a per-title constant;
-    ``probability`` normalises them over the genres ranked for the title.
+    the title's tokens.  A title's score for a genre is its log prior plus a
+    weight times the token evidence; the weight is the one that ranks a true
+    genre first most often on a validation fifth of the labelled titles, so
+    tokens that carry no information fall back to the prior.  The
+    ``candidates`` most frequent genres are scored; ``probability``
+    normalises the scores over the genres ranked for a title.
     """
     tokens = _genre_tokens(titles, credits)
     labelled = titles.where(F.size("genres") > 0).select("tconst", F.explode(F.array_distinct("genres")).alias("genre"))
-    docs = labelled.join(tokens, "tconst")
-    counts = docs.groupBy("token", "genre").agg(F.count(F.lit(1)).alias("c"))
-    vocabulary = tokens.select("token").distinct().count()
-    genre_stats = docs.groupBy("genre").agg(F.count(F.lit(1)).alias("total")).join(
-        labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("docs")), "genre")
-    all_docs = labelled.count()
-    genre_stats = genre_stats.select(
-        "genre",
-        (F.log(F.col("docs") / F.lit(float(max(all_docs, 1))))).alias("log_prior"),
-        F.log(F.col("total") + F.lit(SMOOTHING * vocabulary)).alias("log_norm"))
-    weights = counts.select("token", "genre", (F.log(F.col("c") + SMOOTHING) - F.log(F.lit(SMOOTHING))).alias("lift"))
+    validation = F.pmod(F.xxhash64("tconst"), F.lit(5)) == 0
+    lifts, stats = _genre_model(labelled.where(~validation), tokens)
+    pool = _candidates(stats, candidates)
+    truth = titles.where((F.size("genres") > 0) & validation).select("tconst", "genres")
+    best_weight = 0.0
+    if pool and truth.limit(1).count() > 0:
+        evidence = _genre_evidence(truth.select("tconst"), tokens, lifts, stats, pool)
+        tried = evidence.select("tconst", "genre", "prior", "evidence",
+                                F.explode(F.array(*[F.lit(float(w)) for w in weights])).alias("w"))
+        firsts = tried.groupBy("w", "tconst").agg(
+            F.max_by("genre", F.col("prior") + F.col("w") * F.col("evidence")).alias("first"))
+        hits = (firsts.join(truth, "tconst").groupBy("w")
+                .agg(F.avg(F.array_contains("genres", F.col("first")).cast("double")).alias("hit")).collect())
+        best_weight = max(hits, key=lambda r: (r["hit"], -r["w"]))["w"] if hits else 0.0
+    lifts, stats = _genre_model(labelled, tokens)
+    pool = _candidates(stats, candidates)
     targets = titles.where(F.col("genres").isNull() | (F.size("genres") == 0)).select("tconst")
-    target_tokens = tokens.join(targets, "tconst")
-    length = target_tokens.groupBy("tconst").agg(F.count(F.lit(1)).alias("length"))
-    lifted = target_tokens.join(weights, "token").groupBy("tconst", "genre").agg(F.sum("lift").alias("lift"))
-    scored = lifted.join(length, "tconst").join(F.broadcast(genre_stats), "genre").select(
-        "tconst", "genre",
-        (F.col("log_prior") + F.col("lift") + F.col("length") * (F.log(F.lit(SMOOTHING)) - F.col("log_norm")))
-        .alias("score"))
+    if not pool:
+        return targets.limit(0).select("tconst", F.lit(0).alias("rank"), F.lit("").alias("genre"),
+                                       F.lit(0.0).alias("score"), F.lit(0.0).alias("probability"))
+    scored = _genre_evidence(targets, tokens, lifts, stats, pool).select(
+        "tconst", "genre", (F.col("prior") + F.lit(best_weight) * F.col("evidence")).alias("score"))
     w = Window.partitionBy("tconst").orderBy(F.desc("score"), F.asc("genre"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     norm = Window.partitionBy("tconst")
