@@ -60,7 +60,8 @@ def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     Adds ``fields``, ``n_fields``, ``header_fields`` (field count of the
     file's line 1), ``header_ok`` and ``blank``.  The per-file header table
-    holds one row per file, so the join back to the lines is a broadcast.
+    holds one row per file, so adaptive execution can broadcast it when joining
+    it back to the lines.
     """
     split = lines.select("file_name", "line_number", "line", fields_of(F.col("line")).alias("fields"),
                          F.col("line").rlike(BLANK_PATTERN).alias("blank"))
