@@ -87,9 +87,10 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
     filled = targets.where("source_size > 0 and target > 0").select(
         "source", blocks.alias("blocks"), F.round(F.col("target") / F.col("source_size") * blocks).cast("long").alias("turns"))
     shards = F.ceil(F.sum("turns").over(Window.partitionBy()) / SHARD_SLOTS)
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A large source has more turns than one row may hold or one task should make.
     runs = filled.where("turns > 0").withColumn("shards", shards).withColumn(
-        "run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_SLOTS})"))).repartition("source", "run")
+        "run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_SLOTS})"))).repartition(tasks, "source", "run")
     slots = runs.withColumn("turn", F.explode(F.expr(
         f"sequence(run * {RUN_SLOTS}, least(turns, (run + 1) * {RUN_SLOTS}) - 1)")))
     step = F.when(F.col("blocks") % STEPS[0] != 0, STEPS[0]).when(F.col("blocks") % STEPS[1] != 0, STEPS[1]).otherwise(STEPS[2])
@@ -112,7 +113,7 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     packed = scratch.save(packed, "packed")
     targets = scratch.save(source_targets(packed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     times = draw_slots(targets, seed).groupBy("source", "block").agg(F.count("*").alias("times")).withColumnRenamed(
-        "source", "_source")
+        "source", "_source").hint("merge")  # it grows with the mixture, whatever its estimated size
     end = F.col("start") + F.col("size")
     pieces = packed.where("size > 0").withColumn("piece", F.explode(F.expr(
         f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))).withColumn(
