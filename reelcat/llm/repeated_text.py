@@ -24,8 +24,9 @@ LEAST = 100  # bytes of a repeated string
 SHORT = 24  # bytes of the first rank
 GROUP = 20_000  # segments of one short string whose windows are compared together
 
-SEGMENTS = "rank long, content long, doc_id long, mark long, start int, last int"
+SEGMENTS = "rank long, content long, doc_id long, mark long, start int, last int, covered boolean"
 JUDGED = "rank long, doc_id long, mark long, start int, last int, covered boolean"
+JUDGED_COLUMNS = ["rank", "doc_id", "mark", "start", "last", "covered"]
 OPEN = "rank long, doc_id long, mark long, start int, bytes binary"
 COVERED = "doc_id long, mark long, start int, last int"
 RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -74,8 +75,22 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _repeats_place(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by rank and content: the first ones of a content, and the ones that stand later than it."""
+    rank, content = rows["rank"].to_numpy(), rows["content"].to_numpy()
+    first = np.append(True, (rank[1:] != rank[:-1]) | (content[1:] != content[:-1]))[:len(rows)]
+    leader = np.flatnonzero(first)[np.cumsum(first) - 1]
+    later = np.zeros(len(rows), bool)  # and not at the same place of a repeated row
+    for column in ("doc_id", "start"):
+        values = rows[column].to_numpy()
+        later |= values != values[leader]
+    return np.flatnonzero(first), later
+
+
 def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Segments of all texts; those that follow an equal one of the same batch are covered already."""
     for batch in batches:
+        batch = batch.sort_values("doc_id", kind="stable")
         found, content = [], []
         for text in batch["text"]:
             data = text.encode("utf-8")
@@ -83,9 +98,11 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             content += [_signed(xxh3_64_intdigest(data[a:b + LEAST])) for a, b in zip(*map(np.ndarray.tolist, found[-1][1:]))]
         counts = [len(rank) for rank, *_ in found]
         rank, start, last = map(np.concatenate, zip(*found)) if found else ([], [], [])
-        yield pd.DataFrame({"rank": rank, "content": np.array(content, np.int64),
-                            "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
-                            "mark": np.repeat(batch["mark"].to_numpy(), counts), "start": start, "last": last})
+        rows = pd.DataFrame({"rank": rank, "content": np.array(content, np.int64),
+                             "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts),
+                             "mark": np.repeat(batch["mark"].to_numpy(), counts), "start": start, "last": last})
+        rows = rows.iloc[np.argsort(rows["rank"].to_numpy() ^ rows["content"].to_numpy(), kind="stable")]
+        yield rows.assign(covered=_repeats_place(rows)[1])
 
 
 def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,28 +113,23 @@ def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     held = None  # the first segment of the last content so far
     for batch in batches:
+        done = batch["covered"].to_numpy(bool)
+        yield batch[done][JUDGED_COLUMNS]
+        batch = batch[~done].assign(shared=False)
         if held is not None:
             batch = pd.concat([held, batch], ignore_index=True)
-        elif len(batch):
-            batch["shared"] = False
         if batch.empty:
             continue
-        rank, content = batch["rank"].to_numpy(), batch["content"].to_numpy()
-        first = np.append(True, (rank[1:] != rank[:-1]) | (content[1:] != content[:-1]))
-        firsts = np.flatnonzero(first)
-        leader = firsts[np.cumsum(first) - 1]
-        elsewhere = np.zeros(len(batch), bool)  # not the same place of a repeated row
-        for column in ("doc_id", "start"):
-            values = batch[column].to_numpy()
-            elsewhere |= values != values[leader]
+        firsts, later = _repeats_place(batch)
+        rank = batch["rank"].to_numpy()
         neighbour = rank[firsts][1:] == rank[firsts][:-1]
-        shared = np.append(False, neighbour) | np.append(neighbour, False) | (batch["shared"].to_numpy()[firsts] == True)
+        shared = np.append(False, neighbour) | np.append(neighbour, False) | batch["shared"].to_numpy(bool)[firsts]
         held = batch.iloc[firsts[-1:]].assign(shared=shared[-1])
-        use = elsewhere.copy()
+        use = later.copy()
         use[firsts[:-1][shared[:-1]]] = True
-        yield batch[use].assign(covered=elsewhere[use])[["rank", "doc_id", "mark", "start", "last", "covered"]]
+        yield batch[use].assign(covered=later[use])[JUDGED_COLUMNS]
     if held is not None and held["shared"].iloc[0]:
-        yield held.assign(covered=False)[["rank", "doc_id", "mark", "start", "last", "covered"]]
+        yield held.assign(covered=False)[JUDGED_COLUMNS]
 
 
 def _cut_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -210,7 +222,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     unique = plain.groupBy("doc_id").count().where("count > 1").isEmpty()
     plain = plain.withColumn("mark", F.lit(0).cast("long") if unique else F.xxhash64("text"))
     found = plain.where(F.octet_length("text") >= LEAST).select("doc_id", "mark", "text").mapInPandas(_segments, SEGMENTS)
-    ordered = found.repartition("rank").sortWithinPartitions("rank", "content", "doc_id", "start")
+    # Covered segments need no neighbours, so a very common string is spread by document.
+    ordered = found.repartition("rank", F.when(F.col("covered"), F.col("doc_id"))).sortWithinPartitions("rank", "content", "doc_id", "start")
     judged = scratch.save(ordered.mapInPandas(_judge, JUDGED), "judged")
 
     unsettled = judged.where("not covered")
