@@ -130,13 +130,12 @@ def _unique_runs(blocks: pd.Series, repeated: pd.Series) -> pd.Series:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text``, ``n_chars`` and ``n_repeated`` of every page.
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     ``text`` has a line for each block.  On a page that marks no article it holds
     the words outside menus and the like that no other page of the host repeats in
-    a run of ``RUN_WORDS``.  ``n_repeated`` counts the runs outside the article that
-    the host repeats.  A null ``html`` gives an empty text; pages without a ``url``
-    count as one host.  Repeated rows stay, and each counts as a page of its own.
+    a run of ``RUN_WORDS``.  A null ``html`` gives an empty text; pages without a
+    ``url`` count as one host.  Repeated rows stay, and each counts as a page of its own.
     Other columns are not read.
     """
     scratch = Scratch(pages.sparkSession, "page-text")
@@ -144,17 +143,17 @@ def extract_text(pages: DataFrame) -> DataFrame:
     parse, unique_runs = F.pandas_udf(_parse, PARSED), F.pandas_udf(_unique_runs, "string")
     parsed = scratch.save(pages.select("page_id", "url", host.alias("host"), F.monotonically_increasing_id().alias("page"),
                                        parse("html").alias("_p")).select("page_id", "url", "host", "page", "_p.*"), "parsed")
+    marked = parsed.where("marked").select("page_id", "url", F.array_join("article", "\n").alias("text"))
     # Each suffix of a page's words is told by its first words: suffixes that share them
     # stand together in the host's suffix array, however many pages the host has.
     words = F.split(F.array_join(F.concat("other", "around"), " "), " ")
     suffixes = parsed.select("host", "page", words.alias("words")).where(F.size("words") >= RUN_WORDS).select(
-        "host", "page", F.posexplode(F.expr(f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), "
-                                            f"i -> xxhash64(array_join(slice(words, i, {RUN_WORDS}), ' ')))")).alias("at", "suffix"))
-    shared = suffixes.groupBy("host", "suffix").agg(F.min("page").alias("first"), F.max("page").alias("last")).where(
-        "first < last").select("host", "suffix")
-    repeated = suffixes.join(shared, ["host", "suffix"]).groupBy("page").agg(F.collect_list("at").alias("repeated"))
-    found = parsed.join(repeated, "page", "left")
-    text = F.when(F.col("marked"), F.array_join("article", "\n")).otherwise(unique_runs("other", "repeated"))
-    return found.select("page_id", "url", text.alias("text"),
-                        F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+        "page", F.posexplode(F.expr(f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), "
+                                    f"i -> xxhash64(host, array_join(slice(words, i, {RUN_WORDS}), ' ')))")).alias("at", "suffix"))
+    shared = suffixes.groupBy("suffix").agg(F.min("page").alias("first"), F.max("page").alias("last")).where(
+        "first < last").select("suffix")
+    unmarked = parsed.where("not marked")
+    repeated = suffixes.join(unmarked.select("page"), "page", "left_semi").join(shared, "suffix").groupBy("page").agg(
+        F.collect_list("at").alias("repeated"))
+    told_apart = unmarked.join(repeated, "page", "left").select("page_id", "url", unique_runs("other", "repeated").alias("text"))
+    return marked.unionByName(told_apart).withColumn("n_chars", F.length("text").cast("long"))
