@@ -8,11 +8,11 @@ adds up its words, so the whole text counts.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -20,13 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from reelcat.llm.bpe import chunks
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 300  # labelled documents that the model is fitted on
 PASSES = 2  # of expectation maximisation
 SMOOTHING = 0.1  # expected occurrences that every piece has in every language
 LETTER_FLOOR = 1e-7  # probability of a letter that no piece covers
-CACHED_WORDS = 600_000
+LONGEST_LEARNED = 40
+SHORT_WORD = 60  # letters up to which a word's probability fits a float
+CACHED_WORDS = 1_200_000  # per worker, some 250 MB
 PREDICTED = "lang_pred string, score double"
 
 
@@ -47,6 +51,8 @@ class LanguageModel:
     def __post_init__(self):
         self.longest = max(map(len, self.pieces), default=1)
         self.floor = (LETTER_FLOOR,) * len(self.languages)
+        self._numbers = {piece: i for i, piece in enumerate(self.pieces, 1)}
+        self._table = np.array([self.floor, *self.pieces.values()]).reshape(-1, len(self.languages))
 
     def cuts(self, word: str) -> list[list[tuple[int, tuple[float, ...]]]]:
         """For each end in the marked word, the pieces that end there: (start, probabilities)."""
@@ -54,24 +60,44 @@ class LanguageModel:
         return [[(start, p) for start in range(max(0, end - longest), end) if (p := known(word[start:end]))]
                 or [(end - 1, self.floor)] for end in range(1, len(word) + 1)]
 
-    def log_likelihood(self, word: str) -> list[float]:
-        """Log of the word's probability in each language, over all segmentations."""
-        cuts = self.cuts("▁" + word)
-        out = []
-        for k in range(len(self.languages)):
-            forward, shift = [1.0], 0.0
-            for at in cuts:
-                total = 0.0
-                for start, p in at:
-                    total += forward[start] * p[k]
-                forward.append(total)
-                if total < 1e-200:  # rescale, for words of thousands of letters
-                    total = max(forward[-self.longest:])
-                    shift += math.log(total)
-                    forward = [f / total for f in forward]
-            out.append(math.log(forward[-1]) + shift)
+    def log_likelihoods(self, words: list[str]) -> np.ndarray:
+        """Log of each word's probability in each language, over all segmentations."""
+        out = np.zeros((len(words), len(self.languages)))
+        by_length = defaultdict(list)
+        for i, word in enumerate(words):
+            by_length[len(word) + 1].append(i)
+        for length, of in by_length.items():
+            marked = ["▁" + words[i] for i in of]
+            out[of] = self._forward(marked, length) if length <= SHORT_WORD else [self._forward_long(w) for w in marked]
         return out
 
+    def _forward(self, words: list[str], length: int) -> np.ndarray:
+        """The forward algorithm on words of one length, side by side."""
+        number, none = self._numbers.get, repeat(0)
+        sums = [np.ones((len(words), len(self.languages)))]
+        for end in range(1, length + 1):
+            total, covered = np.zeros_like(sums[0]), np.zeros(len(words), bool)
+            for start in range(max(0, end - self.longest), end):
+                pieces = np.fromiter(map(number, [w[start:end] for w in words], none), np.int64, len(words))
+                having = np.flatnonzero(pieces)
+                total[having] += sums[start][having] * self._table[pieces[having]]
+                covered[having] = True
+            total[~covered] = sums[end - 1][~covered] * LETTER_FLOOR
+            sums.append(total)
+        return np.log(sums[-1])
+
+    def _forward_long(self, word: str) -> np.ndarray:
+        """The same for a word whose probability is too small for a float: sums are rescaled on the way."""
+        recent, shift = {0: np.ones(len(self.languages))}, np.zeros(len(self.languages))
+        for end, at in enumerate(self.cuts(word), 1):
+            recent[end] = sum(recent[start] * np.array(p) for start, p in at)
+            recent.pop(end - self.longest, None)
+            if recent[end].min() < 1e-100:
+                largest = np.max(list(recent.values()), axis=0)
+                recent = {e: value / largest for e, value in recent.items()}
+                shift += np.log(largest)
+        return np.log(recent[len(word)]) + shift
+
 
 def fit(words: dict[str, dict[str, int]], pieces: list[str]) -> LanguageModel:
     """Fit piece probabilities to each language's word counts by expectation maximisation."""
@@ -101,17 +127,20 @@ def fit(words: dict[str, dict[str, int]], pieces: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, vocabulary: bytes, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit a model to ``text`` and ``lang`` of labelled rows.
 
-    At most ``per_language`` documents of each language are used, chosen by a
-    hash of their text, and of them words of up to 40 letters.  Rows without
+    About ``per_language`` different documents of each language are used, chosen
+    by a hash of their text, and of them words of up to ``LONGEST_LEARNED`` letters.  Rows without
     text or ``lang`` are left out; without any, the model knows no language.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
-    sample = {}
-    for (lang,) in usable.select("lang").distinct().collect():
-        chosen = usable.where(F.col("lang") == lang).orderBy(F.xxhash64("text")).limit(per_language)
-        words = chosen.select(F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
-        counted = words.where(F.length("word") <= 40).groupBy("word").count().toPandas()
-        sample[lang] = dict(zip(counted["word"], counted["count"]))
+    shares = {lang: per_language / count for lang, count in usable.groupBy("lang").count().collect()}
+    sample: dict[str, dict[str, int]] = {lang: {} for lang in shares}
+    if shares:
+        share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
+        chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates()
+        words = chosen.select("lang", F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word"))
+        counted = words.where(F.length("word") <= LONGEST_LEARNED).groupBy("lang", "word").count().toPandas()
+        for lang, rows in counted.groupby("lang"):
+            sample[lang] = dict(zip(rows["word"], rows["count"]))
     return fit(sample, word_pieces(vocabulary))
 
 
@@ -123,24 +152,23 @@ def predict_column(docs: DataFrame, model: LanguageModel, text: Column) -> Colum
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = LanguageModel(*shared.value)
         known: dict[str, int] = {}
-        table = np.zeros((1024, max(1, len(own.languages))))
+        table = np.zeros((0, len(own.languages)))
         for texts in batches:
             rows = []
-            for text in texts:
-                words = LETTERS.findall(text.lower()) if text else []
-                if not words or not own.languages:
-                    rows.append((UNKNOWN, 0.0))
-                    continue
+            for some in chunks(texts):
+                words = [LETTERS.findall(text.lower()) for text in some]
                 if len(known) > CACHED_WORDS:
-                    known.clear()
-                for word in set(words).difference(known):
-                    at = known[word] = len(known)
-                    if at >= len(table):
-                        table = np.concatenate([table, np.zeros_like(table)])
-                    table[at] = own.log_likelihood(word)
-                totals = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(0)
-                best = int(totals.argmax())
-                rows.append((own.languages[best], float(1 / np.exp(totals - totals[best]).sum())))
+                    known, table = {}, table[:0]
+                new = list(set(chain.from_iterable(words)).difference(known)) if own.languages else []
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                table = np.concatenate([table, own.log_likelihoods(new)])
+                for text in words:
+                    if not text or not own.languages:
+                        rows.append((UNKNOWN, 0.0))
+                        continue
+                    totals = table[np.fromiter(map(known.__getitem__, text), np.int64, len(text))].sum(0)
+                    best = int(totals.argmax())
+                    rows.append((own.languages[best], float(1 / np.exp(totals - totals[best]).sum())))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return predicted(text)
