@@ -36,7 +36,7 @@ def tile_keys(block: Column, blocks: Column) -> Column:
         F.least(block, other).alias("low"), F.greatest(block, other).alias("high")))
 
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its group's smallest node, for every node of edges ``a``-``b``.
 
     Each round points every node at its smallest neighbour, follows the pointers
@@ -44,6 +44,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     halves the groups that still have edges, so the rounds grow with the
     logarithm of the longest chain.
     """
+    scratch = Scratch(edges.sparkSession, "components")
     links = scratch.save(edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links-0")
     labels, turn = None, 0
@@ -75,4 +76,5 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         scratch.drop(f"roots-{turn}-{jump}", f"links-{turn - 1}", f"labels-{turn - 1}")
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    scratch.drop(f"links-{turn}")
     return labels.select("node", F.col("root").alias("component"))

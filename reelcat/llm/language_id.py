@@ -52,7 +52,7 @@ class LanguageModel:
         self.longest = max(map(len, self.pieces), default=1)
         self.floor = (LETTER_FLOOR,) * len(self.languages)
         self._numbers = {piece: i for i, piece in enumerate(self.pieces, 1)}
-        self._table = np.array([self.floor, *self.pieces.values()]).reshape(-1, len(self.languages))
+        self._table = np.array([self.floor, *self.pieces.values()])
 
     def cuts(self, word: str) -> list[list[tuple[int, tuple[float, ...]]]]:
         """For each end in the marked word, the pieces that end there: (start, probabilities)."""

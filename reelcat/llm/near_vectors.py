@@ -98,7 +98,7 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         return pd.DataFrame({"vec_id": ids[some], "n_links": links.counts[some], "other": other[some]})
 
     found = scratch.save(tiled.groupBy("label", "width", "tile").applyInPandas(linked, FOUND), "found")
-    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")), scratch)
+    groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     own = F.coalesce("component", "vec_id")
     return vectors.select("vec_id").join(counts, "vec_id", "left").join(

@@ -186,7 +186,7 @@ def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     buckets = banded.groupBy("band", "value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where(
         "hub < last").drop("last")
     near = banded.join(buckets, ["band", "value"]).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(near, scratch).withColumnRenamed("component", "cluster")
+    clusters = connected_components(near).withColumnRenamed("component", "cluster")
 
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     clustered = clusters.join(sizes, "cluster").join(classes, "node")
@@ -199,7 +199,7 @@ def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
         "place", "tile.low", "tile.high", "node", "cluster", "copies", "digest", "block", "text")
     found = scratch.save(texts.groupBy("place", "low", "high").applyInPandas(lambda tile: link_tile(tile, least), FOUND), "found")
 
-    groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")), scratch)
+    groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("node").agg(F.sum("n_links").alias("links"))
     joined = classes.join(counts, "node", "left").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
