@@ -32,8 +32,8 @@ PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-
 NO_MERGE = 1 << 30
 NOTHING = (1 << 20) - 1  # symbol that fills a row behind the end of its word
 WIDTHS = (8, 16, 32, 64)  # bytes; longer words are merged with a heap, to the same result
-CACHED_PIECES = 400_000  # per generation and worker, some 100 MB
-CHUNK_CHARS = 4_000_000  # text encoded at once, so that new words are merged together
+CACHED_PIECES = 200_000  # per generation and worker, some 50 MB
+CHUNK_CHARS = 1_500_000  # text encoded at once, so that new words are merged together
 
 ENCODED = "n_tokens long, ids array<int>, intact boolean"
 ROUND_TRIP = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -232,9 +232,9 @@ def encode_column(spark: SparkSession, tokenizer_json: str, text: Column) -> Col
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = ByteBpe(vocabulary.value)
         for texts in batches:
-            rows = [(len(ids), np.array(ids, np.int32), bpe.decode(ids) == text)
-                    for some in chunks(texts) for text, ids in zip(some, bpe.encode(some))]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids", "intact"])
+            for some in chunks(texts):
+                rows = [(len(ids), np.array(ids, np.int32), bpe.decode(ids) == text) for text, ids in zip(some, bpe.encode(some))]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids", "intact"])
 
     return encoded(text)
 

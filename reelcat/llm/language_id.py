@@ -30,7 +30,7 @@ SMOOTHING = 0.1  # expected occurrences that every piece has in every language
 LETTER_FLOOR = 1e-7  # probability of a letter that no piece covers
 LONGEST_LEARNED = 40
 SHORT_WORD = 60  # letters up to which a word's probability fits a float
-CACHED_WORDS = 1_200_000  # per worker, some 250 MB
+CACHED_WORDS = 700_000  # per worker, some 150 MB
 PREDICTED = "lang_pred string, score double"
 
 
