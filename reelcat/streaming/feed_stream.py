@@ -28,7 +28,7 @@ HOURLY_STATE_SCHEMA = T.StructType([
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int = 100) -> DataFrame:
-    """The feed files landing in ``folder`` as a stream."""
+    """The feed files landing in ``folder``, or the one file of that path, as a stream."""
     return (spark.readStream.schema(RATING_FEED_SCHEMA).option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
@@ -41,19 +41,23 @@ def latest_ratings_stream(stream: DataFrame) -> DataFrame:
     return best.select("tconst", "b.averageRating", "b.numVotes", "b.snapshot_date", "b.received_at")
 
 
-def stream_latest_ratings(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_latest_ratings(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+                          max_files_per_trigger: int = 100) -> DataFrame:
     """Maintain the latest-state table from the feed stream and return its current rows."""
     area = stream_area("latest_ratings", f"{folder}|{file_glob}")
     sink = UpsertSink(spark, area, ["tconst"], LATEST_SCHEMA)
-    latest = latest_ratings_stream(read_feed_stream(spark, folder, file_glob))
+    latest = latest_ratings_stream(read_feed_stream(spark, folder, file_glob, max_files_per_trigger))
     run_to_end(latest.writeStream.outputMode("update").foreachBatch(sink), checkpoint_location(spark, area))
     return sink.current()
 
 
-def hourly_title_counts_stream(stream: DataFrame, max_disorder: str = "7 days") -> DataFrame:
-    """Streaming counts per (arrival hour, title); late rows within ``max_disorder`` still count."""
-    with_wm = stream.withWatermark("received_at", max_disorder)
-    counts = with_wm.groupBy(F.window("received_at", "1 hour"), "tconst").agg(F.count(F.lit(1)).alias("rows"))
+def hourly_title_counts_stream(stream: DataFrame) -> DataFrame:
+    """Streaming counts per (arrival hour, title).
+
+    Files bring rows of any hour in no order, so there is no watermark: every
+    row counts in its own window, however late its file is read.
+    """
+    counts = stream.groupBy(F.window("received_at", "1 hour"), "tconst").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(F.col("window.start").alias("window_start"), "tconst", "rows")
 
 
@@ -63,11 +67,11 @@ def hourly_volume(state: DataFrame) -> DataFrame:
 
 
 def hourly_feed_volume(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                       max_disorder: str = "7 days") -> DataFrame:
+                       max_files_per_trigger: int = 100) -> DataFrame:
     """Feed arrivals per hour of arrival time, counted by a windowed streaming aggregate."""
-    area = stream_area("hourly_volume", f"{folder}|{file_glob}|{max_disorder}")
+    area = stream_area("hourly_volume", f"{folder}|{file_glob}")
     sink = UpsertSink(spark, area, ["window_start", "tconst"], HOURLY_STATE_SCHEMA)
-    counts = hourly_title_counts_stream(read_feed_stream(spark, folder, file_glob), max_disorder)
+    counts = hourly_title_counts_stream(read_feed_stream(spark, folder, file_glob, max_files_per_trigger))
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint_location(spark, area))
     return hourly_volume(sink.current())
 
