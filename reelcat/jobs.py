@@ -21,7 +21,8 @@ from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream
 from reelcat.sources import landing
 from reelcat.sources.raw import (
-    read_landing_lines, read_rating_feed, read_raw_tables, read_raw_tables_allowing_missing, table_path,
+    read_landing_lines, read_rating_feed, read_raw_tables, read_raw_tables_allowing_missing,
+    stream_path, table_path,
 )
 
 
@@ -424,18 +425,18 @@ def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Latest rating and votes of every title, maintained from the feed read as a stream."""
-    return feed_stream.stream_latest_ratings(spark, table_path(root, "rating_feed"))
+    return feed_stream.stream_latest_ratings(spark, stream_path(root, "rating_feed"))
 
 
 def hourly_feed_volume(spark: SparkSession, root: str) -> DataFrame:
     """Feed arrivals and distinct titles per hour of arrival, from a windowed streaming aggregate."""
-    return feed_stream.hourly_feed_volume(spark, table_path(root, "rating_feed"))
+    return feed_stream.hourly_feed_volume(spark, stream_path(root, "rating_feed"))
 
 
 def stream_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Delivered ratings files loaded as they land, each once, with the same rows and problems as a batch parse."""
     s = Snapshot(spark, root)
-    return landing_stream.stream_landing_ratings(spark, table_path(root, "landing_lines"), s.raw["title_basics"])
+    return landing_stream.stream_landing_ratings(spark, stream_path(root, "landing_lines"), s.raw["title_basics"])
 
 
 def quarantine_landing_lines(spark: SparkSession, root: str) -> DataFrame:

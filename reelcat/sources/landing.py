@@ -27,10 +27,10 @@ from reelcat.functions import (
 )
 from reelcat.schema import NAME_BASICS, TITLE_EPISODE, TITLE_RATINGS, TableSpec
 
-# One field: a quoted field that ends at a tab or the end of the line, else
-# everything up to the next tab.
-FIELD_PATTERN = r'(?:^|\t)("(?:[^"]|"")*+"(?=\t|$)|[^\t]*+)'
-BLANK_PATTERN = r"^\s*$"
+# One field behind a tab (lines get one in front, so that an empty first field counts):
+# a quoted field that ends at a tab or the end of the line, else everything up to the next tab.
+FIELD_PATTERN = r'\t("(?:[^"]|"")*+"(?=\t|$)|[^\t]*+)'
+BLANK_PATTERN = r"^[^\S\t]*$"  # a line of tabs is a row of empty fields
 
 LANDING_TABLES: dict[str, TableSpec] = {
     "ratings": TITLE_RATINGS,
@@ -47,7 +47,7 @@ def _unquote(f: Column) -> Column:
 
 def fields_of(line: Column) -> Column:
     """Array of unquoted fields of one tab-separated line."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(FIELD_PATTERN), 1), _unquote)
 
 
 def lines_for(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -16,6 +16,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only through a pattern."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw catalogue table as all-string columns."""
     return spark.read.schema(SPECS[name].raw_schema).parquet(table_path(root, name))
