@@ -9,7 +9,6 @@ a long one.  Equal long strings sample the same place, so none is missed.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
