@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from reelcat.session import checkpoint_dir
 
 DAMPING = 0.85
+# Edges of one person or title that are kept together.
+PART_CREDITS = 100_000
 
 
 def credit_edges(credits: DataFrame) -> DataFrame:
@@ -31,29 +35,55 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass
+class SpreadEdges:
+    """Edges stored by one end (``key``), the edges of a much-credited key dealt over several parts."""
+
+    key: str
+    edges: DataFrame
+    parts: DataFrame
+
+    def join(self, messages: DataFrame) -> DataFrame:
+        """Edges with the message of their key; only the messages are shuffled, one copy per part."""
+        last = F.coalesce(F.col("_parts"), F.lit(1)) - 1
+        copies = messages.join(self.parts, self.key, "left").withColumn(
+            "_part", F.explode(F.sequence(F.lit(0), last))).drop("_parts")
+        return self.edges.join(copies, [self.key, "_part"]).drop("_part")
+
+
 @contextmanager
-def colocated_edges(edges: DataFrame):
+def colocated_edges(edges: DataFrame, part_credits: int = PART_CREDITS):
     """The edges written twice as bucketed tables, by person and by title.
 
     Joins of per-person or per-title messages with these tables need no
-    shuffle of the edges, so each iteration moves only the messages.  The
-    tables are managed tables of the session catalog; they are dropped when
-    the block ends.
+    shuffle of the edges, so each iteration moves only the messages.  A person
+    or title with more than ``part_credits`` edges is dealt over enough parts
+    that no bucket has to hold them all.  The tables are managed tables of the
+    session catalog; they are dropped when the block ends.
     """
     spark = edges.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     suffix = uuid.uuid4().hex[:12]
-    names = {"nconst": f"reelcat_edges_by_person_{suffix}", "tconst": f"reelcat_edges_by_title_{suffix}"}
+    names, spread = [], []
     try:
-        for key, name in names.items():
-            edges.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
-        yield spark.table(names["nconst"]), spark.table(names["tconst"])
+        for key, other in (("nconst", "tconst"), ("tconst", "nconst")):
+            stored, parts = f"reelcat_edges_by_{key}_{suffix}", f"reelcat_parts_of_{key}_{suffix}"
+            names += [stored, parts]
+            (edges.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / part_credits).cast("int").alias("_parts"))
+             .where(F.col("_parts") > 1).write.saveAsTable(parts))
+            part = F.pmod(F.xxhash64(other), F.coalesce(F.col("_parts"), F.lit(1))).cast("int")
+            # Hashed like the buckets, so each bucket is written by one task as one file.
+            (edges.join(spark.table(parts), key, "left").select("nconst", "tconst", part.alias("_part"))
+             .repartition(buckets, key, "_part")
+             .write.bucketBy(buckets, key, "_part").sortBy(key, "_part").saveAsTable(stored))
+            spread.append(SpreadEdges(key, spark.table(stored), spark.table(parts)))
+        yield tuple(spread)
     finally:
-        for name in names.values():
+        for name in names:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpoint_every: int = 3) -> DataFrame:
+def co_credit_components(credits: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Each person's component, named by its smallest nconst.
 
     Min-label propagation: a title takes the smallest label of its people,
@@ -63,9 +93,10 @@ def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpo
     edges = _cut(credit_edges(credits))
     labels = _cut(edges.select("nconst").distinct().select("nconst", F.col("nconst").alias("label")))
     with colocated_edges(edges) as (by_person, by_title):
-        for i in range(max_iterations):
-            title_label = by_person.join(labels, "nconst").groupBy("tconst").agg(F.min("label").alias("tlabel"))
-            offered = by_title.join(title_label, "tconst").groupBy("nconst").agg(F.min("tlabel").alias("offer"))
+        held = None
+        for i in count():
+            title_label = by_person.join(labels).groupBy("tconst").agg(F.min("label").alias("tlabel"))
+            offered = by_title.join(title_label).groupBy("nconst").agg(F.min("tlabel").alias("offer"))
             proposed = labels.join(offered, "nconst", "left").select(
                 "nconst", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_prop"))
             # Pointer jumping: also take the label of one's label, so long chains
@@ -76,9 +107,13 @@ def co_credit_components(credits: DataFrame, max_iterations: int = 1000, checkpo
             new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
             changed = new.where(F.col("_new") != F.col("label")).limit(1).count()
             labels = new.select("nconst", F.col("_new").alias("label"))
+            if held is not None:
+                held.unpersist()
+            held = new
             if changed == 0:
-                break
-        return _cut(labels.select("nconst", F.col("label").alias("component")))
+                result = _cut(labels.select("nconst", F.col("label").alias("component")))
+                held.unpersist()
+                return result
 
 
 def most_credited_person(credits: DataFrame) -> DataFrame:
@@ -87,7 +122,7 @@ def most_credited_person(credits: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("_n"), F.asc("nconst")).limit(1).select("nconst")
 
 
-def degrees_of_separation(credits: DataFrame, source: str | None = None, max_distance: int = 1000) -> DataFrame:
+def degrees_of_separation(credits: DataFrame, source: str | None = None, checkpoint_every: int = 10) -> DataFrame:
     """Fewest co-credit steps from ``source`` (default: the most credited person) to every reachable person."""
     edges = _cut(credit_edges(credits))
     if source is None:
@@ -96,18 +131,20 @@ def degrees_of_separation(credits: DataFrame, source: str | None = None, max_dis
         start = edges.where(F.col("nconst") == source).select("nconst").distinct()
     frontier = _cut(start.select("nconst", F.lit(0).alias("distance")))
     visited = frontier
-    seen_titles = edges.limit(0).select("tconst")
+    seen_titles = _cut(edges.limit(0).select("tconst"))
     with colocated_edges(edges) as (by_person, by_title):
-        for d in range(1, max_distance + 1):
-            titles = by_person.join(frontier.select("nconst"), "nconst").select("tconst").distinct()
+        for d in count(1):
+            titles = by_person.join(frontier.select("nconst")).select("tconst").distinct()
             titles = _cut(titles.join(seen_titles, "tconst", "left_anti"))
-            people = by_title.join(titles, "tconst").select("nconst").distinct()
+            people = by_title.join(titles).select("nconst").distinct()
             people = _cut(people.join(visited.select("nconst"), "nconst", "left_anti")
                           .select("nconst", F.lit(d).alias("distance")))
             if people.isEmpty():
                 break
-            seen_titles = _cut(seen_titles.unionByName(titles))
-            visited = _cut(visited.unionByName(people))
+            # Levels stay separate; now and then they are folded to keep the plan short.
+            seen_titles, visited = seen_titles.unionByName(titles), visited.unionByName(people)
+            if d % checkpoint_every == 0:
+                seen_titles, visited = _cut(seen_titles), _cut(visited)
             frontier = people
     return visited.select("nconst", F.col("distance").cast("int").alias("distance"))
 
@@ -123,7 +160,8 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     t's people, every iteration is two aggregations over the credits.
     People without co-credits spread their rank evenly, as do all walkers
     with probability 1 - damping.  Iterates until the largest change of any
-    rank, relative to that rank, is below ``tolerance``.
+    rank, relative to that rank, is below ``tolerance``; raises an error if
+    ``max_iterations`` do not get there.
     """
     edges = _cut(credit_edges(credits))
     sizes = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_size"))
@@ -148,10 +186,11 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     if total_w == 0:
         dangling = 1.0
     with colocated_edges(shared.select("nconst", "tconst")) as (by_person, by_title):
+        held = None
         for i in range(max_iterations):
             share = ranks.where(F.col("W") > 0).select("nconst", (F.col("rank") / F.col("W")).alias("_s"))
-            title_sum = by_person.join(share, "nconst").groupBy("tconst").agg(F.sum("_s").alias("_T"))
-            incoming = by_title.join(title_sum, "tconst").groupBy("nconst").agg(F.sum("_T").alias("_in"))
+            title_sum = by_person.join(share).groupBy("tconst").agg(F.sum("_s").alias("_T"))
+            incoming = by_title.join(title_sum).groupBy("nconst").agg(F.sum("_T").alias("_in"))
             own = F.when(F.col("W") > 0, F.col("k") * F.col("rank") / F.col("W")).otherwise(0.0)
             new_rank = F.lit((1 - damping) / n) + damping * (
                 F.coalesce(F.col("_in"), F.lit(0.0)) - own + F.lit(dangling / n))
@@ -160,10 +199,13 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
             new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
             stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
                             F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")).first()
-            ranks.unpersist()
+            if held is not None:
+                held.unpersist()
+            held = new
             ranks = new.drop("_old")
             dangling = stats["dangling"] or 0.0
             if stats["delta"] is not None and stats["delta"] < tolerance:
-                break
-        return _cut(ranks.select("nconst", "rank"))
-
+                result = _cut(ranks.select("nconst", "rank"))
+                held.unpersist()
+                return result
+        raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")

@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelcat import jobs
 from reelcat.operators import graph
@@ -99,3 +100,17 @@ def test_components_on_a_long_chain(spark):
     chain = spark.createDataFrame(rows, SPECS["title_principals"].schema)
     got = {r.nconst: r.component for r in graph.co_credit_components(chain).collect()}
     assert len(got) == 65 and set(got.values()) == {"p000"}
+
+
+def test_hot_person_and_hot_title_are_spread_over_tasks(spark):
+    # Made-up credits: one person on a third of them, one title with another third.
+    rows = ([("hot", f"t{i}") for i in range(1000)] + [(f"p{i}", "big") for i in range(1000)]
+            + [(f"q{i}", f"u{i % 500}") for i in range(1000)] + [("hot", "big")])
+    edges = spark.createDataFrame(rows, "nconst string, tconst string")
+    with graph.colocated_edges(edges, part_credits=50) as spread:
+        for side in spread:
+            buckets = side.edges.groupBy(F.input_file_name()).count().collect()
+            assert max(r["count"] for r in buckets) < 1000
+            messages = edges.select(side.key).distinct().withColumn("m", F.upper(side.key))
+            got = sorted((r.nconst, r.tconst) for r in side.join(messages).where(F.col("m") == F.upper(side.key)).collect())
+            assert got == sorted(rows)
