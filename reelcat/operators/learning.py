@@ -112,8 +112,6 @@ def rating_prediction(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
 
 SMOOTHING = 1.0
 TOP_GENRES = 3
-# Genres scored per title: the most frequent ones.
-CANDIDATE_GENRES = 40
 # Weights of the token evidence tried on the validation titles.
 EVIDENCE_WEIGHTS = (0.0, 0.02, 0.05, 0.1, 0.25, 0.5, 1.0)
 
@@ -156,27 +154,28 @@ def _genre_evidence(ids: DataFrame, tokens: DataFrame, lifts: DataFrame, stats:
     return rows.select("tconst", "genre", F.col("log_prior").alias("prior"), evidence.alias("evidence"))
 
 
-def _candidates(stats: DataFrame, limit: int) -> list[str]:
-    return [r.genre for r in stats.orderBy(F.desc("docs"), F.asc("genre")).limit(limit).collect()]
+def _genres(stats: DataFrame) -> list[str]:
+    """Every genre of the labelled titles: a short fixed vocabulary."""
+    return [r.genre for r in stats.select("genre").orderBy("genre").collect()]
 
 
 def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRES,
-                     candidates: int = CANDIDATE_GENRES, weights: tuple[float, ...] = EVIDENCE_WEIGHTS) -> DataFrame:
+                     weights: tuple[float, ...] = EVIDENCE_WEIGHTS) -> DataFrame:
     """Rank likely genres for every title without genres (naive Bayes with a validated evidence weight).
 
     Each (title, genre) of titles with genres is a training document made of
     the title's tokens.  A title's score for a genre is its log prior plus a
     weight times the token evidence; the weight is the one that ranks a true
     genre first most often on a validation fifth of the labelled titles, so
-    tokens that carry no information fall back to the prior.  The
-    ``candidates`` most frequent genres are scored; ``probability``
-    normalises the scores over the genres ranked for a title.
+    tokens that carry no information fall back to the prior.  Every genre is
+    scored; ``probability`` normalises the scores over the genres ranked for a
+    title.
     """
     tokens = _genre_tokens(titles, credits)
     labelled = titles.where(F.size("genres") > 0).select("tconst", F.explode(F.array_distinct("genres")).alias("genre"))
     validation = F.pmod(F.xxhash64("tconst"), F.lit(5)) == 0
     lifts, stats = _genre_model(labelled.where(~validation), tokens)
-    pool = _candidates(stats, candidates)
+    pool = _genres(stats)
     truth = titles.where((F.size("genres") > 0) & validation).select("tconst", "genres")
     best_weight = 0.0
     if pool and truth.limit(1).count() > 0:
@@ -189,7 +188,7 @@ def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRE
                 .agg(F.avg(F.array_contains("genres", F.col("first")).cast("double")).alias("hit")).collect())
         best_weight = max(hits, key=lambda r: (r["hit"], -r["w"]))["w"] if hits else 0.0
     lifts, stats = _genre_model(labelled, tokens)
-    pool = _candidates(stats, candidates)
+    pool = _genres(stats)
     targets = titles.where(F.col("genres").isNull() | (F.size("genres") == 0)).select("tconst")
     if not pool:
         return targets.limit(0).select("tconst", F.lit(0).alias("rank"), F.lit("").alias("genre"),
@@ -207,11 +206,17 @@ def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRE
 # Title clusters --------------------------------------------------------------
 
 def title_clusters(titles: DataFrame, k: int = 12, seed: int = 7, max_iterations: int = 30) -> DataFrame:
-    """Cluster titles by type, era, runtime and genre mix with k-means."""
+    """Cluster titles by type, era, runtime and genre mix with k-means.
+
+    A missing runtime counts as the median one and is marked by a small flag,
+    so titles aren't drawn together only for lacking it.
+    """
+    median = F.coalesce(titles.select(F.percentile_approx("runtimeMinutes", 0.5)).scalar(), F.lit(0))
     rows = titles.select(
         "tconst", F.coalesce("titleType", F.lit("unknown")).alias("titleType"),
         F.coalesce(F.col("startYear").cast("double"), F.lit(2000.0)).alias("year"),
-        F.coalesce(F.log1p(F.col("runtimeMinutes").cast("double")), F.lit(0.0)).alias("log_runtime"),
+        F.log1p(F.coalesce("runtimeMinutes", median).cast("double")).alias("log_runtime"),
+        F.col("runtimeMinutes").isNull().cast("double").alias("no_runtime"),
         F.coalesce("genres", F.array().cast("array<string>")).alias("genres"))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="titleType", outputCol="_type_ix", handleInvalid="keep"),
@@ -219,7 +224,7 @@ def title_clusters(titles: DataFrame, k: int = 12, seed: int = 7, max_iterations
         CountVectorizer(inputCol="genres", outputCol="_genres", binary=True),
         VectorAssembler(inputCols=["year", "log_runtime"], outputCol="_num"),
         StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["_num_scaled", "_type", "_genres"], outputCol="features"),
+        VectorAssembler(inputCols=["_num_scaled", "no_runtime", "_type", "_genres"], outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iterations),
     ])
     if rows.limit(1).count() == 0:

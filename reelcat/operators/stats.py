@@ -16,7 +16,7 @@ VOTE_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.005
 
 
 def runtime_quantiles_by_type(titles: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
