@@ -2,12 +2,13 @@
 
 The folder holds one Parquet table per raw catalogue table (all text, as
 delivered) plus the ratings feed and delivered landing lines.  Jobs that work
-on cleaned tables clean them from the raw snapshot in the same plan; a table
-that fails its checks contributes no rows.
+on cleaned tables clean them from the raw snapshot in the same plan; they fail
+with an error naming the table and the broken rules when one is rejected.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,21 @@ from reelcat.sources.raw import (
 )
 
 
-# Whether a table of a given input snapshot passed its checks, keyed by the
-# snapshot's file fingerprint (paths, sizes, modification times) and table name.
-_ACCEPTANCE: dict[tuple[str, str], bool] = {}
+log = logging.getLogger(__name__)
+
+# Set to "true" to read cleaned tables from the published refresh of the same
+# input instead of cleaning the raw tables in every job.
+READ_PUBLISHED_CONF = "reelcat.read.published"
+
+# What cleaning did to each table of an input snapshot, keyed by the snapshot's
+# file fingerprint (paths, sizes, modification times) and table name.
+_TALLIES: dict[tuple[str, str], cleaning.Tally] = {}
 
 
 class Snapshot:
     """Raw and cleaned views of one raw snapshot folder, built lazily.
 
-    Each table's checks run once per input snapshot: the verdict is kept for
+    Each table's checks run once per input snapshot: the tally is kept for
     the snapshot's file fingerprint, so jobs over the same files plan over
     plain cleaned rows instead of re-checking every table they touch.
     """
@@ -48,12 +55,13 @@ class Snapshot:
         """Fingerprint of the raw catalogue tables this snapshot reads."""
         return refresh.path_fingerprint(self.spark, [table_path(self.root, name) for name in self.raw])
 
-    def passed(self, name: str) -> bool:
-        """True when the table has no violation (checked once per input snapshot)."""
+    def tally(self, name: str) -> cleaning.Tally:
+        """Rows read, kept and in violation of one table (counted once per input snapshot, and logged)."""
         key = (self.fingerprint, name)
-        if key not in _ACCEPTANCE:
-            _ACCEPTANCE[key] = self.cleaners[name].violations().limit(1).count() == 0
-        return _ACCEPTANCE[key]
+        if key not in _TALLIES:
+            _TALLIES[key] = found = self.cleaners[name].tally()
+            log.info("%s: %d rows read, %d kept, %d dropped", name, found.read, found.kept, found.read - found.kept)
+        return _TALLIES[key]
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -64,23 +72,23 @@ class Snapshot:
         return cleaning.clean_catalog(self.raw)
 
     @cached_property
-    def published(self) -> dict[str, str]:
-        """Paths of the cleaned tables of a published refresh of exactly these input files, if any."""
+    def is_published(self) -> bool:
+        """True when the newest published catalogue was made from exactly these input files."""
         manifest = snapshot.latest_manifest(self.spark, refresh.CATALOG_AREA)
-        if manifest is None or manifest.info.get("fingerprint") != self.fingerprint:
-            return {}
-        return {name: path for name, path in manifest.tables.items() if name in SPECS}
+        return manifest is not None and manifest.info.get("fingerprint") == self.fingerprint
 
     def clean(self, name: str) -> DataFrame:
-        """The accepted cleaned table (empty when the table is rejected).
+        """The cleaned table; raises ``RejectedTable`` when the table breaks its rules.
 
-        When the newest published refresh was made from these same input files,
-        its cleaned table is read instead of cleaning the raw table again.
+        Cleaned from the raw table, or read from the published refresh when
+        ``reelcat.read.published`` asks for it.
         """
-        if name in self.published:
-            return self.spark.read.parquet(self.published[name]).select(*SPECS[name].columns)
-        rows = self.cleaners[name].rows
-        return rows if self.passed(name) else rows.limit(0)
+        if self.spark.conf.get(READ_PUBLISHED_CONF, "false") == "true":
+            if not self.is_published:
+                raise RuntimeError(f"the published catalogue was not made from {self.root}")
+            return refresh.read_catalog(self.spark)[name]
+        self.tally(name).require()
+        return self.cleaners[name].rows
 
     @cached_property
     def cleaned(self) -> dict[str, DataFrame]:
@@ -136,32 +144,38 @@ def clean_title_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def actor_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.actor_ratings(s.clean("name_basics"), s.clean("title_principals"), s.clean("title_ratings"))
+    report = reports.actor_ratings(s.clean("name_basics"), s.clean("title_principals"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "actor_ratings", report)
 
 
 def director_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.director_ratings(s.clean("name_basics"), s.clean("title_principals"), s.clean("title_ratings"))
+    report = reports.director_ratings(s.clean("name_basics"), s.clean("title_principals"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "director_ratings", report)
 
 
 def country_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.country_ratings(s.clean("title_akas"), s.clean("title_ratings"))
+    report = reports.country_ratings(s.clean("title_akas"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "country_ratings", report)
 
 
 def original_title_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.original_title_ratings(s.clean("title_akas"), s.clean("title_ratings"))
+    report = reports.original_title_ratings(s.clean("title_akas"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "original_title_ratings", report)
 
 
 def top_global_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.top_global_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+    report = reports.top_global_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "top_global_ratings", report)
 
 
 def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
-    return reports.genre_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+    report = reports.genre_ratings(s.clean("title_basics"), s.clean("title_ratings"))
+    return refresh.store_report(spark, "genre_ratings", report)
 
 
 # Checks -------------------------------------------------------------------
@@ -366,6 +380,11 @@ def ratings_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     return feed.ratings_snapshot_diff(s.clean("title_ratings"), feed.latest_ratings(s.feed))
 
 
+def rating_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated periods of every title's past ratings, stored apart from the catalogue that reloads replace."""
+    return refresh.store_report(spark, "rating_history", feed.rating_history(Snapshot(spark, root).feed), "history")
+
+
 # Delivered landing lines --------------------------------------------------
 
 def parse_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -413,12 +432,20 @@ def export_cleaned_tsv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the feed's latest ratings and publish the merged ratings table."""
+    """Upsert the feed's latest ratings and publish the catalogue with the merged ratings table.
+
+    The snapshot is refreshed first unless it is the published one.  Readers of
+    the catalogue see the old ratings and reports, or all the new ones.
+    """
     s = Snapshot(spark, root)
     merged = feed.merge_feed_into_ratings(s.clean("title_ratings"), s.clean("title_basics"),
                                           feed.latest_ratings(s.feed))
-    manifest, _ = snapshot.write_snapshot(spark, "ratings_merged", {"title_ratings": merged})
-    return spark.read.parquet(manifest.tables["title_ratings"])
+    if not s.is_published:
+        rejected = [r.table_name for r in _refresh(spark, root).collect() if not r.passed]
+        if rejected:
+            raise cleaning.RejectedTable(f"no catalogue to merge into: {', '.join(rejected)} rejected")
+    refresh.refresh_published_views(spark, replaced={"title_ratings": merged})
+    return spark.read.parquet(snapshot.latest_manifest(spark, refresh.CATALOG_AREA).tables["title_ratings"])
 
 
 # Streaming ----------------------------------------------------------------
@@ -488,3 +515,8 @@ def title_type_year_summary(spark: SparkSession, root: str) -> DataFrame:
 def season_rating_trend(spark: SparkSession, root: str) -> DataFrame:
     s = Snapshot(spark, root)
     return analyses.season_rating_trend(s.clean("title_episode"), s.clean("title_ratings"))
+
+
+def title_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One flat, stored row per title for dashboards: rating, people, regions and series."""
+    return refresh.store_report(spark, "title_overview", analyses.title_overview(Snapshot(spark, root).cleaned))

@@ -9,7 +9,7 @@ which Spark plans as a partial per-task limit ahead of the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.operators.reports import popular_titles
@@ -250,3 +250,37 @@ def season_rating_trend(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
     return out.select(F.col("parentTconst").alias("series_tconst"), F.col("seasonNumber").alias("season"),
                       "episodes", "rated_episodes", _mean_rating("_tenths", "rated_episodes").alias("avg_rating"),
                       "total_votes")
+
+
+def _people_text(role: str) -> Column:
+    """Names of a title's people in one role, by their first credit, as one text."""
+    people = F.array_sort(F.collect_list(F.when(F.col("role") == role, F.struct("first", "nconst", "primaryName"))))
+    return F.nullif(F.array_join(F.transform(people, lambda p: p["primaryName"]), ", "), F.lit(""))
+
+
+def title_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """One flat row per title: rating, people, regions and series, lists written as text.
+
+    Unrated titles are not popular; a person credited several times in a role
+    is named once.
+    """
+    titles, ratings = tables["title_basics"], tables["title_ratings"]
+    mean_votes = ratings.select(F.avg("numVotes")).scalar()
+    role = (F.when(F.col("category") == "director", "directors")
+            .when(F.col("category").isin("actor", "actress"), "actors"))
+    credited = (tables["title_principals"].withColumn("role", role).where(F.col("role").isNotNull())
+                .groupBy("tconst", "role", "nconst").agg(F.min("ordering").alias("first")))
+    people = (credited.join(tables["name_basics"].select("nconst", "primaryName"), "nconst").groupBy("tconst")
+              .agg(_people_text("directors").alias("directors"), _people_text("actors").alias("actors")))
+    regions = (tables["title_akas"].where(F.col("region").isNotNull()).select(F.col("titleId").alias("tconst"), "region")
+               .distinct().groupBy("tconst").agg(F.count(F.lit(1)).alias("regions")))
+    series = titles.select(F.col("tconst").alias("parentTconst"), F.col("primaryTitle").alias("series_title"))
+    episodes = tables["title_episode"].join(series, "parentTconst").drop("parentTconst")
+    return (titles.join(ratings, "tconst", "left").join(people, "tconst", "left").join(regions, "tconst", "left")
+            .join(episodes, "tconst", "left")
+            .select("tconst", "titleType", "primaryTitle", "startYear", "runtimeMinutes",
+                    F.when(F.size("genres") > 0, F.array_join("genres", ", ")).alias("genres"),
+                    "directors", "actors", "averageRating", "numVotes",
+                    F.coalesce(F.col("numVotes") >= mean_votes, F.lit(False)).alias("is_popular"),
+                    F.coalesce("regions", F.lit(0)).alias("regions"),
+                    "series_title", "seasonNumber", "episodeNumber"))

@@ -4,7 +4,7 @@ Each cleaner takes raw all-string DataFrames, applies the null tokens, types
 and fills every column in one projection and flags the rows that a strict
 load would refuse.  Table-level rules (repeated keys, references to missing
 parents) are joins and aggregates over the typed rows.  A table with any
-violation is rejected: :meth:`CleanedTable.accepted` then yields no rows.
+violation is rejected: :meth:`CleanedTable.accepted` then raises an error.
 
 Orphan credits and orphan alternate titles are dropped (semi-joins against
 the parent keys); orphans anywhere else reject the table.
@@ -56,6 +56,26 @@ def _any(flags: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, flags, F.lit(False))
 
 
+class RejectedTable(ValueError):
+    """A table broke its rules; the message names the table, the rules and their counts."""
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What cleaning one table did: rows read, rows kept and violations per broken rule."""
+
+    table: str
+    read: int
+    kept: int
+    broken: dict[str, int]
+
+    def require(self) -> None:
+        """Raise :class:`RejectedTable` if any rule is broken."""
+        if self.broken:
+            rules = ", ".join(f"{rule}: {count}" for rule, count in sorted(self.broken.items()))
+            raise RejectedTable(f"table {self.table} is rejected ({rules})")
+
+
 @dataclass
 class CleanedTable:
     """Typed rows of one table plus everything needed to decide its rejection.
@@ -95,10 +115,26 @@ class CleanedTable:
                         F.col("_ref").alias("key_text")))
         return reduce(DataFrame.unionAll, parts)
 
+    def tally(self) -> Tally:
+        """Rows read and kept, and violations per rule.
+
+        Row faults, repeated keys and kept rows come from one aggregation per
+        key; each reference adds one anti-join against its parent's keys.
+        """
+        per_key = self.flagged.groupBy(*self.spec.key).agg(
+            F.count(F.lit(1)).alias("_n"), F.count_if(F.col(VIOLATION)).alias("_bad"))
+        got = per_key.agg(F.sum("_n").alias("kept"), F.sum("_bad").alias("bad"),
+                          F.count_if(F.col("_n") > 1).alias("repeated")).first()
+        broken = {"row": got["bad"] or 0, "duplicate_key": got["repeated"]}
+        for column, keys in self.orphan_checks:
+            child = self.flagged.where(F.col(column).isNotNull())
+            broken[f"orphan {column}"] = child.join(keys, child[column] == keys["_key"], "left_anti").count()
+        return Tally(self.spec.name, self.raw.count(), got["kept"] or 0, {k: n for k, n in broken.items() if n})
+
     def accepted(self) -> DataFrame:
-        """The typed rows if the table has no violation, otherwise no rows."""
-        clean = self.violations().select(F.count(F.lit(1))).scalar() == 0
-        return self.rows.where(clean)
+        """The typed rows; raises :class:`RejectedTable` if the table has a violation."""
+        self.tally().require()
+        return self.rows
 
 
 def parent_keys(raw_parent: DataFrame, column: str) -> DataFrame:

@@ -137,3 +137,22 @@ def ratings_snapshot_diff(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "not_in_feed")
               .when(same, "unchanged").otherwise("changed"))
     return both.select("tconst", change.alias("change"), "old_rating", "old_votes", "new_rating", "new_votes")
+
+
+def rating_history(feed: DataFrame) -> DataFrame:
+    """Each title's past ratings as dated periods of one unchanged rating.
+
+    A day counts with its last arrived usable row.  ``valid_to`` is the next
+    period's first day and null for the current one.
+    """
+    usable = typed_feed(feed).dropna(subset=["tconst", "snapshot_date", "averageRating", "numVotes"])
+    days = usable.groupBy("tconst", "snapshot_date").agg(
+        F.max(F.struct("received_at", "numVotes", "averageRating")).alias("last"))
+    by_day = Window.partitionBy("tconst").orderBy("snapshot_date")
+    rated = days.select("tconst", "snapshot_date", "last.numVotes", "last.averageRating").withColumn(
+        "changed", ~F.lag("averageRating").over(by_day).eqNullSafe(F.col("averageRating")))
+    periods = (rated.withColumn("period", F.count_if("changed").over(by_day))
+               .groupBy("tconst", "period", "averageRating")
+               .agg(F.min("snapshot_date").alias("valid_from"), F.max_by("numVotes", "snapshot_date").alias("numVotes")))
+    following = F.lead("valid_from").over(Window.partitionBy("tconst").orderBy("valid_from"))
+    return periods.select("tconst", "averageRating", "valid_from", following.alias("valid_to"), "numVotes")

@@ -27,6 +27,16 @@ MOVIE_TYPE = "movie"
 VIEW_NAMES = ("actor_ratings", "country_ratings", "director_ratings", "original_title_ratings",
               "top_global_ratings", "genre_ratings")
 
+# Row order of each stored report.
+VIEW_ORDER = {
+    "actor_ratings": "avg_rating DESC, nconst",
+    "country_ratings": "avg_rating DESC, country",
+    "director_ratings": "avg_rating DESC, nconst",
+    "original_title_ratings": "isOriginalTitle",
+    "top_global_ratings": "averageRating DESC, numVotes DESC, tconst",
+    "genre_ratings": "avg_rating DESC, genre",
+}
+
 
 def popular_titles(ratings: DataFrame) -> DataFrame:
     """Ratings whose numVotes is at least the mean numVotes of all ratings."""

@@ -25,6 +25,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,29 +41,21 @@ STATUS_SCHEMA = "table_name string, rows_in bigint, rows_out bigint, dropped big
 
 
 def path_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the code version and, per input location, its size, file count and modification time.
+    """Hash of the code version and of every input file's path, size and modification time.
 
-    One file-system summary per location (not per file) keeps this cheap for
-    tables made of many thousands of files.
+    Spark lists the files, nested ones included, and folds their facts into one
+    row; no file is opened.
     """
-    parts = [reelcat.__version__]
-    for root in sorted(paths):
-        fs, p = snapshot._fs(spark, root)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{root}|{summary.getLength()}|{summary.getFileCount()}|"
-                     f"{fs.getFileStatus(p).getModificationTime()}")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(sorted(paths))
+             .select("path", "length", "modificationTime"))
+    facts = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    parts = [reelcat.__version__, *sorted(paths), *map(str, facts.first())]
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
 
 
 def input_fingerprint(spark: SparkSession, frames: dict[str, DataFrame]) -> str:
-    """Fingerprint of the files behind arbitrary DataFrames (one status per input file)."""
-    parts = [reelcat.__version__]
-    for name in sorted(frames):
-        for path in sorted(frames[name].inputFiles()):
-            fs, p = snapshot._fs(spark, path)
-            st = fs.getFileStatus(p)
-            parts.append(f"{name}|{path}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
+    """Fingerprint of the files behind arbitrary DataFrames."""
+    return path_fingerprint(spark, sorted({path for df in frames.values() for path in df.inputFiles()}))
 
 
 def _completed_attempt(spark: SparkSession, folder: str) -> tuple[str, dict] | None:
@@ -116,8 +109,8 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     ``after_step`` is called with the name of each completed output; it lets a
     scheduler stop or observe the run between steps.  ``fingerprint`` names the
     input (see :func:`path_fingerprint`); without it the input files are listed.
-    Tables named in ``missing`` could not be read: they are reported as failed
-    and the other tables are still cleaned and checked.
+    Tables named in ``missing`` could not be read, or not by their columns: they
+    are reported as failed and the other tables are still cleaned and checked.
     """
     cleaners = cleaning.clean_catalog(raw)
     fingerprint = fingerprint or input_fingerprint(spark, raw)
@@ -178,26 +171,53 @@ def read_catalog(spark: SparkSession, area: str = CATALOG_AREA) -> dict[str, Dat
     return out
 
 
+def name_report(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make a written report readable by name in the session catalog, in its documented order.
+
+    The view outlives the session wherever the catalog does (a metastore);
+    naming a newer copy replaces it in one step.
+    """
+    order = f" ORDER BY {reports.VIEW_ORDER[name]}" if name in reports.VIEW_ORDER else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`{order}")
+    return spark.table(name)
+
+
+def store_report(spark: SparkSession, name: str, report: DataFrame, area: str = VIEWS_AREA) -> DataFrame:
+    """Write one report to a new folder, point its lasting view there and return the view."""
+    path = f"{snapshot.area_path(spark, area)}/runs/{snapshot.new_run_id()}/{name}"
+    snapshot.write_table(report, path, name)
+    return name_report(spark, name, path)
+
+
 def refresh_views(spark: SparkSession, tables: dict[str, DataFrame], area: str = VIEWS_AREA) -> DataFrame:
     """Recompute and store the six views for ``tables``, replacing the previous copies.
 
-    The views are written to new folders and published together; returns one
-    row per view with its row count.
+    The views are written to new folders, published together and then named in
+    the session catalog; returns one row per view with its row count.
     """
-    _, counts = snapshot.write_snapshot(spark, area, reports.all_views(tables))
+    manifest, counts = snapshot.write_snapshot(spark, area, reports.all_views(tables))
+    for name, path in manifest.tables.items():
+        name_report(spark, name, path)
     return snapshot.counts_frame(spark, counts, "view_name", "row_count")
 
 
-def refresh_published_views(spark: SparkSession, area: str = CATALOG_AREA) -> DataFrame:
-    """Rebuild the views of the newest published catalogue snapshot and republish it."""
+def refresh_published_views(spark: SparkSession, area: str = CATALOG_AREA,
+                            replaced: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rebuild the views of the newest published catalogue snapshot and republish it.
+
+    Tables given in ``replaced`` take the place of the published ones.  Readers
+    see the old tables and views until all new ones are complete.
+    """
     manifest = snapshot.latest_manifest(spark, area)
     if manifest is None:
         raise RuntimeError(f"nothing published in {area!r}")
-    tables = {n: spark.read.parquet(p).select(*SPECS[n].columns) for n, p in manifest.tables.items() if n in SPECS}
     run_id = snapshot.new_run_id()
     base = f"{snapshot.area_path(spark, area)}/views/{run_id}"
     paths = {n: p for n, p in manifest.tables.items() if n in SPECS}
-    views = reports.all_views(tables)
+    for name, df in (replaced or {}).items():
+        snapshot.write_table(df, f"{base}/{name}", name)
+        paths[name] = f"{base}/{name}"
+    views = reports.all_views({n: spark.read.parquet(p).select(*SPECS[n].columns) for n, p in paths.items()})
     paths.update({name: f"{base}/{name}" for name in views})
     counts = snapshot.run_concurrently({name: (lambda name=name, view=view: snapshot.write_table(view, paths[name], name))
                                         for name, view in views.items()})
@@ -209,18 +229,24 @@ def refresh_from_dump_folder(spark: SparkSession, folder: str, extension: str =
                              partitions: int | None = None, area: str = CATALOG_AREA) -> DataFrame:
     """Full refresh straight from a landing folder of raw dumps (see ``reelcat.sources.dumps``).
 
-    Lines that cannot be loaded are published for review in the ``rejected_lines`` area.
+    The dumps are unpacked and split once, into Parquet; everything after reads
+    that.  Lines that cannot be loaded are published for review in the
+    ``rejected_lines`` area.  A table whose dump lacks its header line, or names
+    its columns otherwise, fails.
     """
     from reelcat.sources import dumps
 
-    tables = dumps.read_dump_tables(spark, folder, extension, partitions)
-    rejected = None
-    for t in tables.values():
-        part = t.rejected.withColumn("table_name", F.lit(t.spec.name))
-        rejected = part if rejected is None else rejected.unionByName(part)
+    delivered = dumps.read_dump_tables(spark, folder, extension, partitions)
+    manifest, _ = snapshot.write_snapshot(spark, "dump_lines", {name: t.lines for name, t in delivered.items()})
+    tables = {name: dumps.DumpTable(t.spec, spark.read.parquet(manifest.tables[name]))
+              for name, t in delivered.items()}
+    rejected = reduce(DataFrame.unionByName, [t.rejected.withColumn("table_name", F.lit(t.spec.name))
+                                              for t in tables.values()])
     snapshot.write_snapshot(spark, "rejected_lines", {"lines": rejected})
+    report = dumps.dump_load_report(tables).collect()
+    headless = {r.table_name for r in report if r.files == 0 or r.files_without_header > 0}
     raw = {name: t.rows for name, t in tables.items()}
-    return full_refresh(spark, raw, area=area)
+    return full_refresh(spark, raw, area=area, fingerprint=path_fingerprint(spark, [folder]), missing=headless)
 
 
 def register_catalog_views(spark: SparkSession, area: str = CATALOG_AREA) -> list[str]:

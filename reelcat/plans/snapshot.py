@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from reelcat.session import warehouse_dir
 
 MANIFESTS = "_manifests"
+UNFINISHED = ".unfinished"
 
 
 def area_path(spark: SparkSession, area: str) -> str:
@@ -55,14 +56,26 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _fill(out, text: str) -> None:
+    out.write(bytearray(text.encode("utf-8")))
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new small file; fails rather than overwrite an existing one."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    """Create a new small file; fails rather than overwrite an existing one.
+
+    The text is written under an unfinished name first and renamed when
+    complete, so no reader ever sees an empty or half-written file at ``path``.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    fs, unfinished = _fs(spark, f"{path}.{uuid.uuid4().hex[:12]}{UNFINISHED}")
+    out = fs.create(unfinished, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        _fill(out, text)
     finally:
         out.close()
+    if not fs.rename(unfinished, _fs(spark, path)[1]):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -40,7 +40,7 @@ class DumpTable:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.lines.where(F.col("kind") == "too_many_fields").select(
+        return self.lines.where(F.col("kind").isin("too_many_fields", "bad_header")).select(
             "file_path", "line", F.col("kind").alias("reason"))
 
 
@@ -54,11 +54,12 @@ def scan_dump_lines(spark: SparkSession, folder: str, extension: str = ".gz",
 
 
 def route_dump(lines: DataFrame, spec: TableSpec) -> DumpTable:
-    """Classify one dataset's lines as header, blank, row or over-long."""
+    """Classify one dataset's lines as header, header in another column order, blank, row or over-long."""
     mine = lines.where(F.col("file_path").contains(f"{spec.file_stem}.tsv"))
     split = mine.select("file_path", "line", fields_of(F.col("line")).alias("fields"))
     kind = (F.when(F.col("line") == "\t".join(spec.columns), "header")
             .when(F.col("line").rlike(BLANK_PATTERN), "blank")
+            .when(F.array_sort("fields") == F.array_sort(F.array(*[F.lit(c) for c in spec.columns])), "bad_header")
             .when(F.size("fields") > len(spec.columns), "too_many_fields")
             .otherwise("row"))
     return DumpTable(spec, split.withColumn("kind", kind))
@@ -81,7 +82,7 @@ def dump_load_report(tables: dict[str, DumpTable]) -> DataFrame:
         dataset = F.regexp_extract("file_path", rf"^(.*?{t.spec.file_stem.replace('.', '[.]')}[.]tsv[^/]*)", 1)
         per_file = t.lines.groupBy(dataset.alias("dataset")).agg(
             F.count_if(F.col("kind") == "row").alias("rows"),
-            F.count_if(F.col("kind") == "too_many_fields").alias("rejected_lines"),
+            F.count_if(F.col("kind").isin("too_many_fields", "bad_header")).alias("rejected_lines"),
             F.count_if(F.col("kind") == "header").alias("headers"))
         parts.append(per_file.agg(
             F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),

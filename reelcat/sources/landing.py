@@ -58,8 +58,8 @@ def lines_for(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Split lines into fields and attach their file's header facts.
 
-    Adds ``fields``, ``n_fields``, ``header_fields`` (field count of the
-    file's line 1), ``header_ok`` and ``blank``.  The per-file header table
+    Adds ``fields``, ``n_fields``, ``header`` and ``header_fields`` (names and
+    field count of the file's line 1), ``header_ok`` and ``blank``.  The per-file header table
     holds one row per file, so adaptive execution can broadcast it when joining
     it back to the lines.
     """
@@ -68,7 +68,7 @@ def split_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     split = split.withColumn("n_fields", F.size("fields"))
     expected = F.array(*[F.lit(c) for c in spec.columns])
     headers = split.where(F.col("line_number") == 1).select(
-        F.col("file_name").alias("_file"), F.col("n_fields").alias("header_fields"),
+        F.col("file_name").alias("_file"), F.col("fields").alias("header"), F.col("n_fields").alias("header_fields"),
         (F.col("fields") == expected).alias("header_ok"))
     return split.join(headers, split["file_name"] == headers["_file"], "left").drop("_file")
 
@@ -83,11 +83,18 @@ def quarantine_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def loaded_fields(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Data lines that load, as raw text columns after null tokens."""
+    """Data lines that load, as raw text columns after null tokens.
+
+    A file whose header names the table's columns in another order is read by
+    name; under any other header, fields are taken in the table's order.
+    """
     s = split_lines(lines_for(lines, spec), spec)
     limit = F.coalesce(F.col("header_fields"), F.lit(len(spec.columns)))
     data = s.where((F.col("line_number") > 1) & ~F.col("blank") & (F.col("n_fields") <= limit))
-    cols = [F.get(F.col("fields"), i).alias(c) for i, c in enumerate(spec.columns)]
+    reordered = ~F.col("header_ok") & (
+        F.array_sort("header") == F.array_sort(F.array(*[F.lit(c) for c in spec.columns])))
+    cols = [F.get(F.col("fields"), F.when(reordered, F.array_position("header", c).cast("int") - 1).otherwise(i)).alias(c)
+            for i, c in enumerate(spec.columns)]
     return apply_null_tokens(data.select("file_name", "line_number", *cols), spec.columns)
 
 

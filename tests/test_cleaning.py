@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from reelcat.operators import cleaning
 from reelcat.schema import SPECS
 
@@ -34,10 +36,12 @@ def test_title_basics_rules(spark):
 def test_title_basics_rejected_on_repeated_key_or_fraction(spark):
     repeated = _titles(spark, [("tt1", "movie", "A", "A", "0", "2001", "\\N", "\\N", "\\N"),
                                ("tt1", "movie", "B", "B", "0", "2002", "\\N", "\\N", "\\N")])
-    assert cleaning.clean_title_basics(repeated).accepted().count() == 0
+    with pytest.raises(cleaning.RejectedTable, match="title_basics.*duplicate_key: 1"):
+        cleaning.clean_title_basics(repeated).accepted()
     fraction = _titles(spark, [("tt1", "movie", "A", "A", "0", "2001.5", "\\N", "\\N", "\\N")])
     cleaned = cleaning.clean_title_basics(fraction)
-    assert cleaned.accepted().count() == 0
+    with pytest.raises(cleaning.RejectedTable, match="row: 1"):
+        cleaned.accepted()
     assert [r.rule for r in cleaned.violations().collect()] == ["row"]
 
 
@@ -76,7 +80,8 @@ def test_ratings_rounding_and_orphan_rejection(spark):
     assert rows["tt1"].averageRating == Decimal("7.3") and rows["tt1"].numVotes == 12
     assert rows["tt2"].numVotes == 1000
     orphan = _raw(spark, "title_ratings", [("tt1", "7.0", "5"), ("tt404", "6.0", "9")])
-    assert cleaning.clean_title_ratings(orphan, _titles(spark)).accepted().count() == 0
+    with pytest.raises(cleaning.RejectedTable, match="orphan tconst: 1"):
+        cleaning.clean_title_ratings(orphan, _titles(spark)).accepted()
 
 
 def test_episode_parent_must_exist_but_own_id_need_not(spark):
@@ -84,7 +89,8 @@ def test_episode_parent_must_exist_but_own_id_need_not(spark):
     rows = cleaning.clean_title_episode(episodes, _titles(spark)).accepted().collect()
     assert [(r.tconst, r.seasonNumber, r.episodeNumber) for r in rows] == [("tt77", 1, 3)]
     orphan = _raw(spark, "title_episode", [("tt77", "tt404", "1", "1")])
-    assert cleaning.clean_title_episode(orphan, _titles(spark)).accepted().count() == 0
+    with pytest.raises(cleaning.RejectedTable, match="orphan parentTconst: 1"):
+        cleaning.clean_title_episode(orphan, _titles(spark)).accepted()
 
 
 def test_odd_snapshot_rejects_tables_with_violations(spark):
@@ -94,5 +100,12 @@ def test_odd_snapshot_rejects_tables_with_violations(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     snap = jobs.Snapshot(spark, odd)
     assert snap.cleaners["title_basics"].violations().count() > 0
-    assert jobs.clean_title_basics(spark, odd).count() == 0
+    with pytest.raises(cleaning.RejectedTable, match="title_basics"):
+        jobs.clean_title_basics(spark, odd)
     assert jobs.clean_title_basics(spark, data_root("sf0.001")).count() > 0
+
+
+def test_tally_counts_rows_read_and_kept(spark):
+    akas = _raw(spark, "title_akas", [("tt1", "1", "A", "US", "en", "x", "y", "1"), ("tt404", "1", "B", "US", "en", "x", "y", "0")])
+    tally = cleaning.clean_title_akas(akas, _titles(spark)).tally()
+    assert (tally.read, tally.kept, tally.broken) == (2, 1, {})

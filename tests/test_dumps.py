@@ -2,6 +2,8 @@
 
 import gzip
 
+from reelcat.plans import refresh
+from reelcat.schema import LOAD_ORDER
 from reelcat.sources import dumps
 
 
@@ -29,3 +31,13 @@ def test_reads_routes_and_rejects(spark, tmp_path):
     assert (report["title_ratings"].files, report["title_ratings"].rows, report["title_ratings"].rejected_lines,
             report["title_ratings"].files_without_header) == (1, 2, 1, 0)
     assert report["title_basics"].files == 0 and report["title_basics"].rows == 0
+
+
+def test_dump_with_reordered_columns_is_rejected(spark, tmp_path, fresh_warehouse):
+    # Made-up dumps; the ratings name their columns in another order.
+    for spec in LOAD_ORDER:
+        columns = spec.columns[::-1] if spec.name == "title_ratings" else spec.columns
+        _write(tmp_path / f"{spec.file_stem}.tsv.gz", "\t".join(columns) + "\n")
+    status = {r.table_name: r.passed for r in refresh.refresh_from_dump_folder(spark, str(tmp_path)).collect()}
+    assert status.pop("title_ratings") is False and all(status.values())
+    assert refresh.read_catalog(spark) == {}

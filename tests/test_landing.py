@@ -73,3 +73,10 @@ def test_episodes_orphan_parent(lines, titles):
     got = {r.line_number: r for r in landing.typed_episode_rows(lines, titles).collect()}
     assert got[2].seasonNumber == 1 and got[2].problems == []
     assert got[3].problems == ["orphan"]
+
+
+def test_reordered_header_is_read_by_name(spark, titles):
+    # Made-up delivery whose header lists the votes first.
+    rows = [(RATINGS, 1, "numVotes\ttconst\taverageRating"), (RATINGS, 2, "100\ttt1\t7.5")]
+    row = landing.typed_ratings_rows(spark.createDataFrame(rows, LANDING_LINES_SCHEMA), titles).first()
+    assert (row.tconst, float(row.averageRating), row.numVotes, row.problems) == ("tt1", 7.5, 100, [])

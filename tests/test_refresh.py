@@ -87,16 +87,61 @@ def test_unreadable_table_is_reported_and_others_checked(spark, fresh_warehouse,
     assert snapshot.latest_manifest(spark, refresh.CATALOG_AREA) is None
 
 
-def test_jobs_read_the_published_refresh_of_the_same_input(spark, fresh_warehouse):
+def test_jobs_read_the_published_refresh_only_when_asked(spark, fresh_warehouse):
     root = data_root("sf0.001")
     before = sorted(normalise(jobs.genre_ratings(spark, root).collect()))
     jobs.full_refresh(spark, root)
-    snap = jobs.Snapshot(spark, root)
-    assert set(snap.published) == {"title_basics", "name_basics", "title_crew", "title_episode",
-                                   "title_principals", "title_ratings", "title_akas"}
-    assert sorted(normalise(jobs.genre_ratings(spark, root).collect())) == before
-    other = jobs.Snapshot(spark, data_root("sf0.01"))
-    assert other.published == {}
+    published = snapshot.latest_manifest(spark, refresh.CATALOG_AREA).tables["title_ratings"]
+    assert not any(published in f for f in jobs.clean_title_ratings(spark, root).inputFiles())
+    spark.conf.set(jobs.READ_PUBLISHED_CONF, "true")
+    try:
+        assert all(published in f for f in jobs.clean_title_ratings(spark, root).inputFiles())
+        assert sorted(normalise(jobs.genre_ratings(spark, root).collect())) == before
+        with pytest.raises(RuntimeError, match="was not made from"):
+            jobs.clean_title_ratings(spark, data_root("sf0.01"))
+    finally:
+        spark.conf.unset(jobs.READ_PUBLISHED_CONF)
+
+
+@pytest.mark.parametrize("cut", ["_stats.json", "_manifests"])
+def test_stop_while_a_small_file_is_written(spark, fresh_warehouse, monkeypatch, cut):
+    """A stop after creating a stats file or manifest and before filling it hides nothing and blocks nothing."""
+    jobs.full_refresh(spark, data_root("sf0.001"))
+    before = snapshot.latest_manifest(spark, refresh.CATALOG_AREA)
+    raw = jobs.Snapshot(spark, data_root("sf0.001")).raw
+    fill = snapshot._fill
+
+    def stop(out, text):
+        if ('"run_id"' in text) == (cut == "_manifests"):
+            raise Stop()
+        fill(out, text)
+
+    monkeypatch.setattr(snapshot, "_fill", stop)
+    with pytest.raises(Stop):
+        refresh.full_refresh(spark, raw, fingerprint="second")
+    monkeypatch.undo()
+    assert snapshot.latest_manifest(spark, refresh.CATALOG_AREA) == before
+    assert all(r.passed for r in refresh.full_refresh(spark, raw, fingerprint="second").collect())
+    assert snapshot.latest_manifest(spark, refresh.CATALOG_AREA).run_id > before.run_id
+
+
+def test_reports_can_be_opened_by_name_in_another_session(spark, fresh_warehouse):
+    small = normalise(jobs.genre_ratings(spark, data_root("sf0.001")).collect())
+    other = spark.newSession()
+    assert normalise(other.table("genre_ratings").collect()) == small
+    large = normalise(jobs.genre_ratings(spark, data_root("sf0.01")).collect())
+    assert normalise(other.table("genre_ratings").collect()) == large != small
+
+
+def test_merge_replaces_the_catalogue_ratings(spark, fresh_warehouse):
+    root = data_root("sf0.001")
+    merged = {r.tconst: r.numVotes for r in jobs.merge_feed_into_ratings(spark, root).collect()}
+    catalog = refresh.read_catalog(spark)
+    assert len(catalog) == 13
+    assert {r.tconst: r.numVotes for r in catalog["title_ratings"].collect()} == merged
+    old = {r.tconst: r.numVotes for r in jobs.clean_title_ratings(spark, root).collect()}
+    assert merged != old and set(old) <= set(merged)
+    assert {r.tconst: r.numVotes for r in jobs.merge_feed_into_ratings(spark, root).collect()} == merged
 
 
 def test_published_snapshot_is_queryable_by_name(spark, fresh_warehouse):
