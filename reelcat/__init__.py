@@ -7,4 +7,4 @@ computes rating reports and catalogue analyses on top of them.  Every job is a
 DataFrame plan, so Spark's optimizer chooses the physical strategy.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
