@@ -134,8 +134,9 @@ def genre_cooccurrence(titles: DataFrame) -> DataFrame:
 
 def genre_decade_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Mean rating and votes of rated titles per genre and decade of release."""
-    dated = _distinct_genres(titles.where(F.col("startYear").isNotNull())).join(
-        titles.select("tconst", (F.floor(F.col("startYear") / 10) * 10).cast("int").alias("decade")), "tconst")
+    decade = (F.floor(F.col("startYear") / 10) * 10).cast("int").alias("decade")
+    dated = titles.where(F.col("startYear").isNotNull()).select(
+        "tconst", decade, F.explode(F.array_distinct("genres")).alias("genre"))
     rated = dated.join(ratings.select("tconst", "averageRating", "numVotes"), "tconst")
     out = rated.groupBy("genre", "decade").agg(
         F.count(F.lit(1)).alias("num_titles"),
@@ -191,13 +192,17 @@ def most_credited_people(credits: DataFrame, people: DataFrame, limit: int = 100
 
 
 def credits_by_category(credits: DataFrame, titles: DataFrame) -> DataFrame:
-    """Credits, distinct people and distinct titles per (category, titleType)."""
-    joined = credits.select("tconst", "nconst", "category").join(titles.select("tconst", "titleType"), "tconst")
-    return joined.groupBy("category", "titleType").agg(
-        F.count(F.lit(1)).alias("credits"),
-        F.count_distinct("nconst").alias("people"),
-        F.count_distinct("tconst").alias("titles"),
-    )
+    """Credits, distinct people and distinct titles per (category, titleType).
+
+    People and titles are each counted in two steps, first per person or title,
+    so no row is copied for a second distinct count.
+    """
+    groups, types = ["category", "titleType"], titles.select("tconst", "titleType")
+    per_title = credits.groupBy("category", "tconst").agg(F.count(F.lit(1)).alias("n")).join(types, "tconst")
+    title_counts = per_title.groupBy(*groups).agg(F.sum("n").alias("credits"), F.count(F.lit(1)).alias("titles"))
+    per_person = credits.select("tconst", "nconst", "category").join(types, "tconst").select(*groups, "nconst").distinct()
+    people_counts = per_person.groupBy(*groups).agg(F.count("nconst").alias("people"))
+    return title_counts.join(people_counts, groups).select(*groups, "credits", "people", "titles")
 
 
 def adult_share_by_genre(titles: DataFrame) -> DataFrame:
