@@ -21,13 +21,14 @@ from reelcat.llm.scratch import Scratch
 
 LEAST = 100  # bytes of a repeated string
 SHORT = 24  # bytes of the first rank
-GROUP = 20_000  # segments of one short string whose windows are compared together
+GROUP = 20_000  # segments of one short string up to which one task compares them together
 
 SEGMENTS = "rank long, content long, doc_id long, mark long, start int, last int, covered boolean"
 JUDGED = "rank long, doc_id long, mark long, start int, last int, covered boolean"
 JUDGED_COLUMNS = ["rank", "doc_id", "mark", "start", "last", "covered"]
 OPEN = "rank long, doc_id long, mark long, start int, bytes binary"
 COVERED = "doc_id long, mark long, start int, last int"
+WINDOWS = "rank long, window long, doc_id long, mark long, start int"
 RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -140,16 +141,26 @@ def _cut_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["rank", "doc_id", "mark", "start", "bytes"])
 
 
-def _repeated_windows(rows: pd.DataFrame) -> pd.DataFrame:
-    """Long strings of open segments that stand at an earlier place too, joined to runs."""
+def _windows(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All long strings of open segments: the number of the segment's row, start and hash of each."""
     counts = np.array([len(b) - LEAST + 1 for b in rows["bytes"]])
     row = np.repeat(np.arange(len(rows)), counts)
     start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + rows["start"].to_numpy()[row]
     window = np.fromiter((xxh3_64_intdigest(b[i:i + LEAST]) for b, n in zip(rows["bytes"], counts.tolist()) for i in range(n)),
                          np.uint64, len(row))
-    parts, part = rows["parts"].to_numpy()[row], rows["part"].to_numpy()[row]
-    mine = np.flatnonzero((window >> np.uint64(20)) % parts.astype(np.uint64) == part.astype(np.uint64))
-    row, start, window = row[mine], start[mine], window[mine]
+    return row, start, window
+
+
+def _list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        row, start, window = _windows(batch)
+        yield batch[["rank", "doc_id", "mark"]].iloc[row].assign(window=window.view(np.int64), start=start)[
+            ["rank", "window", "doc_id", "mark", "start"]]
+
+
+def _repeated_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Long strings of open segments that stand at an earlier place too, joined to runs."""
+    row, start, window = _windows(rows)
     rank, doc_id = rows["rank"].to_numpy()[row], rows["doc_id"].to_numpy()[row]
     order = np.lexsort((start, doc_id, window, rank))
     row, start, window, rank, doc_id = (x[order] for x in (row, start, window, rank, doc_id))
@@ -171,8 +182,8 @@ def _compare_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if batch.empty:
             continue
-        same = (batch["rank"] == batch["rank"].iloc[-1]) & (batch["part"] == batch["part"].iloc[-1])
-        if not same.all() or held and held[-1][["rank", "part"]].iloc[-1].tolist() != batch[["rank", "part"]].iloc[-1].tolist():
+        same = batch["rank"] == batch["rank"].iloc[-1]
+        if not same.all() or held and held[-1]["rank"].iloc[-1] != batch["rank"].iloc[-1]:
             yield _repeated_windows(pd.concat([*held, batch[~same]], ignore_index=True))
             held = []
         held.append(batch[same])
@@ -180,6 +191,19 @@ def _compare_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _repeated_windows(pd.concat(held, ignore_index=True))
 
 
+def _spread_windows(listed: DataFrame) -> DataFrame:
+    """Long strings that stand at an earlier place too, each compared on its own.
+
+    A short string that many different texts share has more segments than a task
+    should hold, so its long strings are spread by their own hash.
+    """
+    place = F.struct("doc_id", "start")
+    firsts = listed.groupBy("rank", "window").agg(F.min(place).alias("first"), F.max(place).alias("final")).where(
+        "first < final").drop("final")
+    return listed.join(firsts, ["rank", "window"]).where(place != F.col("first")).select(
+        "doc_id", "mark", "start", F.col("start").alias("last"))
+
+
 def _remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own in zip(texts, spans):
@@ -226,13 +250,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     judged = scratch.save(ordered.mapInPandas(_judge, JUDGED), "judged")
 
     unsettled = judged.where("not covered")
-    sizes = unsettled.groupBy("rank").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    by_document = unsettled.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("rank", "start", "last")).alias("segments"))
-    texts = plain.select("doc_id", "mark", "text").dropDuplicates(["doc_id", "mark"]) if not unique else plain.select("doc_id", "mark", "text")
-    cut = texts.join(by_document.hint("shuffle_hash"), ["doc_id", "mark"]).mapInPandas(_cut_open, OPEN)
-    grouped = cut.join(sizes, "rank").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    windows = grouped.repartition("rank", "part").sortWithinPartitions("rank", "part").mapInPandas(_compare_open, COVERED)
+    texts = plain.select("doc_id", "mark", "text")
+    texts = texts if unique else texts.dropDuplicates(["doc_id", "mark"])
+
+    def cut(segments: DataFrame) -> DataFrame:
+        of_document = segments.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("rank", "start", "last")).alias("segments"))
+        return texts.join(of_document.hint("shuffle_hash"), ["doc_id", "mark"]).mapInPandas(_cut_open, OPEN)
+
+    crowded = scratch.save(unsettled.groupBy("rank").count().where(F.col("count") > GROUP).select("rank"), "crowded")
+    none_crowded = crowded.isEmpty()
+    few = unsettled if none_crowded else unsettled.join(crowded, "rank", "left_anti")
+    windows = cut(few).repartition("rank").sortWithinPartitions("rank").mapInPandas(_compare_open, COVERED)
     covered = scratch.save(windows, "windows").unionByName(judged.where("covered").select("doc_id", "mark", "start", "last"))
+    if not none_crowded:
+        listed = cut(unsettled.join(crowded, "rank", "left_semi")).mapInPandas(_list_windows, WINDOWS)
+        covered = covered.unionByName(_spread_windows(scratch.save(listed, "listed")))
 
     spans = covered.groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(
         F.collect_list(F.struct("start", "last")).alias("spans"))

@@ -57,10 +57,14 @@ def test_secrets_are_found_once_and_joined_to_all_copies(spark, tmp_path):
     assert clean[0] == "[secret]" and clean[2] == "token=short" and clean[3] is None
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("group", [repeated_text.GROUP, 1])  # with 1, every shared short string counts as crowded
+def test_repeated_bytes_equal_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(repeated_text, "GROUP", group)
     passage = " ".join(words(1, 60))
     texts = [None, "", passage + " first end", "x" * 500, "other start " + passage, passage, passage[20:150] + passage[:130]]
     texts += [" ".join(words(9, 80)), " ".join(words(9, 80)[:40] + ["edited"] + words(9, 80)[40:])]
+    # One phrase in many surroundings, some of which repeat in part.
+    texts += [" ".join(words(50 + i % 7, 15) + words(2, 12) + words(80 + i % 5, 15)) for i in range(30)]
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
