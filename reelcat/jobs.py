@@ -19,7 +19,7 @@ from reelcat.operators import (
 from reelcat.plans import refresh, snapshot
 from reelcat.schema import SPECS
 from reelcat.sinks import tsv
-from reelcat.streaming import feed_stream, landing_stream
+from reelcat.streaming import feed_stream, landing_stream, report_stream
 from reelcat.sources import landing
 from reelcat.sources.raw import (
     read_landing_lines, read_rating_feed, read_raw_tables, read_raw_tables_allowing_missing,
@@ -460,6 +460,11 @@ def hourly_feed_volume(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream.hourly_feed_volume(spark, stream_path(root, "rating_feed"))
 
 
+def stream_rating_views(spark: SparkSession, root: str) -> DataFrame:
+    """The six rating reports, stored again after each part of the feed read as a stream."""
+    return report_stream.stream_rating_views(spark, stream_path(root, "rating_feed"), Snapshot(spark, root).cleaned)
+
+
 def stream_landing_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Delivered ratings files loaded as they land, each once, with the same rows and problems as a batch parse."""
     s = Snapshot(spark, root)
