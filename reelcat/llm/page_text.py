@@ -1,16 +1,17 @@
 """Main text of web pages, without what surrounds the article.
 
-Markup settles most of it: text in menus, notices, forms and the like is
-dropped, and a marked article is kept whole.  The rest of a page is told apart by
-its host's suffix array: word runs that start on several pages of the host are
-boilerplate, runs that are unique to a page are its text.
+Text in menus, notices, forms and the like is dropped.  What stands outside the
+elements that mark an article is told apart by the host's suffix array: word runs
+that start on several pages of the host are boilerplate, runs that are unique to
+a page are its own.  The longer of the marked text and the page's own text around
+it is the main text, as some pages mark teasers or nothing at all.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,7 +32,7 @@ AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|commen
     nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)
     (?:$|[\s_-])""", re.IGNORECASE | re.VERBOSE)
 
-PARSED = "marked boolean, article array<string>, other array<string>, around array<string>"
+PARSED = "article binary, other array<string>"
 
 
 class PageBlocks(HTMLParser):
@@ -39,7 +40,6 @@ class PageBlocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.marked = False  # whether the page marks an article
         self.article: list[str] = []
         self.other: list[str] = []
         self.around: list[str] = []
@@ -71,7 +71,6 @@ class PageBlocks(HTMLParser):
         if around and not dropped:
             self._end_block()
         marks = tag in ("article", "main") and not dropped
-        self.marked |= marks
         if tag != "p" or around:
             self._open.append((tag, dropped or around, article or marks))
             self._count[tag] += 1
@@ -108,52 +107,66 @@ def parse_page(html: str) -> PageBlocks:
     return page
 
 
-def _parse(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for pages in batches:
-        parsed = [parse_page(html or "") for html in pages]
-        yield pd.DataFrame([(p.marked, p.article, p.other, p.around) for p in parsed],
-                           columns=["marked", "article", "other", "around"])
+def _parse(pages: pd.Series) -> pd.DataFrame:
+    """The marked text, compressed for the shuffle, and the blocks that may hold the text instead."""
+    parsed = [parse_page(html or "") for html in pages]
+    return pd.DataFrame({"article": [zlib.compress("\n".join(p.article).encode(), 1) for p in parsed],
+                         "other": [p.other for p in parsed]})
 
 
-def _unique_runs(blocks: pd.Series, repeated: pd.Series) -> pd.Series:
+def _outside(pages: pd.Series) -> pd.Series:
+    """All words outside the marked elements, those of ``other`` first."""
+    parsed = [parse_page(html or "") for html in pages]
+    return pd.Series([" ".join(p.other + p.around) for p in parsed], dtype=object)
+
+
+def unique_runs(blocks: list[str], repeated: list[int]) -> str:
     """Blocks without the words that repeated runs cover; ``repeated`` holds the runs' first words by number."""
+    covered = {at + i for at in repeated for i in range(RUN_WORDS)}
+    kept, at = [], 0
+    for block in blocks:
+        words = block.split(" ")
+        kept.append(" ".join(w for i, w in enumerate(words, at) if i not in covered))
+        at += len(words)
+    return "\n".join(filter(None, kept))
+
+
+def _main_text(articles: pd.Series, others: pd.Series, repeated: pd.Series) -> pd.Series:
+    """The marked text, or the page's own text outside it if that is longer."""
     texts = []
-    for own, starts in zip(blocks, repeated):
-        covered = {at + i for at in (starts if starts is not None else ()) for i in range(RUN_WORDS)}
-        kept, at = [], 0
-        for block in own:
-            words = block.split(" ")
-            kept.append(" ".join(w for i, w in enumerate(words, at) if i not in covered))
-            at += len(words)
-        texts.append("\n".join(filter(None, kept)))
+    for article, blocks, starts in zip(articles, others, repeated):
+        marked, own = zlib.decompress(article).decode(), unique_runs(blocks, starts if starts is not None else ())
+        texts.append(own if len(own) > len(marked) else marked)
     return pd.Series(texts, dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
-
-    ``text`` has a line for each block.  On a page that marks no article it holds
-    the words outside menus and the like that no other page of the host repeats in
-    a run of ``RUN_WORDS``.  A null ``html`` gives an empty text; pages without a
-    ``url`` count as one host.  Repeated rows stay, and each counts as a page of its own.
-    Other columns are not read.
+    """``page_id``, ``url``, ``text``, ``n_chars`` and ``n_repeated`` of every page.
+
+    ``text`` has a line for each block.  It is the text of the elements that mark an
+    article, or, if that is longer, the words outside them and outside menus and the
+    like that no other page of the host repeats in a run of ``RUN_WORDS``.
+    ``n_repeated`` counts the runs outside the marked elements that the host repeats.
+    A null ``html`` gives an empty text; pages without a ``url`` count as one host.
+    Repeated rows stay, and each counts as a page of its own.  Other columns are not read.
     """
     scratch = Scratch(pages.sparkSession, "page-text")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    parse, unique_runs = F.pandas_udf(_parse, PARSED), F.pandas_udf(_unique_runs, "string")
-    parsed = scratch.save(pages.select("page_id", "url", host.alias("host"), F.monotonically_increasing_id().alias("page"),
-                                       parse("html").alias("_p")).select("page_id", "url", "host", "page", "_p.*"), "parsed")
-    marked = parsed.where("marked").select("page_id", "url", F.array_join("article", "\n").alias("text"))
+    parse, outside_words, main_text = F.pandas_udf(_parse, PARSED), F.pandas_udf(_outside, "string"), F.pandas_udf(_main_text, "string")
+    key = F.xxhash64("page_id", "url", "html").alias("key")
+    # Pages are parsed twice, so that articles are not stored besides being shuffled.
+    outside = scratch.save(pages.select(key, host.alias("host"), F.monotonically_increasing_id().alias("page"),
+                                        outside_words("html").alias("words")), "outside").withColumn("words", F.split("words", " "))
     # Each suffix of a page's words is told by its first words: suffixes that share them
     # stand together in the host's suffix array, however many pages the host has.
-    words = F.split(F.array_join(F.concat("other", "around"), " "), " ")
-    suffixes = parsed.select("host", "page", words.alias("words")).where(F.size("words") >= RUN_WORDS).select(
-        "page", F.posexplode(F.expr(f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), "
-                                    f"i -> xxhash64(host, array_join(slice(words, i, {RUN_WORDS}), ' ')))")).alias("at", "suffix"))
+    suffixes = outside.where(F.size("words") >= RUN_WORDS).select(
+        "key", "page", F.posexplode(F.expr(f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), "
+                                           f"i -> xxhash64(host, array_join(slice(words, i, {RUN_WORDS}), ' ')))")).alias("at", "suffix"))
     shared = suffixes.groupBy("suffix").agg(F.min("page").alias("first"), F.max("page").alias("last")).where(
         "first < last").select("suffix")
-    unmarked = parsed.where("not marked")
-    repeated = suffixes.join(unmarked.select("page"), "page", "left_semi").join(shared, "suffix").groupBy("page").agg(
-        F.collect_list("at").alias("repeated"))
-    told_apart = unmarked.join(repeated, "page", "left").select("page_id", "url", unique_runs("other", "repeated").alias("text"))
-    return marked.unionByName(told_apart).withColumn("n_chars", F.length("text").cast("long"))
+    repeated = suffixes.join(shared, "suffix").groupBy("key").agg(F.collect_set("at").alias("repeated"))
+    return pages.select("page_id", "url", key, parse("html").alias("_p")).select("page_id", "url", "key", "_p.*").join(
+        repeated.hint("shuffle_hash"), "key", "left").select(
+        "page_id", "url", main_text("article", "other", "repeated").alias("text"),
+        F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")

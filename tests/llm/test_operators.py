@@ -87,6 +87,16 @@ def test_pages(spark):
     assert {r.page_id: r.text for r in found} == {1: "T&x\none two\nthree", 2: "", 3: "own words", 4: "more"}
 
 
+def test_story_outside_the_marked_elements(spark):
+    menu = "<div>a b c d e f g h i</div>"
+    pages = [(1, "http://a.org/1", menu + "<main></main><div>once upon a hill</div>"),
+             (2, "http://a.org/2", menu + "<article>card</article><div>long ago at sea</div><article>card</article>"),
+             (3, "http://a.org/3", menu + "<article>tales from there</article><div>by me</div>")]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "once upon a hill", 2: "long ago at sea", 3: "tales from there"}
+    assert {r.n_repeated for r in found} == {2}
+
+
 def test_languages(spark):
     # Two made-up languages of few syllables each.
     make = lambda syllables, seed: " ".join("".join(random.Random(seed * 999 + i).choices(syllables, k=3)) for i in range(60))
