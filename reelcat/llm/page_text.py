@@ -27,10 +27,17 @@ BREAKS = frozenset("""address article aside blockquote body br caption dd detail
     footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 DROPPED = frozenset("""aside button canvas datalist dialog footer form head iframe menu nav noscript object script select
     style svg template textarea title""".split())
+# Blocks that end an open paragraph, and elements in which they leave the one around them open.
+ENDS_PARAGRAPH = BREAKS - set("body br caption tbody tfoot thead tr".split()) | {"dialog", "menu"}
+KEEPS_PARAGRAPH = frozenset("button object svg template".split())
 # Words in class, id or role that name a part around the article.
-AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|
-    nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)
-    (?:$|[\s_-])""", re.IGNORECASE | re.VERBOSE)
+NAMES = r"""(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|
+    newsletter|notice|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget)"""
+AROUND = re.compile(rf"(?:^|[\s_-]){NAMES}(?:$|[\s_-])", re.IGNORECASE | re.VERBOSE)
+# Within an article the words may be about its subject, so a name must say nothing but that it is such a part.
+PART = r"(?:area|articles?|bar|block|box|buttons?|container|content|icons?|items?|links?|list|posts?|section|stories|wrap|wrapper)"
+WITHIN = re.compile(rf"(?:^|\s)(?:{PART}[_-]+)*{NAMES}(?:[_-]+(?:{NAMES}|{PART}))*(?:$|\s)", re.IGNORECASE | re.VERBOSE)
+NAMED_BY_ID = frozenset("div ol table ul".split())  # within an article; ids of headings, sections and text are link targets
 
 PARSED = "article binary, other array<string>"
 
@@ -58,16 +65,34 @@ class PageBlocks(HTMLParser):
             dropped, article = self._place
             (self.around if dropped else self.article if article else self.other).append(text)
 
+    def _close(self, tag: str) -> None:
+        while True:
+            closed = self._open.pop()[0]
+            self._count[closed] -= 1
+            if closed == tag:
+                break
+
+    def _end_paragraph(self) -> None:
+        for tag, _, _ in reversed(self._open):
+            if tag == "p":
+                self._end_block()
+                self._close("p")
+            if tag == "p" or tag in KEEPS_PARAGRAPH:
+                break
+
     def handle_starttag(self, tag, attrs):
         if tag in BREAKS:
             self._end_block()
-        elif tag in ("td", "th"):
+        if self._count["p"] and tag in ENDS_PARAGRAPH:
+            self._end_paragraph()
+        if tag in ("td", "th"):
             self._text.append(" ")
         if tag in VOID:
             return
         dropped, article = self._place
+        named = ("class", "id", "role") if not article or tag in NAMED_BY_ID else ("class", "role")
         around = tag in DROPPED or tag == "header" and not article or tag not in ("html", "body", "article", "main") and any(
-            value and name in ("class", "id", "role") and AROUND.search(value) for name, value in attrs)
+            value and name in named and (WITHIN if article else AROUND).search(value) for name, value in attrs)
         if around and not dropped:
             self._end_block()
         marks = tag in ("article", "main") and not dropped
@@ -86,11 +111,7 @@ class PageBlocks(HTMLParser):
         if self._count[tag]:
             if self._place[0]:
                 self._end_block()
-            while True:
-                closed = self._open.pop()[0]
-                self._count[closed] -= 1
-                if closed == tag:
-                    break
+            self._close(tag)
 
     def handle_data(self, data):
         self._text.append(data)

@@ -97,6 +97,17 @@ def test_story_outside_the_marked_elements(spark):
     assert {r.n_repeated for r in found} == {2}
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<h2 id='related-work'>Related work</h2><p>a", ["Related work", "a"]),
+    ("<section id='Social_history'><p>a</section><section id='comments'>b</section>", ["a", "b"]),
+    ("<p class='notice-period'>a<p>b", ["a", "b"]),
+    ("<p class='notice'>no <b>no<p>a<p class='ad'>no<ul><li>b</ul>", ["a", "b"]),
+    ("<div class='big social-share'>no</div><div id='comments'>no</div><div class='related-posts'>no</div>a", ["a"]),
+])
+def test_names_within_an_article(html, text):
+    assert page_text.parse_page(f"<article>{html}</article>").article == text
+
+
 def test_languages(spark):
     # Two made-up languages of few syllables each.
     make = lambda syllables, seed: " ".join("".join(random.Random(seed * 999 + i).choices(syllables, k=3)) for i in range(60))
