@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
@@ -33,7 +33,7 @@ MULTIPLIERS, SHIFTS = np.random.default_rng(11).integers(1, 2 ** 63, (2, BANDS *
 MULTIPLIERS |= np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-SIGNED = "doc_id long, digest string, bands array<long>"
+SIGNED = "doc_id long, key long, digest string, bands array<long>"
 FOUND = "node long, n_links long, other long"
 
 
@@ -78,7 +78,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                              [xxh3_64_intdigest(b.tobytes()) >> 1 for b in bands]))
             else:
                 rows.append((doc_id, None, None))
-        yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "digest": [r[1] for r in rows],
+        yield pd.DataFrame({"doc_id": pd.array([r[0] for r in rows], "Int64"), "key": batch["key"], "digest": [r[1] for r in rows],
                             "bands": [r[2] for r in rows]})
 
 
@@ -164,22 +164,20 @@ def link_tile(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"node": [], "n_links": [], "other": []})
 
 
-def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Documents that share ``least`` or more of their shingles with others.
+def row_key() -> Column:
+    """Tells rows apart by id and text, as ids may be null or shared by different texts."""
+    return F.xxhash64("doc_id", "text").alias("key")
 
-    Returns one row for each row of ``docs``: ``doc_id``, ``n_links`` (other rows
-    whose Jaccard similarity is ``least`` or more), ``class_id`` (smallest
-    ``doc_id`` reachable by such links, itself included) and ``kept`` (true for one
-    row of each class).  A text that is null or has no words links with nothing;
-    one of fewer than five words has them all as its one shingle.  Repeated rows
-    are copies of each other.  Other columns are not read.
-    """
+
+def _join_rows(docs: DataFrame, least: float) -> DataFrame:
+    """``join_similar`` with the ``key`` of every row."""
     scratch = Scratch(docs.sparkSession, "similar-texts")
-    signed = docs.select("doc_id", "text").mapInPandas(_sign, SIGNED)
+    signed = docs.select("doc_id", "text", row_key()).mapInPandas(_sign, SIGNED)
     signed = scratch.save(signed.withColumn("row", F.monotonically_increasing_id()), "signed")
     classes = scratch.save(signed.where("digest is not null").groupBy("digest").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"), F.count("*").alias("copies")).select(
-        "digest", "copies", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("node")), "classes")
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "key")).alias("first"), F.count("*").alias("copies")).select(
+        "digest", "copies", F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("node"),
+        F.col("first.key").alias("first_key")), "classes")
 
     banded = signed.join(classes.select("node"), F.col("row") == F.col("node")).select(
         "node", F.posexplode("bands").alias("band", "value"))
@@ -192,10 +190,9 @@ def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     clustered = clusters.join(sizes, "cluster").join(classes, "node")
     bins = clusters.count() // BLOCK + 1  # small clusters share a tile
     placed = clustered.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).select(
-        "node", "cluster", "copies", "digest", "first_id", "block", F.explode(tile_keys(F.col("block"), F.col("blocks"))).alias("tile"),
+        "node", "cluster", "copies", "digest", "first_key", "block", F.explode(tile_keys(F.col("block"), F.col("blocks"))).alias("tile"),
         F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("place"))
-    texts = docs.select("doc_id", "text").join(
-        placed.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
+    texts = docs.select("text", row_key()).join(placed.hint("shuffle_hash"), F.col("key") == F.col("first_key")).select(
         "place", "tile.low", "tile.high", "node", "cluster", "copies", "digest", "block", "text")
     found = scratch.save(texts.groupBy("place", "low", "high").applyInPandas(lambda tile: link_tile(tile, least), FOUND), "found")
 
@@ -209,16 +206,28 @@ def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
         "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "class_id", "kept_row")
     alone = F.col("kept_row").isNull()
     return signed.drop("bands").join(of_class, "digest", "left").select(
-        "doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        "key", "doc_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         (alone | (F.col("row") == F.col("kept_row"))).alias("kept"))
 
 
-def keep_one_of_each(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """``docs`` without the documents that are similar to a kept one; columns stay as they are.
+def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """Documents that share ``least`` or more of their shingles with others.
 
-    Of rows that repeat a dropped ``doc_id`` none stays unless one of them is kept,
-    then one does.
+    Returns one row for each row of ``docs``: ``doc_id``, ``n_links`` (other rows
+    whose Jaccard similarity is ``least`` or more), ``class_id`` (smallest
+    ``doc_id`` reachable by such links, itself included) and ``kept`` (true for one
+    row of each class).  A text that is null or has no words links with nothing;
+    one of fewer than five words has them all as its one shingle.  Repeated rows
+    are copies of each other.  Other columns are not read.
     """
-    kept = join_similar(docs, least).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return _join_rows(docs, least).drop("key")
+
+
+def keep_one_of_each(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
+    """``docs`` without the rows that are similar to a kept one; columns stay as they are."""
+    kept = _join_rows(docs, least).where("kept").groupBy(F.col("key").alias("_kept")).agg(F.count("*").alias("_rows"))
+    same = Window.partitionBy("_key").orderBy("_key")
+    numbered = docs.withColumn("_key", row_key()).withColumn("_number", F.row_number().over(same))
+    return numbered.join(kept.hint("shuffle_hash"), (F.col("_key") == F.col("_kept")) & (F.col("_number") <= F.col("_rows"))).select(
+        *docs.columns)

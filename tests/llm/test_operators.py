@@ -140,6 +140,16 @@ def test_similar_texts_equal_brute_force(spark):
     assert sorted(r.doc_id for r in rows if r.kept) == sorted({r.class_id for r in rows})
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_similar_texts_that_share_an_id(spark, doc_id):
+    base = words(3, 200)
+    texts = [" ".join(base[:i * 5] + ["new"] + base[i * 5:]) for i in range(12)] + [" ".join(words(i, 50)) for i in range(4, 8)]
+    docs = spark.createDataFrame([(doc_id, t, None, None, -1) for t in texts + texts[-1:]], DOCS)
+    assert sorted(r.n_links for r in similar_texts.join_similar(docs).collect()) == [0] * 3 + [1] * 2 + [11] * 12
+    kept = [r.text for r in similar_texts.keep_one_of_each(docs).collect()]
+    assert len(kept) == 5 and set(kept) > set(texts[12:])
+
+
 def vectors(spark, count=300):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(count // 3, 16))
