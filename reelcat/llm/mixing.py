@@ -100,8 +100,42 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
         ((F.col("turn") % F.col("blocks") * step + first) % F.col("blocks")).alias("block"))
 
 
+def fill_slots(packed: DataFrame, slots: DataFrame) -> DataFrame:
+    """The pieces of documents in every slot; ``packed`` is that of ``pack_documents``, ``slots`` that of ``draw_slots``."""
+    numbered = slots.select("shard", F.row_number().over(Window.partitionBy("shard").orderBy("source", "turn")).alias("slot"),
+                            F.col("source").alias("_source"), "block")
+    first = F.greatest("start", F.col("piece") * BLOCK_WORDS)
+    pieces = packed.where("size > 0").withColumn("piece", F.explode(F.expr(
+        f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))).select(
+        "doc_id", "source", "size", "start", "piece", (first - F.col("start")).alias("first_word"),
+        (F.least(F.col("start") + F.col("size"), (F.col("piece") + 1) * BLOCK_WORDS) - first).alias("words"))
+    same_block = F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("block"))
+    return pieces.join(numbered.hint("merge"), same_block).select(  # slots grow with the mixture, whatever their estimated size
+        "shard", "slot", "source", "block", "doc_id", "size", "start", "first_word", "words")
+
+
+def _mix(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Packed documents, targets of the sources, and the mixture."""
+    packed = pack_documents(docs, scratch := Scratch(docs.sparkSession, "mixing"))
+    packed = scratch.save(packed, "packed")
+    targets = scratch.save(source_targets(packed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    return packed, targets, scratch.save(fill_slots(packed, draw_slots(targets, seed)), "mixture")
+
+
+def mix_blocks(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The mixture itself: a row for each piece of a document in a slot.
+
+    ``shard`` and ``slot`` (from 1 in each shard) tell the place in the mixture,
+    ``source`` and ``block`` what fills it.  The piece has ``words`` words of
+    ``doc_id`` from ``first_word`` on, counted from 0; pieces of a slot follow each
+    other by ``start``, the words of the source before the document.  ``size`` is
+    the document's.
+    """
+    return _mix(docs, seed)[2]
+
+
 def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """What the mixture takes of every document.
+    """What the mixture of ``mix_blocks`` takes of every document.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
     (words the source should give) and ``taken`` (words the mixture takes, repeats
@@ -109,19 +143,12 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
     words; documents without a source form one source, the last.  Repeated rows
     count each; other columns are not read.
     """
-    packed = pack_documents(docs, scratch := Scratch(docs.sparkSession, "mixing"))
-    packed = scratch.save(packed, "packed")
-    targets = scratch.save(source_targets(packed.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    times = draw_slots(targets, seed).groupBy("source", "block").agg(F.count("*").alias("times")).withColumnRenamed(
-        "source", "_source").hint("merge")  # it grows with the mixture, whatever its estimated size
-    end = F.col("start") + F.col("size")
-    pieces = packed.where("size > 0").withColumn("piece", F.explode(F.expr(
-        f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))).withColumn(
-        "words", F.least(end, (F.col("piece") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("piece") * BLOCK_WORDS))
-    same_block = F.col("source").eqNullSafe(F.col("_source")) & (F.col("piece") == F.col("block"))
-    taken = pieces.join(times, same_block, "left").groupBy("doc_id", "source", "size", "start").agg(
-        F.sum(F.col("words") * F.coalesce("times", F.lit(0))).alias("taken")).drop("start")
-    empty = packed.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("long").alias("taken"))
+    packed, targets, mixture = _mix(docs, seed)
+    none = packed.select("doc_id", "source", "size", "start", F.lit(0).cast("long").alias("words"))
+    document = ["doc_id", "source", "size", "start"]
+    taken = mixture.select(*document, "words").unionByName(none.where("size > 0")).groupBy(*document).agg(
+        F.sum("words").alias("taken")).drop("start")
+    empty = none.where("size = 0").drop("start").withColumnRenamed("words", "taken")
     of_source = targets.withColumnRenamed("source", "_source")
     return taken.unionByName(empty).join(of_source, F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", "source_size", "target", "taken")

@@ -129,6 +129,17 @@ def test_mixture_follows_targets(spark):
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
 
 
+def test_mixture_fills_the_slots_of_its_shards(spark):
+    docs = table(spark, [" ".join(words(i, 300)) for i in range(1200)], sources={i: "ab"[i % 2] for i in range(1100)})
+    pieces, taken, slots = mixing.mix_blocks(docs).collect(), Counter(), Counter()
+    for r in pieces:
+        taken[r.doc_id] += r.words
+        slots[r.shard, r.slot, r.source, r.block] += r.words
+    assert {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()} == {i: taken[i] for i in range(1200)}
+    assert len({s[:2] for s in slots}) == len(slots) and len({s[0] for s in slots}) > 1
+    assert max(slots.values()) == mixing.BLOCK_WORDS and sum(n < mixing.BLOCK_WORDS for n in slots.values()) <= 6
+
+
 def test_similar_texts_equal_brute_force(spark):
     base = words(3, 200)
     texts = [" ".join(base[:i * 5] + ["new"] + base[i * 5:]) for i in range(12)] + [" ".join(base[:150]), None, "", "two words", "two words"]
