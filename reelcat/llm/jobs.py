@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcat.llm import bpe, language_id, mixing, near_vectors, page_text, repeated_text, secret_scan, similar_texts, token_counts, top_k
+from reelcat.llm import (
+    bpe, language_id, mixing, near_vectors, page_text, repeated_text, secret_scan, similar_texts, token_alignment, token_counts, top_k,
+    web_archive,
+)
+from reelcat.llm.scratch import Scratch
 from reelcat.sources.raw import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -80,3 +84,13 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return similar_texts.join_similar(read(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    return token_alignment.align_documents(read(spark, root, "documents"), tokenizer_text(spark), piece_vocabulary())
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from the archives that it was written to."""
+    return web_archive.archive_pages(read(spark, root, "pages"), f"{Scratch(spark, 'pages').root}/archives")
