@@ -21,10 +21,10 @@ class Scratch:
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
+    def save(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it as read back."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

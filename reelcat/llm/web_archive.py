@@ -142,7 +142,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     scratch = Scratch(spark, "archive")
     pieces = scratch.save(spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").cast("binary").alias("text")).mapInArrow(_place, PIECE), "pieces")
+        F.col("value").cast("binary").alias("text")).mapInArrow(_place, PIECE), "pieces", compression="zstd")
 
     blocks = pieces.groupBy("file", "block").agg(F.sum("size").alias("size"))
     upto = Window.partitionBy("file").orderBy("block")
