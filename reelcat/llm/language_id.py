@@ -8,7 +8,6 @@ adds up its words, so the whole text counts.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,20 +15,21 @@ from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelcat.llm.bpe import chunks
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 300  # labelled documents that the model is fitted on
 PASSES = 2  # of expectation maximisation
 SMOOTHING = 0.1  # expected occurrences that every piece has in every language
 LETTER_FLOOR = 1e-7  # probability of a letter that no piece covers
 LONGEST_LEARNED = 40
-SHORT_WORD = 60  # letters up to which a word's probability fits a float
+LEAST_FLOAT = 1e-300
 CACHED_WORDS = 700_000  # per worker, some 150 MB
 PREDICTED = "lang_pred string, score double"
 
@@ -53,6 +53,8 @@ class LanguageModel:
         self.floor = (LETTER_FLOOR,) * len(self.languages)
         self._numbers = {piece: i for i, piece in enumerate(self.pieces, 1)}
         self._table = np.array([self.floor, *self.pieces.values()])
+        # Letters up to which the probability of any word fits a float.
+        self._short = int(np.log(LEAST_FLOAT) / np.log(self._table.min(initial=LETTER_FLOOR)))
 
     def cuts(self, word: str) -> list[list[tuple[int, tuple[float, ...]]]]:
         """For each end in the marked word, the pieces that end there: (start, probabilities)."""
@@ -68,7 +70,7 @@ class LanguageModel:
             by_length[len(word) + 1].append(i)
         for length, of in by_length.items():
             marked = ["▁" + words[i] for i in of]
-            out[of] = self._forward(marked, length) if length <= SHORT_WORD else [self._forward_long(w) for w in marked]
+            out[of] = self._forward(marked, length) if length <= self._short else [self._forward_long(w) for w in marked]
         return out
 
     def _forward(self, words: list[str], length: int) -> np.ndarray:

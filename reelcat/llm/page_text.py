@@ -3,8 +3,9 @@
 Text in menus, notices, forms and the like is dropped.  What stands outside the
 elements that mark an article is told apart by the host's suffix array: word runs
 that start on several pages of the host are boilerplate, runs that are unique to
-a page are its own.  The longer of the marked text and the page's own text around
-it is the main text, as some pages mark teasers or nothing at all.
+a page are its own.  The marked text is the main text if one element holds it.  As
+some pages mark teasers or nothing at all, the page's own text around takes its
+place if only links are marked, or if several elements are and hold less text.
 """
 
 from __future__ import annotations
@@ -32,14 +33,14 @@ ENDS_PARAGRAPH = BREAKS - set("body br caption tbody tfoot thead tr".split()) |
 KEEPS_PARAGRAPH = frozenset("button object svg template".split())
 # Words in class, id or role that name a part around the article.
 NAMES = r"""(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|
-    newsletter|notice|popup|promo[^\W_]*|related|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget)"""
+    newsletter|notice|popup|promo[^\W_]*|related|replies|responses|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|widget)"""
 AROUND = re.compile(rf"(?:^|[\s_-]){NAMES}(?:$|[\s_-])", re.IGNORECASE | re.VERBOSE)
 # Within an article the words may be about its subject, so a name must say nothing but that it is such a part.
-PART = r"(?:area|articles?|bar|block|box|buttons?|container|content|icons?|items?|links?|list|posts?|section|stories|wrap|wrapper)"
+PART = r"(?:area|articles?|bar|block|box|buttons?|container|content|icons?|items?|links?|list|page|posts?|readers?|section|site|stories|threads?|users?|wrap|wrapper)"
 WITHIN = re.compile(rf"(?:^|\s)(?:{PART}[_-]+)*{NAMES}(?:[_-]+(?:{NAMES}|{PART}))*(?:$|\s)", re.IGNORECASE | re.VERBOSE)
 NAMED_BY_ID = frozenset("div ol table ul".split())  # within an article; ids of headings, sections and text are link targets
 
-PARSED = "article binary, other array<string>"
+PARSED = "article binary, weight long, other array<string>"
 
 
 class PageBlocks(HTMLParser):
@@ -53,6 +54,13 @@ class PageBlocks(HTMLParser):
         self._open: list[tuple[str, bool, bool]] = []  # tag, dropped, in the article
         self._count: Counter[str] = Counter()
         self._text: list[str] = []
+        self._marked = 0  # elements that mark an article, not counting those inside others
+        self._linked_only = True
+
+    @property
+    def weight(self) -> int | None:
+        """Characters that text around the marked elements must exceed to take their place; null if it never does."""
+        return 0 if self._linked_only else None if self._marked == 1 else len("\n".join(self.article))
 
     @property
     def _place(self) -> tuple[bool, bool]:
@@ -96,6 +104,7 @@ class PageBlocks(HTMLParser):
         if around and not dropped:
             self._end_block()
         marks = tag in ("article", "main") and not dropped
+        self._marked += marks and not article
         if tag != "p" or around:
             self._open.append((tag, dropped or around, article or marks))
             self._count[tag] += 1
@@ -115,6 +124,8 @@ class PageBlocks(HTMLParser):
 
     def handle_data(self, data):
         self._text.append(data)
+        if self._linked_only and self._place == (False, True) and not self._count["a"] and data.strip():
+            self._linked_only = False
 
     def close(self):
         super().close()
@@ -132,7 +143,7 @@ def _parse(pages: pd.Series) -> pd.DataFrame:
     """The marked text, compressed for the shuffle, and the blocks that may hold the text instead."""
     parsed = [parse_page(html or "") for html in pages]
     return pd.DataFrame({"article": [zlib.compress("\n".join(p.article).encode(), 1) for p in parsed],
-                         "other": [p.other for p in parsed]})
+                         "weight": pd.array([p.weight for p in parsed], "Int64"), "other": [p.other for p in parsed]})
 
 
 def _outside(pages: pd.Series) -> pd.Series:
@@ -152,21 +163,22 @@ def unique_runs(blocks: list[str], repeated: list[int]) -> str:
     return "\n".join(filter(None, kept))
 
 
-def _main_text(articles: pd.Series, others: pd.Series, repeated: pd.Series) -> pd.Series:
-    """The marked text, or the page's own text outside it if that is longer."""
+def _main_text(articles: pd.Series, weights: pd.Series, others: pd.Series, repeated: pd.Series) -> pd.Series:
+    """The marked text, or the page's own text outside it if that exceeds the marked text's weight."""
     texts = []
-    for article, blocks, starts in zip(articles, others, repeated):
-        marked, own = zlib.decompress(article).decode(), unique_runs(blocks, starts if starts is not None else ())
-        texts.append(own if len(own) > len(marked) else marked)
+    for article, weight, blocks, starts in zip(articles, weights, others, repeated):
+        own = "" if pd.isna(weight) else unique_runs(blocks, starts if starts is not None else ())
+        texts.append(own if len(own) > (0 if pd.isna(weight) else weight) else zlib.decompress(article).decode())
     return pd.Series(texts, dtype=object)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` and ``n_repeated`` of every page.
 
-    ``text`` has a line for each block.  It is the text of the elements that mark an
-    article, or, if that is longer, the words outside them and outside menus and the
-    like that no other page of the host repeats in a run of ``RUN_WORDS``.
+    ``text`` has a line for each block.  It is the text of the element that marks an
+    article.  If there is none, if it holds only links, or if several elements hold less
+    text than this, it is the words outside them and outside menus and the like that no
+    other page of the host repeats in a run of ``RUN_WORDS``.
     ``n_repeated`` counts the runs outside the marked elements that the host repeats.
     A null ``html`` gives an empty text; pages without a ``url`` count as one host.
     Repeated rows stay, and each counts as a page of its own.  Other columns are not read.
@@ -188,6 +200,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     repeated = suffixes.join(shared, "suffix").groupBy("key").agg(F.collect_set("at").alias("repeated"))
     return pages.select("page_id", "url", key, parse("html").alias("_p")).select("page_id", "url", "key", "_p.*").join(
         repeated.hint("shuffle_hash"), "key", "left").select(
-        "page_id", "url", main_text("article", "other", "repeated").alias("text"),
+        "page_id", "url", main_text("article", "weight", "other", "repeated").alias("text"),
         F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")

@@ -12,6 +12,7 @@ them in a vector as long as the vocabulary.  Only other pairs are shuffled.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -33,6 +34,7 @@ SHIFT = 20  # bits for an id of B in the code of a pair
 # A pair is frequent if it makes up at least this part of all counts, so there are
 # at most as many frequent pairs; these are broadcast, and no other pair is hot.
 FREQUENT = 200_000
+TOGETHER = 20_000  # new units aligned at once
 
 COUNTED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups_sha256": "string"}
 PAIRS = {"pairs": "array<long>", "pair_times": "array<int>"}
@@ -73,37 +75,43 @@ class Aligner:
         self._a_listed, self._b_listed = (np.array([[f"{i}{mark}" for i in range(n)] for mark in marks], object)
                                           for n, marks in ((len(self._a_bytes), ",|"), (len(pieces), ",;")))
         self._space = self._b.piece_to_id(SPACE)
-        self._known = PieceCache(self.align_units)
 
-    def align(self, texts: list[str]) -> Iterator[tuple[str, bytes, int] | None]:
+    def align(self, texts: list[str], known: PieceCache) -> Iterator[tuple[str, bytes, int] | None]:
         """Per text its groups as text, its links as 64-bit codes and its number of A tokens.
 
         None for an empty text and for one that either vocabulary does not spell in full.
+        ``known`` keeps what ``align_all`` has found for the units of earlier texts.
         """
         units = [self._unit.findall(" " + t) if t else [] for t in texts]
-        self._known.learn(chain.from_iterable(units))
+        known.learn(chain.from_iterable(units))
         for own in units:
-            found = list(map(self._known.__getitem__, own))
+            found = list(map(known.__getitem__, own))
             if not found or None in found:
                 yield None
             else:
                 groups, links, tokens = zip(*found)
                 yield "".join(groups)[:-1], b"".join(links), sum(tokens)
 
+    def align_all(self, units: list[str]) -> Iterator[tuple[str, bytes, int] | None]:
+        for at in range(0, len(units), TOGETHER):
+            yield from self.align_units(units[at:at + TOGETHER])
+
     def align_units(self, units: list[str]) -> list[tuple[str, bytes, int] | None]:
         """``align`` for units, whose tokens are laid out in one row and cut at all token ends together."""
-        in_a = [e.ids for e in self._a.encode_batch(units, add_special_tokens=False)]
+        in_a = [e.ids for e in self._a.encode_batch_fast(units, add_special_tokens=False)]
         # B's own space takes the place of the one that a unit starts with, or stands alone before other white space.
         in_b = self._b.encode([u[1:] if u[0] == " " else u for u in units], num_threads=1)
         in_b = [[self._space] if u == " " else ids if u[0] == " " else ids[1:] for u, ids in zip(units, in_b)]
-        spelled = [u.encode() for u in units]
-        intact = [b"".join(map(self._a_bytes.__getitem__, a)) == s == b"".join(map(self._b_bytes.__getitem__, b))
-                  for s, a, b in zip(spelled, in_a, in_b)]
-        if not any(intact):
-            return [None] * len(units)
-        in_a, in_b, sizes = zip(*((a, b, len(s)) for a, b, s, whole in zip(in_a, in_b, spelled, intact) if whole))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (in_a, in_b))
-        end_a, end_b = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
+        spelled = [*map(str.encode, units)]
+        unit_ends = np.cumsum([*map(len, spelled)])
+        ends = []
+        for ids, bytes_of, length in ((in_a, self._a_bytes, self._a_length), (in_b, self._b_bytes, self._b_length)):
+            own = np.fromiter(chain.from_iterable(ids), np.int64)
+            ends.append((own, np.cumsum(length[own])))
+            upto = np.append(0, ends[-1][1])[np.cumsum([*map(len, ids)])]
+            if not np.array_equal(upto, unit_ends) or b"".join(map(bytes_of.__getitem__, own.tolist())) != b"".join(spelled):
+                return self._align_intact(units, spelled, in_a, in_b)
+        (a, end_a), (b, end_b) = ends
         ends = np.union1d(end_a, end_b)  # each stretch between two ends is the overlap of one link
         links = (a[np.searchsorted(end_a, ends)] << SHIFT | b[np.searchsorted(end_b, ends)]).tobytes()
         last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)  # of their groups
@@ -112,13 +120,19 @@ class Aligner:
         listed[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[group_a]] = self._a_listed[last_a.astype(int), a]
         listed[np.arange(len(b)) + (np.flatnonzero(last_a) + 1)[group_b]] = self._b_listed[last_b.astype(int), b]
         listed = listed.tolist()
-        to_link = np.searchsorted(ends, np.cumsum(sizes), "right").tolist()
+        to_link = np.searchsorted(ends, unit_ends, "right").tolist()
         found, link, token = [], 0, 0
         for own_a, own_b, to in zip(in_a, in_b, to_link):
             upto = token + len(own_a) + len(own_b)
             found.append(("".join(listed[token:upto]), links[8 * link:8 * to], len(own_a)))
             link, token = to, upto
-        found = iter(found)
+        return found
+
+    def _align_intact(self, units: list[str], spelled: list[bytes], in_a: list[list[int]], in_b: list[list[int]]) -> list:
+        """Align the units that both vocabularies spell in full; None for the others."""
+        intact = [b"".join(map(self._a_bytes.__getitem__, a)) == s == b"".join(map(self._b_bytes.__getitem__, b))
+                  for s, a, b in zip(spelled, in_a, in_b)]
+        found = iter(self.align_units([u for u, whole in zip(units, intact) if whole]) if any(intact) else ())
         return [next(found) if whole else None for whole in intact]
 
 
@@ -132,8 +146,8 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
-def _align_rows(some: list[str], aligner: Aligner) -> list[pa.Array]:
-    found = [f or ("", b"", 0) for f in aligner.align(some)]
+def _align_rows(some: list[str], aligner: Aligner, known: PieceCache) -> list[pa.Array]:
+    found = [f or ("", b"", 0) for f in aligner.align(some, known)]
     n_links = np.array([len(links) // 8 for _, links, _ in found])
     n_a = np.array([tokens for *_, tokens in found])
     n_groups = np.array([groups.count(";") + 1 if groups else 0 for groups, *_ in found])
@@ -179,12 +193,17 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*shared.value)
-        for batch in batches:
-            at = 0
-            for some in chunks(batch["text"].to_pylist()):
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(at, len(some)).columns[:2], *_align_rows(some, aligner)], ["row", "doc_id", *ALIGNED])
-                at += len(some)
+        known = PieceCache(aligner.align_all)
+        gc.disable()  # the many known units hold no cycles, and looking for some takes a fifth of the time
+        try:
+            for batch in batches:
+                at = 0
+                for some in chunks(batch["text"].to_pylist()):
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.slice(at, len(some)).columns[:2], *_align_rows(some, aligner, known)], ["row", "doc_id", *ALIGNED])
+                    at += len(some)
+        finally:
+            gc.enable()
 
     rows = scratch.save(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
         aligned, schema(ALIGNED)), "rows")

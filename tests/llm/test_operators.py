@@ -1,9 +1,11 @@
 """Corpus operators against brute force on small tables, with nulls, empty texts and repeated rows."""
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -102,18 +104,58 @@ def test_story_outside_the_marked_elements(spark):
     ("<section id='Social_history'><p>a</section><section id='comments'>b</section>", ["a", "b"]),
     ("<p class='notice-period'>a<p>b", ["a", "b"]),
     ("<p class='notice'>no <b>no<p>a<p class='ad'>no<ul><li>b</ul>", ["a", "b"]),
+    ("<div class='reader-comments'>no</div><ul id='comment-thread'>no</ul><div class='user-comments-list'>no</div>"
+     "<div class='replies'>no</div><div class='responses'>no</div><div class='site-nav'>no</div>a", ["a"]),
     ("<div class='big social-share'>no</div><div id='comments'>no</div><div class='related-posts'>no</div>a", ["a"]),
 ])
 def test_names_within_an_article(html, text):
     assert page_text.parse_page(f"<article>{html}</article>").article == text
 
 
-def test_languages(spark):
-    # Two made-up languages of few syllables each.
+def test_short_articles_and_teasers(spark):
+    pages = [(1, "http://a.org/1", "<article>Short note.</article><div>I liked this note a lot, said a reader</div>"),
+             (2, "http://a.org/2", "<main><h1>A day</h1></main><p>Copyright of all pages lies with their owners"),
+             (3, "http://a.org/3", "<article><a href='/x'>All about x and much more</a></article><div>Once more</div>"),
+             (4, "http://a.org/4", "<article><a href='/x'>Only a link</a></article>")]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {1: "Short note.", 2: "A day", 3: "Once more", 4: "Only a link"}
+
+
+def two_languages(spark, more=()):
+    """A table of texts in two made-up languages of few syllables each, and their languages."""
     make = lambda syllables, seed: " ".join("".join(random.Random(seed * 999 + i).choices(syllables, k=3)) for i in range(60))
-    texts = [make(("ba", "do", "ki") if i % 2 else ("schu", "en", "ge"), i) for i in range(80)] + [None, "12 !"]
+    texts = [make(("ba", "do", "ki") if i % 2 else ("schu", "en", "ge"), i) for i in range(80)]
     langs = {i: "xa" if i % 2 else "xb" for i in range(80)}
-    found = {r.doc_id: r for r in language_id.identify_languages(table(spark, texts, langs), piece_vocabulary()).collect()}
+    return table(spark, [*texts, *more], langs), texts, langs
+
+
+def test_words_outside_the_vocabulary(spark):
+    run = "\u4e16\u754c\u4eba" * 20
+    _, texts, _ = two_languages(spark)
+    more = [text + " " + run[:n] for text, n in zip(texts, (46, 50, 54, 60))] + ["\u00bd \u00b2 \u2167"]
+    docs, _, langs = two_languages(spark, more)
+    found = {r.doc_id: r for r in language_id.identify_languages(docs, piece_vocabulary()).collect()}
+    assert all(found[80 + i].lang_pred == langs[i] and 0 <= found[80 + i].score <= 1 for i in range(4))
+    assert found[84].lang_pred == "und"
+
+
+@pytest.mark.parametrize("letters", [1, 10, 31, 50, 60, 200])
+def test_word_probability_sums_all_segmentations(letters):
+    pieces = {"\u2581": (0.1, 0.01), "a": (1e-7, 0.2), "ab": (0.2, 1e-6), "b": (0.01, 0.02), "bab": (0.1, 0.3)}
+    model = language_id.LanguageModel(["x", "y"], pieces)
+    word = "".join(random.Random(letters).choices("abc", k=letters))
+    for k, found in enumerate(model.log_likelihoods([word])[0]):
+        whole, sums = "\u2581" + word, [Fraction(1)]
+        for end in range(1, len(whole) + 1):
+            ways = [sums[start] * Fraction(pieces[whole[start:end]][k]) for start in range(end) if whole[start:end] in pieces]
+            sums.append(sum(ways) if ways else sums[-1] * Fraction(language_id.LETTER_FLOOR))
+        exact = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+        assert found == pytest.approx(exact, rel=1e-9)
+
+
+def test_languages(spark):
+    docs, _, langs = two_languages(spark, [None, "12 !"])
+    found = {r.doc_id: r for r in language_id.identify_languages(docs, piece_vocabulary()).collect()}
     assert all(found[i].lang_pred == langs[i] for i in range(80))
     assert found[80].lang_pred == found[81].lang_pred == "und"
 
