@@ -33,13 +33,23 @@ def _is_number(col: Column) -> Column:
     return col.rlike(NUMBER_PATTERN)
 
 
+def _is_whole(col: Column) -> Column:
+    """Whether a number's text has only zeros behind its decimal point once the exponent has moved it.
+
+    Decided from the digits, as no numeric type holds every fraction that text can state.
+    """
+    before, behind = F.regexp_extract(col, "^[+-]?([0-9]*)", 1), F.regexp_extract(col, "[.]([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(col, "[eE]([+-]?[0-9]+)$", 1).try_cast("double"), F.lit(0.0))
+    point = F.length(before) + F.least(F.greatest(exponent, F.lit(-1e6)), F.lit(1e6)).cast("int")
+    fraction = F.substring(F.concat(before, behind), F.greatest(point, F.lit(0)) + 1, F.length(col))
+    return F.when(col.rlike(INTEGER_PATTERN), True).otherwise(fraction.rlike("^0*$"))
+
+
 def _coerced_parts(col: Column) -> tuple[Column, Column]:
     """Return (is a whole 32-bit number, numeric value as double) for ``col``."""
-    exact = col.try_cast("decimal(38,18)")
     approx = col.try_cast("double")
-    whole = F.when(exact.isNotNull(), exact == F.floor(exact)).otherwise(approx == F.floor(approx))
     in_range = (approx >= INT_MIN) & (approx <= INT_MAX)
-    return _is_number(col) & whole & in_range, approx
+    return _is_number(col) & _is_whole(col) & in_range, approx
 
 
 def coerce_integer(col: Column) -> Column:

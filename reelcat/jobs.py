@@ -9,6 +9,7 @@ with an error naming the table and the broken rules when one is rejected.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcat.operators import (
     analyses, cleaning, feed, graph, integrity, learning, quality, reports, search, similarity, stats,
 )
-from reelcat.plans import refresh, snapshot
+from reelcat.functions.nulls import NULL_TOKENS
+from reelcat.plans import delivery, dictionary, refresh, snapshot
 from reelcat.schema import SPECS
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream, report_stream
@@ -404,6 +406,11 @@ def parse_landing_episodes(spark: SparkSession, root: str) -> DataFrame:
     return landing.typed_episode_rows(s.landing, s.raw["title_basics"])
 
 
+def delivery_quoting(spark: SparkSession, root: str) -> DataFrame:
+    """For each delivered file, whether double quotes enclose its fields or are plain text."""
+    return landing.delivery_quoting(Snapshot(spark, root).landing)
+
+
 # Refresh, publish and export ---------------------------------------------
 
 def _refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -413,6 +420,13 @@ def _refresh(spark: SparkSession, root: str) -> DataFrame:
                                 missing=missing)
 
 
+def _publish(spark: SparkSession, root: str) -> None:
+    """Make the snapshot the published catalogue; raises an error if a table is rejected."""
+    rejected = [r.table_name for r in _refresh(spark, root).collect() if not r.passed]
+    if rejected:
+        raise cleaning.RejectedTable(f"no catalogue to publish: {', '.join(rejected)} rejected")
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Clean, check and publish the snapshot and its views; status per table."""
     return _refresh(spark, root)
@@ -441,11 +455,23 @@ def merge_feed_into_ratings(spark: SparkSession, root: str) -> DataFrame:
     merged = feed.merge_feed_into_ratings(s.clean("title_ratings"), s.clean("title_basics"),
                                           feed.latest_ratings(s.feed))
     if not s.is_published:
-        rejected = [r.table_name for r in _refresh(spark, root).collect() if not r.passed]
-        if rejected:
-            raise cleaning.RejectedTable(f"no catalogue to merge into: {', '.join(rejected)} rejected")
-    refresh.refresh_published_views(spark, replaced={"title_ratings": merged})
-    return spark.read.parquet(snapshot.latest_manifest(spark, refresh.CATALOG_AREA).tables["title_ratings"])
+        _publish(spark, root)
+    return spark.read.parquet(refresh.republish(spark, {"title_ratings": merged}).tables["title_ratings"])
+
+
+def apply_delivery(spark: SparkSession, root: str, null_tokens: Iterable[str] = NULL_TOKENS, quoted: bool | None = True) -> DataFrame:
+    """Publish the snapshot and load its delivered ratings, people and episodes into it; what became of each applied row.
+
+    To load a delivery into the catalogue as it stands, call ``reelcat.plans.delivery.apply_delivery``.
+    """
+    _publish(spark, root)
+    return delivery.apply_delivery(spark, Snapshot(spark, root).landing, null_tokens, quoted)
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the snapshot and describe every table and report as a later session finds it by name."""
+    _publish(spark, root)
+    return dictionary.describe_names(spark, [*SPECS, *reports.VIEW_NAMES, "title_overview"])
 
 
 # Streaming ----------------------------------------------------------------

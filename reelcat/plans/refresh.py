@@ -8,9 +8,10 @@ views and publishes them together, or not at all.
   during that write.
 * Keys and references are then checked on the staged Parquet, reading only
   the key columns.
-* Only if every table passes are the views computed from the staged tables
-  and a manifest naming all thirteen outputs created.  Until then readers
-  keep the previously published snapshot.
+* Only if every table passes are the views and the flat title table computed
+  from the staged tables and a manifest naming all fourteen outputs created.
+  Until then readers keep the previously published snapshot.  The lasting names
+  of all outputs then move to the new copies (see ``reelcat.plans.names``).
 
 Runs are identified by a fingerprint of the input files (paths, sizes and
 modification times).  A run that was stopped leaves completed tables behind,
@@ -31,8 +32,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import reelcat
-from reelcat.operators import cleaning, reports
-from reelcat.plans import snapshot
+from reelcat.operators import analyses, cleaning, reports
+from reelcat.plans import names, snapshot
 from reelcat.schema import LOAD_ORDER, SPECS
 
 CATALOG_AREA = "catalog"
@@ -101,6 +102,11 @@ def _table_violations(spark: SparkSession, cleaner: cleaning.CleanedTable, path:
     return found.count()
 
 
+def catalog_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """What is published beside the cleaned tables: the six views and the flat title table."""
+    return {**reports.all_views(tables), "title_overview": analyses.title_overview(tables)}
+
+
 def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CATALOG_AREA,
                  after_step: Callable[[str], None] | None = None, fingerprint: str | None = None,
                  missing: set[str] | frozenset[str] = frozenset()) -> DataFrame:
@@ -147,7 +153,7 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
         return written
 
     built = snapshot.run_concurrently({name: (lambda name=name, view=view: build(name, view))
-                                       for name, view in reports.all_views(tables).items()})
+                                       for name, view in catalog_reports(tables).items()})
     view_counts = {}
     for name, (path, stats) in built.items():
         paths[name] = path
@@ -156,6 +162,7 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
                                  {"status": [list(s) for s in status], "views": view_counts,
                                   "fingerprint": fingerprint})
     snapshot.publish(spark, area, manifest)
+    names.move_names(spark, paths)
     return result
 
 
@@ -171,72 +178,60 @@ def read_catalog(spark: SparkSession, area: str = CATALOG_AREA) -> dict[str, Dat
     return out
 
 
-def name_report(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make a written report readable by name in the session catalog, in its documented order.
-
-    The view outlives the session wherever the catalog does (a metastore);
-    naming a newer copy replaces it in one step.
-    """
-    order = f" ORDER BY {reports.VIEW_ORDER[name]}" if name in reports.VIEW_ORDER else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`{order}")
-    return spark.table(name)
-
-
 def store_report(spark: SparkSession, name: str, report: DataFrame, area: str = VIEWS_AREA) -> DataFrame:
-    """Write one report to a new folder, point its lasting view there and return the view."""
+    """Write one report to a new folder, let its lasting name stand for it and return it by that name."""
     path = f"{snapshot.area_path(spark, area)}/runs/{snapshot.new_run_id()}/{name}"
     snapshot.write_table(report, path, name)
-    return name_report(spark, name, path)
+    names.move_names(spark, {name: path})
+    return spark.table(name)
 
 
 def refresh_views(spark: SparkSession, tables: dict[str, DataFrame], area: str = VIEWS_AREA) -> DataFrame:
     """Recompute and store the six views for ``tables``, replacing the previous copies.
 
-    The views are written to new folders, published together and then named in
-    the session catalog; returns one row per view with its row count.
+    The views are written to new folders and published together, and their names
+    move at once; returns one row per view with its row count.
     """
     manifest, counts = snapshot.write_snapshot(spark, area, reports.all_views(tables))
-    for name, path in manifest.tables.items():
-        name_report(spark, name, path)
+    names.move_names(spark, manifest.tables)
     return snapshot.counts_frame(spark, counts, "view_name", "row_count")
 
 
-def refresh_published_views(spark: SparkSession, area: str = CATALOG_AREA,
-                            replaced: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rebuild the views of the newest published catalogue snapshot and republish it.
+def republish(spark: SparkSession, replaced: dict[str, DataFrame], area: str = CATALOG_AREA) -> snapshot.Manifest:
+    """Publish the newest catalogue snapshot with some tables replaced and all reports rebuilt.
 
-    Tables given in ``replaced`` take the place of the published ones.  Readers
-    see the old tables and views until all new ones are complete.
+    Readers see the old tables and reports until all new ones are complete.
     """
     manifest = snapshot.latest_manifest(spark, area)
     if manifest is None:
         raise RuntimeError(f"nothing published in {area!r}")
     run_id = snapshot.new_run_id()
     base = f"{snapshot.area_path(spark, area)}/views/{run_id}"
-    paths = {n: p for n, p in manifest.tables.items() if n in SPECS}
-    for name, df in (replaced or {}).items():
-        snapshot.write_table(df, f"{base}/{name}", name)
-        paths[name] = f"{base}/{name}"
-    views = reports.all_views({n: spark.read.parquet(p).select(*SPECS[n].columns) for n, p in paths.items()})
-    paths.update({name: f"{base}/{name}" for name in views})
-    counts = snapshot.run_concurrently({name: (lambda name=name, view=view: snapshot.write_table(view, paths[name], name))
-                                        for name, view in views.items()})
-    snapshot.publish(spark, area, snapshot.Manifest(run_id, paths, {**manifest.info, "views": counts}))
-    return snapshot.counts_frame(spark, counts, "view_name", "row_count")
+    write = lambda tables: snapshot.run_concurrently({
+        name: (lambda name=name, df=df: snapshot.write_table(df, f"{base}/{name}", name)) for name, df in tables.items()})
+    paths = {n: p for n, p in manifest.tables.items() if n in SPECS} | {name: f"{base}/{name}" for name in replaced}
+    write(replaced)
+    built = catalog_reports({n: spark.read.parquet(p).select(*SPECS[n].columns) for n, p in paths.items()})
+    counts = write(built)
+    published = snapshot.Manifest(run_id, paths | {name: f"{base}/{name}" for name in built}, {**manifest.info, "views": counts})
+    snapshot.publish(spark, area, published)
+    names.move_names(spark, published.tables)
+    return published
 
 
 def refresh_from_dump_folder(spark: SparkSession, folder: str, extension: str = ".gz",
                              partitions: int | None = None, area: str = CATALOG_AREA) -> DataFrame:
     """Full refresh straight from a landing folder of raw dumps (see ``reelcat.sources.dumps``).
 
-    The dumps are unpacked and split once, into Parquet; everything after reads
-    that.  Lines that cannot be loaded are published for review in the
+    The dumps are unpacked once and split once, each into Parquet; everything after
+    reads that.  Lines that cannot be loaded are published for review in the
     ``rejected_lines`` area.  A table whose dump lacks its header line, or names
     its columns otherwise, fails.
     """
     from reelcat.sources import dumps
 
-    delivered = dumps.read_dump_tables(spark, folder, extension, partitions)
+    unpacked, _ = snapshot.write_snapshot(spark, "dump_text", {"lines": dumps.scan_dump_lines(spark, folder, extension, partitions)})
+    delivered = dumps.route_dumps(spark.read.parquet(unpacked.tables["lines"]))
     manifest, _ = snapshot.write_snapshot(spark, "dump_lines", {name: t.lines for name, t in delivered.items()})
     tables = {name: dumps.DumpTable(t.spec, spark.read.parquet(manifest.tables[name]))
               for name, t in delivered.items()}

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -115,13 +115,24 @@ def publish(spark: SparkSession, area: str, manifest: Manifest) -> str:
     return path
 
 
+def _manifest_names(spark: SparkSession, area: str) -> list[str]:
+    return [n for n in list_names(spark, f"{area_path(spark, area)}/{MANIFESTS}") if n.endswith(".json")]
+
+
+def _read_manifest(spark: SparkSession, area: str, name: str) -> Manifest:
+    body = json.loads(read_text(spark, f"{area_path(spark, area)}/{MANIFESTS}/{name}"))
+    return Manifest(body["run_id"], body["tables"], body.get("info", {}))
+
+
 def latest_manifest(spark: SparkSession, area: str) -> Manifest | None:
     """The newest published snapshot of ``area``, or None if none was published."""
-    names = [n for n in list_names(spark, f"{area_path(spark, area)}/{MANIFESTS}") if n.endswith(".json")]
-    if not names:
-        return None
-    body = json.loads(read_text(spark, f"{area_path(spark, area)}/{MANIFESTS}/{names[-1]}"))
-    return Manifest(body["run_id"], body["tables"], body.get("info", {}))
+    names = _manifest_names(spark, area)
+    return _read_manifest(spark, area, names[-1]) if names else None
+
+
+def manifests(spark: SparkSession, area: str) -> Iterator[Manifest]:
+    """All published snapshots of ``area``, oldest first."""
+    return (_read_manifest(spark, area, name) for name in _manifest_names(spark, area))
 
 
 def read_published(spark: SparkSession, area: str) -> dict[str, DataFrame]:

@@ -21,13 +21,17 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "reelcat",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and the UI off."""
+    """A session with adaptive execution, UTC time and the UI off, in which published tables and reports open by name."""
+    from reelcat.plans.names import open_names  # publishing needs the settings below
+
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    open_names(session)
+    return session
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

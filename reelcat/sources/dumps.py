@@ -3,10 +3,11 @@
 Each dataset arrives as headed tab-separated text named after the dataset
 (``title.basics.tsv.gz``), either one file or a folder of part files.  Files
 are picked by their extension and routed to a table by the dataset name in
-their path.  Lines are split with the same quote-aware splitter as
-deliveries: over-long lines are set aside, short lines are padded with nulls,
-blank lines are skipped and header lines are checked against the table's
-columns.
+their path.  Lines are split with the same splitter as deliveries, and double
+quotes enclose fields or are plain text in a file, whichever gives more lines the
+table's number of fields.  Over-long lines are set aside, short lines are padded
+with nulls, blank lines are skipped and header lines are checked against the
+table's columns.
 
 Gzip files cannot be split, so one task decompresses each file; the lines are
 then spread over ``partitions`` tasks before any parsing, so the rest of the
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.schema import LOAD_ORDER, TableSpec
-from reelcat.sources.landing import BLANK_PATTERN, fields_of
+from reelcat.sources.landing import BLANK_PATTERN, fields_of, fits_by_quoting
 
 
 @dataclass
@@ -56,8 +57,13 @@ def scan_dump_lines(spark: SparkSession, folder: str, extension: str = ".gz",
 def route_dump(lines: DataFrame, spec: TableSpec) -> DumpTable:
     """Classify one dataset's lines as header, header in another column order, blank, row or over-long."""
     mine = lines.where(F.col("file_path").contains(f"{spec.file_stem}.tsv"))
-    split = mine.select("file_path", "line", fields_of(F.col("line")).alias("fields"))
-    kind = (F.when(F.col("line") == "\t".join(spec.columns), "header")
+    header = "\t".join(spec.columns)
+    data = (F.col("line") != header) & ~F.col("line").rlike(BLANK_PATTERN)
+    quoting = fits_by_quoting(mine, "file_path", data, len(spec.columns)).select("file_path", "quoted")
+    # One row for each dump file; the files were listed by a single process before.
+    split = mine.join(F.broadcast(quoting), "file_path").select(
+        "file_path", "line", fields_of(F.col("line"), F.col("quoted")).alias("fields"))
+    kind = (F.when(F.col("line") == header, "header")
             .when(F.col("line").rlike(BLANK_PATTERN), "blank")
             .when(F.array_sort("fields") == F.array_sort(F.array(*[F.lit(c) for c in spec.columns])), "bad_header")
             .when(F.size("fields") > len(spec.columns), "too_many_fields")
@@ -68,7 +74,11 @@ def route_dump(lines: DataFrame, spec: TableSpec) -> DumpTable:
 def read_dump_tables(spark: SparkSession, folder: str, extension: str = ".gz",
                      partitions: int | None = None) -> dict[str, DumpTable]:
     """All seven datasets of one landing folder, keyed by table name."""
-    lines = scan_dump_lines(spark, folder, extension, partitions)
+    return route_dumps(scan_dump_lines(spark, folder, extension, partitions))
+
+
+def route_dumps(lines: DataFrame) -> dict[str, DumpTable]:
+    """All seven datasets among the given dump lines, keyed by table name."""
     return {spec.name: route_dump(lines, spec) for spec in LOAD_ORDER}
 
 

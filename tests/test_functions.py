@@ -41,6 +41,13 @@ def test_coerced_integers(spark):
     assert [r[1] for r in rows] == [False, False, False, False, False, True, True, False, False, False, False, False]
 
 
+def test_whole_numbers_are_told_by_their_digits(spark):
+    whole = ["12.000e0", "1.20e1", "1200e-2", "0.0e-99", "+0012.", "-.5e1", "0e99999999999"]
+    broken = ["1e-30", "12.0000000000000000001", "1.25e1", "1e-99999999999", "1e99999999999", "2147483647.5", "-2147483649"]
+    rows = _one_col(spark, whole + broken).select(coerce_integer(F.col("v")), coerce_integer_violation(F.col("v"))).collect()
+    assert [tuple(r) for r in rows] == [(n, False) for n in (12, 12, 12, 0, 12, -5, 0)] + [(None, True)] * len(broken)
+
+
 def test_strict_integers(spark):
     values = ["1999", "+3", "-4", "12.0", "1e3", "abc", "99999999999", None, " 7"]
     rows = _one_col(spark, values).select(strict_integer(F.col("v")), strict_integer_violation(F.col("v"))).collect()

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from reelcat import jobs
+from reelcat.operators import reports
 from reelcat.plans import refresh, snapshot
+from reelcat.schema import SPECS
 from tests.compare import normalise
 from tests.conftest import data_root
 
@@ -20,7 +22,7 @@ def test_refresh_publishes_tables_and_views(spark, fresh_warehouse):
     assert status["title_principals"].dropped == status["title_principals"].rows_in - status["title_principals"].rows_out
     assert status["title_basics"].dropped == 0
     catalog = refresh.read_catalog(spark)
-    assert len(catalog) == 13
+    assert set(catalog) == {*SPECS, *reports.VIEW_NAMES, "title_overview"}
     want = jobs.genre_ratings(spark, data_root("sf0.001")).collect()
     assert sorted(normalise(catalog["genre_ratings"].collect())) == sorted(normalise(want))
 
@@ -137,7 +139,7 @@ def test_merge_replaces_the_catalogue_ratings(spark, fresh_warehouse):
     root = data_root("sf0.001")
     merged = {r.tconst: r.numVotes for r in jobs.merge_feed_into_ratings(spark, root).collect()}
     catalog = refresh.read_catalog(spark)
-    assert len(catalog) == 13
+    assert set(catalog) == {*SPECS, *reports.VIEW_NAMES, "title_overview"}
     assert {r.tconst: r.numVotes for r in catalog["title_ratings"].collect()} == merged
     old = {r.tconst: r.numVotes for r in jobs.clean_title_ratings(spark, root).collect()}
     assert merged != old and set(old) <= set(merged)
