@@ -197,5 +197,5 @@ def identify_languages(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 def keep_identified(docs: DataFrame, vocabulary: bytes, least_score: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the learned languages; columns stay as they are."""
     model = train(docs.where(~is_held_out(F.col("doc_id"))), vocabulary)
-    predicted = docs.withColumn("_p", predict_column(docs, model, F.col("text")))
-    return predicted.where((F.col("_p.lang_pred") != UNKNOWN) & (F.col("_p.score") >= least_score)).select(*docs.columns)
+    predicted = docs.select(F.struct("*").alias("document"), predict_column(docs, model, F.col("text")).alias("found"))
+    return predicted.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)).select("document.*")

@@ -165,6 +165,7 @@ def mix_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("copies"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     copies = mix_sources(docs, seed).where("taken > 0").groupBy("doc_id").agg(
         (F.sum("taken") / F.sum("size")).alias("times")).select(
-        F.col("doc_id").alias("_doc_id"), F.floor(F.col("times") + chance).cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+        F.col("doc_id").alias("taken_id"), F.floor(F.col("times") + chance).cast("int").alias("copies")).where("copies > 0")
+    return docs.select(F.struct("*").alias("document")).join(
+        copies.hint("shuffle_hash"), F.col("document.doc_id").eqNullSafe(F.col("taken_id"))).select(
+        "document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -119,9 +119,8 @@ def redact_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame
             out.append("".join(kept) + text[at:])
         return pd.Series(out, dtype=object)
 
-    columns = docs.columns
-    marked = docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(
-        found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "_blob", "left")
-    clean = marked.where(F.col("_spans").isNull()).select(*columns)
-    dirty = marked.where(F.col("_spans").isNotNull()).withColumn("text", redacted("text", "_spans")).select(*columns)
-    return clean.unionByName(dirty)
+    marked = docs.select(F.struct("*").alias("document"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob")).join(found, "blob", "left")
+    clean = marked.where(F.col("spans").isNull()).select("document")
+    dirty = marked.where(F.col("spans").isNotNull()).select(
+        F.col("document").withField("text", redacted("document.text", "spans")).alias("document"))
+    return clean.union(dirty).select("document.*")

@@ -226,8 +226,8 @@ def join_similar(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """``docs`` without the rows that are similar to a kept one; columns stay as they are."""
-    kept = _join_rows(docs, least).where("kept").groupBy(F.col("key").alias("_kept")).agg(F.count("*").alias("_rows"))
-    same = Window.partitionBy("_key").orderBy("_key")
-    numbered = docs.withColumn("_key", row_key()).withColumn("_number", F.row_number().over(same))
-    return numbered.join(kept.hint("shuffle_hash"), (F.col("_key") == F.col("_kept")) & (F.col("_number") <= F.col("_rows"))).select(
-        *docs.columns)
+    kept = _join_rows(docs, least).where("kept").groupBy(F.col("key").alias("kept_key")).agg(F.count("*").alias("rows"))
+    same = Window.partitionBy("key").orderBy("key")
+    numbered = docs.select(F.struct("*").alias("document"), row_key().alias("key")).withColumn("number", F.row_number().over(same))
+    return numbered.join(kept.hint("shuffle_hash"), (F.col("key") == F.col("kept_key")) & (F.col("number") <= F.col("rows"))).select(
+        "document.*")

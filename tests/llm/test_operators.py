@@ -234,6 +234,20 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in top_k.search(frame, F.col("vec_id") % 20 == 0).collect()} == expected
 
 
+CLASHING = ("document", "found", "spans", "blob", "copies", "taken_id", "col", "key", "kept_key", "rows", "number", "row", "digest", "words", "_p", "_key")
+
+
+def test_stages_leave_clashing_columns_alone(spark):
+    docs, texts, _ = two_languages(spark, ["password: abcdefghijkl123 badoki dokiba bakido"])  # made-up credentials
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in CLASHING})
+    for stage in (lambda d: language_id.keep_identified(d, piece_vocabulary()), secret_scan.redact_secrets, mixing.mix_documents,
+                  similar_texts.keep_one_of_each):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len({r.doc_id for r in rows}) > 40 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in CLASHING)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
