@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.functions import null_tokens_to_null, strict_rating
-from reelcat.operators.feed import merge_feed_into_ratings
-from reelcat.plans import refresh, snapshot
-from reelcat.streaming.feed_stream import LATEST_SCHEMA, latest_ratings_stream, read_feed_stream
-from reelcat.streaming.state_table import UpsertSink, checkpoint_location, run_to_end, stream_area
+from reelcat.operators import report_upkeep as upkeep
+from reelcat.operators.reports import MOVIE_TYPE
+from reelcat.plans import names, refresh, snapshot
+from reelcat.streaming.feed_stream import latest_ratings_stream, read_feed_stream
+from reelcat.streaming.state_table import checkpoint_location, run_to_end, stream_area
 
 # Columns of each report that hold its item, number of titles, rating and votes.
 REPORT_COLUMNS = {
@@ -32,26 +34,78 @@ def report_rows(reports: dict[str, DataFrame]) -> DataFrame:
         for name, (item, titles, rating, votes) in REPORT_COLUMNS.items()])
 
 
-class ReportSink(UpsertSink):
-    """``foreachBatch`` function that updates the latest ratings and then stores the reports again.
+class ReportSink:
+    """``foreachBatch`` function that moves the stored reports by what a batch of latest ratings changes.
 
-    Both steps may be repeated: ratings of a replayed batch are skipped, and the
-    reports always follow from the stored ratings.
+    Ratings, sums per group and reports of a batch are published together under its
+    number, so a batch that is replayed after a stop finds its work done.  The tables'
+    own part, such as which titles a person counts with, is stored once for as long as
+    the tables stay the same; other tables start the sums anew from the stored ratings.
     """
 
     def __init__(self, spark: SparkSession, area: str, tables: dict[str, DataFrame]):
-        super().__init__(spark, area, ["tconst"], LATEST_SCHEMA)
-        self.tables = tables
-        self.stored = False
+        self.spark, self.area = spark, area
+        fingerprint = refresh.input_fingerprint(spark, tables)
+        base_area = f"{area}/tables-{fingerprint}"
+        if snapshot.latest_manifest(spark, base_area) is None:
+            titles = tables["title_basics"].select(
+                "tconst", "primaryTitle", "startYear", "genres", (F.col("titleType") == MOVIE_TYPE).alias("movie"))
+            snapshot.write_snapshot(spark, base_area, {
+                "members": upkeep.memberships(tables), "titles": titles, "people": tables["name_basics"].select("nconst", "primaryName"),
+                "ratings": tables["title_ratings"]})
+        self.base = snapshot.read_published(spark, base_area)
+        self.fingerprint = fingerprint
+        known = snapshot.latest_manifest(spark, area)
+        if known is None or known.info["tables"] != fingerprint:
+            self._start(known)
+
+    def _start(self, known: snapshot.Manifest | None) -> None:
+        """Sum up all ratings: the feed's, as far as it has been read, and those of the tables."""
+        ratings = self._with_type(self.base["ratings"]).withColumn("from_feed", F.lit(False))
+        if known:
+            fed = self._with_type(self.spark.read.parquet(known.tables["ratings"]).where("from_feed").drop("movie"))
+            ratings = ratings.join(fed.select("tconst"), "tconst", "left_anti").unionByName(fed)
+        batches = known.run_id.split("-")[0] if known else f"{0:015d}"
+        self._publish(f"{batches}-tables-{snapshot.new_run_id()}", ratings, lambda stored, mean: upkeep.group_sums(
+            self.base["members"], stored.where(F.col("numVotes") >= mean).withColumn("sign", F.lit(1).cast("long"))))
+
+    def _with_type(self, ratings: DataFrame) -> DataFrame:
+        """Ratings of known titles, and whether the title is a movie."""
+        return ratings.join(self.base["titles"].select("tconst", "movie"), "tconst")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
-        self.store_reports()
-
-    def store_reports(self) -> None:
-        ratings = merge_feed_into_ratings(self.tables["title_ratings"], self.tables["title_basics"], self.current())
-        refresh.refresh_views(self.spark, {**self.tables, "title_ratings": ratings.drop("source")}, f"{self.area}/reports")
-        self.stored = True
+        run_id = f"{batch_id + 1:015d}-batch"
+        if snapshot.path_exists(self.spark, f"{snapshot.area_path(self.spark, self.area)}/{snapshot.MANIFESTS}/{run_id}.json"):
+            return
+        known = snapshot.latest_manifest(self.spark, self.area)
+        old, sums = (self.spark.read.parquet(known.tables[name]) for name in ("ratings", "sums"))
+        path = f"{snapshot.area_path(self.spark, self.area)}/runs/{run_id}-{snapshot.new_run_id()}/changed"
+        snapshot.write_table(self._with_type(batch.select("tconst", "averageRating", "numVotes")).withColumn("from_feed", F.lit(True)), path)
+        changed = self.spark.read.parquet(path)
+        ids = changed.select("tconst")
+
+        def moved(new: DataFrame, mean: float) -> DataFrame:
+            return upkeep.add_sums(sums, upkeep.group_sums(
+                self.base["members"], upkeep.moved_ratings(old, new, ids, known.info["mean"], mean)))
+
+        self._publish(run_id, old.join(ids, "tconst", "left_anti").unionByName(changed), moved)
+
+    def _publish(self, run_id: str, ratings: DataFrame, sums: Callable[[DataFrame, float], DataFrame]) -> None:
+        """Write ratings, then the sums that follow from them, then the reports, and make all of them current."""
+        folder = f"{snapshot.area_path(self.spark, self.area)}/runs/{run_id}-{snapshot.new_run_id()}"
+
+        def store(name: str, df: DataFrame) -> DataFrame:
+            snapshot.write_table(df, f"{folder}/{name}", name)
+            return self.spark.read.parquet(f"{folder}/{name}")
+
+        stored = store("ratings", ratings)
+        mean = stored.agg(F.avg("numVotes")).first()[0]
+        mean = float("inf") if mean is None else mean
+        reports = upkeep.reports_from_sums(store("sums", sums(stored, mean)), stored, mean, self.base["people"], self.base["titles"].drop("movie"))
+        snapshot.run_concurrently({name: (lambda name=name, df=df: store(name, df)) for name, df in reports.items()})
+        paths = {name: f"{folder}/{name}" for name in ("ratings", "sums", *reports)}
+        snapshot.publish(self.spark, self.area, snapshot.Manifest(run_id, paths, {"mean": mean, "tables": self.fingerprint}))
+        names.move_names(self.spark, {name: paths[name] for name in reports})
 
 
 def stream_rating_views(spark: SparkSession, folder: str, tables: dict[str, DataFrame], file_glob: str = "*.parquet",
@@ -67,6 +121,4 @@ def stream_rating_views(spark: SparkSession, folder: str, tables: dict[str, Data
     feed = read_feed_stream(spark, folder, file_glob, max_files_per_trigger)
     rated = feed.where(strict_rating(null_tokens_to_null(F.col("averageRating"))).isNotNull())
     run_to_end(latest_ratings_stream(rated).writeStream.outputMode("update").foreachBatch(sink), checkpoint_location(spark, area))
-    if not sink.stored:  # nothing new in the feed, but the tables may have changed
-        sink.store_reports()
-    return report_rows(snapshot.read_published(spark, f"{area}/reports"))
+    return report_rows(snapshot.read_published(spark, area))
