@@ -415,9 +415,10 @@ def delivery_quoting(spark: SparkSession, root: str) -> DataFrame:
 
 def _refresh(spark: SparkSession, root: str) -> DataFrame:
     tables, missing = read_raw_tables_allowing_missing(spark, root)
-    present = [table_path(root, name) for name in tables if name not in missing]
-    return refresh.full_refresh(spark, tables, fingerprint=refresh.path_fingerprint(spark, present),
-                                missing=missing)
+    present = {name: table_path(root, name) for name in tables if name not in missing}
+    parts = snapshot.run_concurrently({name: (lambda path=path: refresh.path_fingerprint(spark, [path])) for name, path in present.items()})
+    return refresh.full_refresh(spark, tables, fingerprint=refresh.path_fingerprint(spark, list(present.values())),
+                                missing=missing, parts=parts)
 
 
 def _publish(spark: SparkSession, root: str) -> None:

@@ -27,6 +27,16 @@ MOVIE_TYPE = "movie"
 VIEW_NAMES = ("actor_ratings", "country_ratings", "director_ratings", "original_title_ratings",
               "top_global_ratings", "genre_ratings")
 
+# Cleaned tables that each report is computed from.
+VIEW_TABLES = {
+    "actor_ratings": ("name_basics", "title_principals", "title_ratings"),
+    "director_ratings": ("name_basics", "title_principals", "title_ratings"),
+    "country_ratings": ("title_akas", "title_ratings"),
+    "original_title_ratings": ("title_akas", "title_ratings"),
+    "top_global_ratings": ("title_basics", "title_ratings"),
+    "genre_ratings": ("title_basics", "title_ratings"),
+}
+
 # Row order of each stored report.
 VIEW_ORDER = {
     "actor_ratings": "avg_rating DESC, nconst",

@@ -13,11 +13,12 @@ views and publishes them together, or not at all.
   Until then readers keep the previously published snapshot.  The lasting names
   of all outputs then move to the new copies (see ``reelcat.plans.names``).
 
-Runs are identified by a fingerprint of the input files (paths, sizes and
-modification times).  A run that was stopped leaves completed tables behind,
-each marked by a small stats file written after its data; starting again on
-the same input reuses those and writes the rest, so a restarted run ends with
-the same status and the same published data as an uninterrupted one.
+Every output is kept under a fingerprint of the input files behind it (paths,
+sizes and modification times): those of the table itself and of the tables it
+refers to.  A small stats file, written after the data, marks it as complete.  A
+refresh reuses complete outputs of the same input and writes the rest.  So a run
+that was stopped ends like an uninterrupted one when it is started again, and a
+new snapshot costs only the tables whose own or parents' files have changed.
 """
 
 from __future__ import annotations
@@ -87,7 +88,8 @@ def _stage_table(spark: SparkSession, cleaner: cleaning.CleanedTable, folder: st
                                           F.count_if(F.col(cleaning.VIOLATION)).alias("bad_rows"))
         flagged.write.mode("errorifexists").parquet(path)
         got = obs.get
-        return {"rows_in": rows_in, "rows_out": int(got["rows_out"]), "bad_rows": int(got["bad_rows"])}
+        return {"rows_in": rows_in, "rows_out": int(got["rows_out"]),
+                "violations": int(got["bad_rows"]) + _table_violations(spark, cleaner, path)}
     return _write_once(spark, folder, produce)
 
 
@@ -109,12 +111,14 @@ def catalog_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CATALOG_AREA,
                  after_step: Callable[[str], None] | None = None, fingerprint: str | None = None,
-                 missing: set[str] | frozenset[str] = frozenset()) -> DataFrame:
+                 missing: set[str] | frozenset[str] = frozenset(), parts: dict[str, str] | None = None) -> DataFrame:
     """Clean, check and publish one raw snapshot and its six views; one status row per table.
 
     ``after_step`` is called with the name of each completed output; it lets a
     scheduler stop or observe the run between steps.  ``fingerprint`` names the
     input (see :func:`path_fingerprint`); without it the input files are listed.
+    ``parts`` names each table's own input, so that tables are only written again if
+    theirs or that of a table they refer to has changed; without it any change counts.
     Tables named in ``missing`` could not be read, or not by their columns: they
     are reported as failed and the other tables are still cleaned and checked.
     """
@@ -122,11 +126,16 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     fingerprint = fingerprint or input_fingerprint(spark, raw)
     if missing:
         fingerprint = f"{fingerprint}-without-{'-'.join(sorted(missing))}"
-    base = f"{snapshot.area_path(spark, area)}/runs/{fingerprint}"
+
+    def kept_under(name: str, inputs: list[str]) -> str:
+        """Folder of an output made from the given raw tables."""
+        facts = [(parts or {}).get(i, fingerprint) for i in sorted(set(inputs))]
+        return f"{snapshot.area_path(spark, area)}/outputs/{name}/{hashlib.sha1(' '.join(facts).encode()).hexdigest()[:20]}"
+
+    inputs = {spec.name: [spec.name, *(r.parent for r in spec.references)] for spec in LOAD_ORDER}
+
     def stage(spec):
-        cleaner = cleaners[spec.name]
-        path, stats = _stage_table(spark, cleaner, f"{base}/tables/{spec.name}")
-        stats = {**stats, "violations": stats["bad_rows"] + _table_violations(spark, cleaner, path)}
+        path, stats = _stage_table(spark, cleaners[spec.name], kept_under(spec.name, inputs[spec.name]))
         if after_step:
             after_step(spec.name)
         return path, stats
@@ -147,7 +156,8 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     def build(name: str, view: DataFrame):
         def produce(target: str) -> dict:
             return {"rows": snapshot.write_table(view, target, name)}
-        written = _write_once(spark, f"{base}/views/{name}", produce)
+        tables_read = reports.VIEW_TABLES.get(name, SPECS)
+        written = _write_once(spark, kept_under(name, [i for table in tables_read for i in inputs[table]]), produce)
         if after_step:
             after_step(name)
         return written

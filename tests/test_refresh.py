@@ -1,6 +1,7 @@
 """Publishing: all-or-nothing refresh, restart after a stop, idempotent reruns."""
 
 import os
+import shutil
 
 import pytest
 
@@ -36,6 +37,29 @@ def test_failed_refresh_keeps_previous_snapshot(spark, fresh_warehouse):
     assert after.run_id == before.run_id
 
 
+@pytest.mark.parametrize("changed, rewritten", [
+    ("title_ratings", {"title_ratings", *reports.VIEW_NAMES, "title_overview"}),
+    ("title_crew", {"title_crew", "title_overview"}),
+    ("name_basics", {"name_basics", "title_principals", "actor_ratings", "director_ratings", "title_overview"}),
+])
+def test_only_what_depends_on_a_changed_file_is_written_again(spark, fresh_warehouse, tmp_path, changed, rewritten):
+    for name in SPECS:
+        shutil.copy(os.path.join(data_root("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    jobs.full_refresh(spark, str(tmp_path))
+    before = snapshot.latest_manifest(spark, refresh.CATALOG_AREA).tables
+    rows = spark.read.parquet(str(tmp_path / f"{changed}.parquet")).toPandas().iloc[:-3]
+    rows.to_parquet(tmp_path / f"{changed}.parquet", index=False)
+    spark.catalog.clearCache()
+    assert all(r.passed for r in jobs.full_refresh(spark, str(tmp_path)).collect())
+    after = snapshot.latest_manifest(spark, refresh.CATALOG_AREA).tables
+    assert {name for name in after if after[name] != before[name]} == rewritten
+    published = _published(spark)
+    spark.conf.set("reelcat.warehouse.dir", fresh_warehouse + "-clean")
+    jobs.full_refresh(spark, str(tmp_path))
+    assert _published(spark) == published
+    spark.conf.set("reelcat.warehouse.dir", fresh_warehouse)
+
+
 class Stop(Exception):
     pass
 
@@ -79,7 +103,6 @@ def test_view_refresh_replaces_stale_copies(spark, fresh_warehouse):
 
 
 def test_unreadable_table_is_reported_and_others_checked(spark, fresh_warehouse, tmp_path):
-    import shutil
     src = data_root("sf0.001")
     for name in ("title_basics", "name_basics", "title_crew", "title_episode", "title_principals", "title_akas"):
         shutil.copy(os.path.join(src, f"{name}.parquet"), tmp_path / f"{name}.parquet")
