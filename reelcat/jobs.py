@@ -387,6 +387,11 @@ def rating_history(spark: SparkSession, root: str) -> DataFrame:
     return refresh.store_report(spark, "rating_history", feed.rating_history(Snapshot(spark, root).feed), "history")
 
 
+def new_vote_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How the votes arriving between two feed days score a title, and changes that no votes explain."""
+    return feed.new_vote_scores(Snapshot(spark, root).feed)
+
+
 # Delivered landing lines --------------------------------------------------
 
 def parse_landing_ratings(spark: SparkSession, root: str) -> DataFrame:

@@ -139,20 +139,48 @@ def ratings_snapshot_diff(ratings: DataFrame, latest: DataFrame) -> DataFrame:
     return both.select("tconst", change.alias("change"), "old_rating", "old_votes", "new_rating", "new_votes")
 
 
+def figures_by_day(feed: DataFrame) -> DataFrame:
+    """Each title's figures of every day that it has any: those of the day's last arrived usable row."""
+    usable = typed_feed(feed).dropna(subset=["tconst", "snapshot_date", "averageRating", "numVotes"])
+    days = usable.groupBy("tconst", "snapshot_date").agg(
+        F.max(F.struct("received_at", "numVotes", "averageRating")).alias("last"))
+    return days.select("tconst", "snapshot_date", "last.numVotes", "last.averageRating")
+
+
 def rating_history(feed: DataFrame) -> DataFrame:
     """Each title's past ratings as dated periods of one unchanged rating.
 
     A day counts with its last arrived usable row.  ``valid_to`` is the next
     period's first day and null for the current one.
     """
-    usable = typed_feed(feed).dropna(subset=["tconst", "snapshot_date", "averageRating", "numVotes"])
-    days = usable.groupBy("tconst", "snapshot_date").agg(
-        F.max(F.struct("received_at", "numVotes", "averageRating")).alias("last"))
     by_day = Window.partitionBy("tconst").orderBy("snapshot_date")
-    rated = days.select("tconst", "snapshot_date", "last.numVotes", "last.averageRating").withColumn(
+    rated = figures_by_day(feed).withColumn(
         "changed", ~F.lag("averageRating").over(by_day).eqNullSafe(F.col("averageRating")))
     periods = (rated.withColumn("period", F.count_if("changed").over(by_day))
                .groupBy("tconst", "period", "averageRating")
                .agg(F.min("snapshot_date").alias("valid_from"), F.max_by("numVotes", "snapshot_date").alias("numVotes")))
     following = F.lead("valid_from").over(Window.partitionBy("tconst").orderBy("valid_from"))
     return periods.select("tconst", "averageRating", "valid_from", following.alias("valid_to"), "numVotes")
+
+
+def new_vote_scores(feed: DataFrame) -> DataFrame:
+    """Bounds of the mean score that a title's new votes gave between two of its days in the feed.
+
+    A published rating is the votes' mean rounded to one decimal, so the sum of n votes at
+    rating a lies from (a - 0.05) n to (a + 0.05) n.  ``explained`` is false where no votes
+    from 1 to 10 can have moved the rating as published.  Sums are kept as whole twentieths.
+    """
+    votes, tenths = F.col("numVotes").cast("long"), (F.col("averageRating") * 10).cast("long")
+    by_day = Window.partitionBy("tconst").orderBy("snapshot_date")
+    before = F.lag(F.struct("snapshot_date", "votes", "least", "most", "averageRating")).over(by_day)
+    days = figures_by_day(feed).select("tconst", "snapshot_date", "averageRating", votes.alias("votes"),
+                                       ((2 * tenths - 1) * votes).alias("least"), ((2 * tenths + 1) * votes).alias("most"))
+    moved = days.withColumn("before", before).where("before is not null").select(
+        "tconst", "snapshot_date", F.col("before.snapshot_date").alias("previous_date"), (F.col("votes") - F.col("before.votes")).alias("new_votes"),
+        (F.col("least") - F.col("before.most")).alias("least"), (F.col("most") - F.col("before.least")).alias("most"),
+        (F.col("averageRating") == F.col("before.averageRating")).alias("same"))
+    new = F.col("new_votes")
+    bound = lambda total: F.when(new > 0, F.col(total) / (20.0 * new))
+    explained = F.when(new > 0, (F.col("least") <= 200 * new) & (F.col("most") >= 20 * new)).otherwise((new == 0) & F.col("same"))
+    return moved.select("tconst", "snapshot_date", "previous_date", "new_votes", bound("least").alias("lowest"),
+                        bound("most").alias("highest"), explained.alias("explained"))

@@ -61,18 +61,18 @@ def check_primary_key(rows_by_table: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_key(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per reference and missing parent value, the child rows holding it."""
+    """Per reference and missing parent value, the child rows holding it.
+
+    All references to a parent are checked together, so its keys are read once.
+    """
+    references = [(spec, ref) for spec in LOAD_ORDER for ref in spec.references]
     parts = []
-    for spec in LOAD_ORDER:
-        for ref in spec.references:
-            child = apply_null_tokens(raw[spec.name].select(ref.column))
-            held = (child.where(F.col(ref.column).isNotNull()).groupBy(ref.column)
-                    .agg(F.count(F.lit(1)).alias("child_rows")))
-            parent = apply_null_tokens(raw[ref.parent].select(ref.parent_column))
-            parent = parent.select(F.col(ref.parent_column).alias("_key")).where(F.col("_key").isNotNull())
-            missing = held.join(parent, held[ref.column] == parent["_key"], "left_anti")
-            parts.append(missing.select(F.lit(f"{spec.name}.{ref.column}").alias("child"),
-                                        F.col(ref.column).alias("missing_key"), "child_rows"))
+    for parent, column in sorted({(ref.parent, ref.parent_column) for _, ref in references}):
+        held = _union([apply_null_tokens(raw[spec.name].select(F.col(ref.column).alias("missing_key"))).select(
+            F.lit(f"{spec.name}.{ref.column}").alias("child"), "missing_key") for spec, ref in references if ref.parent == parent])
+        counted = held.where("missing_key is not null").groupBy("child", "missing_key").agg(F.count(F.lit(1)).alias("child_rows"))
+        keys = apply_null_tokens(raw[parent].select(F.col(column).alias("missing_key")))
+        parts.append(counted.join(keys, "missing_key", "left_anti").select("child", "missing_key", "child_rows"))
     return _union(parts)
 
 

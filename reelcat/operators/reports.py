@@ -35,6 +35,7 @@ VIEW_TABLES = {
     "original_title_ratings": ("title_akas", "title_ratings"),
     "top_global_ratings": ("title_basics", "title_ratings"),
     "genre_ratings": ("title_basics", "title_ratings"),
+    "title_overview": ("title_basics", "title_ratings", "title_principals", "name_basics", "title_akas", "title_episode"),
 }
 
 # Row order of each stored report.

@@ -156,8 +156,7 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     def build(name: str, view: DataFrame):
         def produce(target: str) -> dict:
             return {"rows": snapshot.write_table(view, target, name)}
-        tables_read = reports.VIEW_TABLES.get(name, SPECS)
-        written = _write_once(spark, kept_under(name, [i for table in tables_read for i in inputs[table]]), produce)
+        written = _write_once(spark, kept_under(name, [i for table in reports.VIEW_TABLES[name] for i in inputs[table]]), produce)
         if after_step:
             after_step(name)
         return written

@@ -39,7 +39,7 @@ def test_failed_refresh_keeps_previous_snapshot(spark, fresh_warehouse):
 
 @pytest.mark.parametrize("changed, rewritten", [
     ("title_ratings", {"title_ratings", *reports.VIEW_NAMES, "title_overview"}),
-    ("title_crew", {"title_crew", "title_overview"}),
+    ("title_crew", {"title_crew"}),
     ("name_basics", {"name_basics", "title_principals", "actor_ratings", "director_ratings", "title_overview"}),
 ])
 def test_only_what_depends_on_a_changed_file_is_written_again(spark, fresh_warehouse, tmp_path, changed, rewritten):
