@@ -24,11 +24,17 @@ def _open(spark: SparkSession, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`{order}")
 
 
+def _open_all(spark: SparkSession, copies: dict[str, str]) -> None:
+    if copies:
+        snapshot.run_concurrently({name: (lambda name=name, path=path: _open(spark, name, path)) for name, path in copies.items()})
+
+
 def move_names(spark: SparkSession, copies: dict[str, str]) -> None:
     """Let each name stand for the copy in the given folder, in this session and all later ones."""
-    snapshot.publish(spark, NAMES_AREA, snapshot.Manifest(snapshot.new_run_id(), copies, {}))
-    for name, path in copies.items():
-        _open(spark, name, path)
+    known = named_copies(spark)
+    if any(known.get(name) != path for name, path in copies.items()):
+        snapshot.publish(spark, NAMES_AREA, snapshot.Manifest(snapshot.new_run_id(), copies, {}))
+    _open_all(spark, copies)
 
 
 def named_copies(spark: SparkSession) -> dict[str, str]:
@@ -42,6 +48,5 @@ def named_copies(spark: SparkSession) -> dict[str, str]:
 def open_names(spark: SparkSession) -> list[str]:
     """Make every name of the register readable in this session, each as its newest copy."""
     copies = named_copies(spark)
-    for name, path in copies.items():
-        _open(spark, name, path)
+    _open_all(spark, copies)
     return sorted(copies)
