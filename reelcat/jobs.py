@@ -18,7 +18,7 @@ from reelcat.operators import (
     analyses, cleaning, feed, graph, integrity, learning, quality, reports, search, similarity, stats,
 )
 from reelcat.functions.nulls import NULL_TOKENS
-from reelcat.plans import delivery, dictionary, refresh, snapshot
+from reelcat.plans import delivery, dictionary, partial_load, refresh, snapshot
 from reelcat.schema import SPECS
 from reelcat.sinks import tsv
 from reelcat.streaming import feed_stream, landing_stream, report_stream
@@ -438,6 +438,11 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _refresh(spark, root)
 
 
+def publish_loadable_rows(spark: SparkSession, root: str, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+    """Publish every row of the snapshot that can be loaded; the others, each with its problems."""
+    return partial_load.publish_loadable_rows(spark, Snapshot(spark, root).raw, null_tokens)
+
+
 def restart_refresh_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Start or resume the refresh of this snapshot, reusing completed work of a stopped run."""
     return _refresh(spark, root)

@@ -12,6 +12,7 @@ the parent keys); orphans anywhere else reject the table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -31,6 +32,7 @@ from reelcat.functions import (
     strict_integer_violation,
     strict_rating,
 )
+from reelcat.functions.nulls import NULL_TOKENS
 from reelcat.schema import (
     NAME_BASICS,
     TITLE_AKAS,
@@ -137,9 +139,9 @@ class CleanedTable:
         return self.rows
 
 
-def parent_keys(raw_parent: DataFrame, column: str) -> DataFrame:
+def parent_keys(raw_parent: DataFrame, column: str, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Non-null key values of a raw parent table (after null tokens) as ``_key``."""
-    return (apply_null_tokens(raw_parent.select(column))
+    return (apply_null_tokens(raw_parent.select(column), tokens=null_tokens)
             .select(F.col(column).alias("_key")).where(F.col("_key").isNotNull()))
 
 
@@ -147,8 +149,8 @@ def _semi(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return df.join(keys, df[column] == keys["_key"], "left_semi")
 
 
-def clean_title_basics(raw_titles: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_titles)
+def clean_title_basics(raw_titles: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_titles, tokens=null_tokens)
     c = F.col
     primary = F.coalesce(c("primaryTitle"), F.lit("Unknown Title"))
     years = ["startYear", "endYear", "runtimeMinutes"]
@@ -165,8 +167,8 @@ def clean_title_basics(raw_titles: DataFrame) -> CleanedTable:
     return CleanedTable(TITLE_BASICS, raw, flagged)
 
 
-def clean_name_basics(raw_names: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_names)
+def clean_name_basics(raw_names: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_names, tokens=null_tokens)
     c = F.col
     flagged = raw.select(
         c("nconst"),
@@ -181,10 +183,10 @@ def clean_name_basics(raw_names: DataFrame) -> CleanedTable:
     return CleanedTable(NAME_BASICS, raw, flagged)
 
 
-def clean_title_akas(raw_akas: DataFrame, raw_titles: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_akas)
+def clean_title_akas(raw_akas: DataFrame, raw_titles: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_akas, tokens=null_tokens)
     c = F.col
-    kept = _semi(raw, "titleId", parent_keys(raw_titles, "tconst"))
+    kept = _semi(raw, "titleId", parent_keys(raw_titles, "tconst", null_tokens))
     flagged = kept.select(
         c("titleId"),
         strict_integer(c("ordering")).alias("ordering"),
@@ -199,8 +201,8 @@ def clean_title_akas(raw_akas: DataFrame, raw_titles: DataFrame) -> CleanedTable
     return CleanedTable(TITLE_AKAS, raw, flagged)
 
 
-def clean_title_crew(raw_crew: DataFrame, raw_titles: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_crew)
+def clean_title_crew(raw_crew: DataFrame, raw_titles: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_crew, tokens=null_tokens)
     c = F.col
     flagged = raw.select(
         c("tconst"),
@@ -208,11 +210,11 @@ def clean_title_crew(raw_crew: DataFrame, raw_titles: DataFrame) -> CleanedTable
         split_trim_list(c("writers")).alias("writers"),
         c("tconst").isNull().alias(VIOLATION),
     )
-    return CleanedTable(TITLE_CREW, raw, flagged, [("tconst", parent_keys(raw_titles, "tconst"))])
+    return CleanedTable(TITLE_CREW, raw, flagged, [("tconst", parent_keys(raw_titles, "tconst", null_tokens))])
 
 
-def clean_title_episode(raw_episodes: DataFrame, raw_titles: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_episodes)
+def clean_title_episode(raw_episodes: DataFrame, raw_titles: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_episodes, tokens=null_tokens)
     c = F.col
     numbers = ["seasonNumber", "episodeNumber"]
     flagged = raw.select(
@@ -221,15 +223,16 @@ def clean_title_episode(raw_episodes: DataFrame, raw_titles: DataFrame) -> Clean
         _any([c("tconst").isNull(), c("parentTconst").isNull()]
              + [coerce_integer_violation(c(n)) for n in numbers]).alias(VIOLATION),
     )
-    return CleanedTable(TITLE_EPISODE, raw, flagged, [("parentTconst", parent_keys(raw_titles, "tconst"))])
+    return CleanedTable(TITLE_EPISODE, raw, flagged, [("parentTconst", parent_keys(raw_titles, "tconst", null_tokens))])
 
 
-def clean_title_principals(raw_credits: DataFrame, raw_titles: DataFrame, raw_names: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_credits)
+def clean_title_principals(raw_credits: DataFrame, raw_titles: DataFrame, raw_names: DataFrame,
+                           null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_credits, tokens=null_tokens)
     c = F.col
     # People first, titles second: most consumers join credits on tconst next,
     # so the last semi-join's partitioning by tconst is reused.
-    kept = _semi(_semi(raw, "nconst", parent_keys(raw_names, "nconst")), "tconst", parent_keys(raw_titles, "tconst"))
+    kept = _semi(_semi(raw, "nconst", parent_keys(raw_names, "nconst", null_tokens)), "tconst", parent_keys(raw_titles, "tconst", null_tokens))
     flagged = kept.select(
         c("tconst"),
         strict_integer(c("ordering")).alias("ordering"),
@@ -240,8 +243,8 @@ def clean_title_principals(raw_credits: DataFrame, raw_titles: DataFrame, raw_na
     return CleanedTable(TITLE_PRINCIPALS, raw, flagged)
 
 
-def clean_title_ratings(raw_ratings: DataFrame, raw_titles: DataFrame) -> CleanedTable:
-    raw = apply_null_tokens(raw_ratings)
+def clean_title_ratings(raw_ratings: DataFrame, raw_titles: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> CleanedTable:
+    raw = apply_null_tokens(raw_ratings, tokens=null_tokens)
     c = F.col
     rating = strict_rating(c("averageRating"))
     votes = coerce_integer(c("numVotes"))
@@ -252,18 +255,18 @@ def clean_title_ratings(raw_ratings: DataFrame, raw_titles: DataFrame) -> Cleane
         _any([c("tconst").isNull(), rating.isNull(), votes.isNull(),
               coerce_integer_violation(c("numVotes"))]).alias(VIOLATION),
     )
-    return CleanedTable(TITLE_RATINGS, raw, flagged, [("tconst", parent_keys(raw_titles, "tconst"))])
+    return CleanedTable(TITLE_RATINGS, raw, flagged, [("tconst", parent_keys(raw_titles, "tconst", null_tokens))])
 
 
-def clean_catalog(raw: dict[str, DataFrame]) -> dict[str, CleanedTable]:
+def clean_catalog(raw: dict[str, DataFrame], null_tokens: Iterable[str] = NULL_TOKENS) -> dict[str, CleanedTable]:
     """Cleaners for all seven tables of one raw snapshot, keyed by table name."""
     titles, names = raw["title_basics"], raw["name_basics"]
     return {
-        "title_basics": clean_title_basics(titles),
-        "name_basics": clean_name_basics(names),
-        "title_crew": clean_title_crew(raw["title_crew"], titles),
-        "title_episode": clean_title_episode(raw["title_episode"], titles),
-        "title_principals": clean_title_principals(raw["title_principals"], titles, names),
-        "title_ratings": clean_title_ratings(raw["title_ratings"], titles),
-        "title_akas": clean_title_akas(raw["title_akas"], titles),
+        "title_basics": clean_title_basics(titles, null_tokens),
+        "name_basics": clean_name_basics(names, null_tokens),
+        "title_crew": clean_title_crew(raw["title_crew"], titles, null_tokens),
+        "title_episode": clean_title_episode(raw["title_episode"], titles, null_tokens),
+        "title_principals": clean_title_principals(raw["title_principals"], titles, names, null_tokens),
+        "title_ratings": clean_title_ratings(raw["title_ratings"], titles, null_tokens),
+        "title_akas": clean_title_akas(raw["title_akas"], titles, null_tokens),
     }

@@ -26,13 +26,14 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 import reelcat
+from reelcat.functions.nulls import NULL_TOKENS
 from reelcat.operators import analyses, cleaning, reports
 from reelcat.plans import names, snapshot
 from reelcat.schema import LOAD_ORDER, SPECS
@@ -111,7 +112,8 @@ def catalog_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CATALOG_AREA,
                  after_step: Callable[[str], None] | None = None, fingerprint: str | None = None,
-                 missing: set[str] | frozenset[str] = frozenset(), parts: dict[str, str] | None = None) -> DataFrame:
+                 missing: set[str] | frozenset[str] = frozenset(), parts: dict[str, str] | None = None,
+                 null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Clean, check and publish one raw snapshot and its six views; one status row per table.
 
     ``after_step`` is called with the name of each completed output; it lets a
@@ -121,16 +123,19 @@ def full_refresh(spark: SparkSession, raw: dict[str, DataFrame], area: str = CAT
     theirs or that of a table they refer to has changed; without it any change counts.
     Tables named in ``missing`` could not be read, or not by their columns: they
     are reported as failed and the other tables are still cleaned and checked.
+    ``null_tokens`` are the field values that mean "missing".
     """
-    cleaners = cleaning.clean_catalog(raw)
+    null_tokens = tuple(null_tokens)
+    cleaners = cleaning.clean_catalog(raw, null_tokens)
     fingerprint = fingerprint or input_fingerprint(spark, raw)
     if missing:
         fingerprint = f"{fingerprint}-without-{'-'.join(sorted(missing))}"
+    tokens = "" if null_tokens == NULL_TOKENS else repr(null_tokens)
 
     def kept_under(name: str, inputs: list[str]) -> str:
         """Folder of an output made from the given raw tables."""
         facts = [(parts or {}).get(i, fingerprint) for i in sorted(set(inputs))]
-        return f"{snapshot.area_path(spark, area)}/outputs/{name}/{hashlib.sha1(' '.join(facts).encode()).hexdigest()[:20]}"
+        return f"{snapshot.area_path(spark, area)}/outputs/{name}/{hashlib.sha1(' '.join([*facts, tokens]).encode()).hexdigest()[:20]}"
 
     inputs = {spec.name: [spec.name, *(r.parent for r in spec.references)] for spec in LOAD_ORDER}
 
