@@ -427,10 +427,12 @@ def _refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, root: str) -> None:
-    """Make the snapshot the published catalogue; raises an error if a table is rejected."""
+    """Make the snapshot the published catalogue; raises an error that names a rejected table and its broken rules."""
     rejected = [r.table_name for r in _refresh(spark, root).collect() if not r.passed]
+    for name in rejected:
+        Snapshot(spark, root).tally(name).require()
     if rejected:
-        raise cleaning.RejectedTable(f"no catalogue to publish: {', '.join(rejected)} rejected")
+        raise cleaning.RejectedTable(f"table {rejected[0]} cannot be read")
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:

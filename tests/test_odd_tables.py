@@ -15,7 +15,7 @@ WITHOUT_CLEANED_TABLES = {
     "latest_feed_ratings", "rating_history", "dedupe_rating_feed", "late_feed_rows", "daily_vote_growth", "vote_velocity_top_titles",
     "feed_quality_report", "parse_landing_ratings", "parse_landing_names", "parse_landing_episodes", "full_refresh",
     "restart_refresh_after_stop", "stream_latest_ratings", "hourly_feed_volume", "stream_landing_ratings",
-    "quarantine_landing_lines"}
+    "quarantine_landing_lines", "delivery_quoting", "new_vote_scores", "publish_loadable_rows"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
