@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.operators import (
-    analyses, cleaning, feed, graph, integrity, learning, quality, reports, search, similarity, stats,
+    analyses, cleaning, feed, graph, integrity, learning, quality, report_days, reports, search, similarity, stats,
 )
 from reelcat.functions.nulls import NULL_TOKENS
 from reelcat.plans import delivery, dictionary, partial_load, refresh, snapshot
@@ -387,6 +387,12 @@ def rating_history(spark: SparkSession, root: str) -> DataFrame:
     return refresh.store_report(spark, "rating_history", feed.rating_history(Snapshot(spark, root).feed), "history")
 
 
+def rating_views_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The six rating reports as they stood on every day of the feed, stored apart from the catalogue that reloads replace."""
+    s = Snapshot(spark, root)
+    return refresh.store_report(spark, "rating_views_by_day", report_days.rating_views_by_day(s.feed, s.cleaned), "history")
+
+
 def new_vote_scores(spark: SparkSession, root: str) -> DataFrame:
     """How the votes arriving between two feed days score a title, and changes that no votes explain."""
     return feed.new_vote_scores(Snapshot(spark, root).feed)

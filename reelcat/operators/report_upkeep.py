@@ -36,10 +36,10 @@ def memberships(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, named).groupBy(*GROUP, "tconst").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def group_sums(members: DataFrame, ratings: DataFrame) -> DataFrame:
-    """What ``ratings`` add to their groups; a rating with ``sign`` -1 takes its share away."""
+def group_sums(members: DataFrame, ratings: DataFrame, *keys: str) -> DataFrame:
+    """What ``ratings`` add to their groups, apart for each value of ``keys``; a rating with ``sign`` -1 takes its share away."""
     rows, sign = F.col("rows"), F.col("sign")
-    return members.join(ratings, "tconst").groupBy(*GROUP).agg(
+    return members.join(ratings, "tconst").groupBy(*GROUP, *keys).agg(
         F.sum(sign).alias("titles"), F.sum(sign * rows).alias("rows"),
         F.sum(sign * rows * (F.col("averageRating") * 10).cast("long")).alias("tenths"),
         F.sum(sign * rows * F.col("numVotes")).alias("votes"))
