@@ -6,68 +6,74 @@ person's titles, so people are split by their number of titles:
 
 * Through a person with at most ``hot_titles`` titles, all pairs of their
   titles are candidates (bounded work per person).
-* For a person with more titles, a title that shares only that person with
-  another has Jaccard 1 / (|A| + |B| - 1), which favours the smallest casts.
-  So each of their titles is paired with the ``k + 1`` smallest-cast titles of
-  that person (ties by id), which holds every such best partner.  The same
-  is done for every pair of prolific people credited together.
-
-The shared count of every candidate pair is then made exact: shared
-people with few titles are counted while pairing, shared prolific people by
-intersecting the two titles' (short) lists of prolific people.  Only a pair
-sharing three or more prolific people and nothing else can be missed.
+* Titles that share only prolific people are found through the groups of such
+  people that they hold.  Among the titles of one group, the best partners
+  sharing just that group are the smallest casts (ties by id), so a group with
+  many titles offers its ``k + 1`` smallest and is split further by one more
+  prolific person.  A group with at most ``hot_titles`` titles offers all pairs
+  and is not split.
+
+Two titles that share the prolific people S meet in S itself or, if a part of S
+has few titles, in that part; no pair of the exact answer is missed.  Shared
+counts of candidates are exact: people with few titles are counted while
+pairing, prolific people by intersecting the two titles' (short) lists of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcat.session import checkpoint_dir
+
 DEFAULT_K = 10
 DEFAULT_HOT_TITLES = 100
 
 
+def _pairs_within(titles: DataFrame, key: str) -> DataFrame:
+    """All pairs ``a`` < ``b`` of titles with the same ``key``, once for each key they share."""
+    return titles.select(F.col("tconst").alias("a"), key).join(titles.select(F.col("tconst").alias("b"), key), key).where("a < b")
+
+
+def _prolific_pairs(titles: DataFrame, k: int, hot_titles: int) -> DataFrame:
+    """Pairs of titles through groups of prolific people; ``titles`` has ``tconst``, ``size`` and the sorted list ``hot``."""
+    checkpoint_dir(titles.sparkSession)
+    smallest = Window.partitionBy("group").orderBy("size", "tconst")
+    pairs = []
+    held = titles.withColumn("group", F.transform("hot", lambda person: F.array(person))).withColumn("group", F.explode("group"))
+    while True:
+        best = held.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1).select("group", F.col("tconst").alias("best"))
+        pairs.append(held.join(best, "group").where("tconst != best").select(
+            F.least("tconst", "best").alias("a"), F.greatest("tconst", "best").alias("b")))
+        more = F.filter("hot", lambda person: person > F.element_at("group", -1))
+        split = held.select("tconst", "size", "hot", F.explode(F.transform(more, lambda person: F.concat("group", F.array(person)))).alias("group"))
+        split = split.join(split.groupBy("group").agg(F.count(F.lit(1)).alias("titles")), "group").checkpoint()
+        pairs.append(_pairs_within(split.where(F.col("titles") <= hot_titles), "group").select("a", "b"))
+        held = split.where(F.col("titles") > hot_titles).drop("titles")
+        if held.isEmpty():
+            return reduce(DataFrame.union, pairs)
+
+
 def similar_titles_by_cast(credits: DataFrame, k: int = DEFAULT_K, hot_titles: int = DEFAULT_HOT_TITLES) -> DataFrame:
-    """Up to ``k`` most similar other titles per title, by Jaccard of distinct credited people."""
-    cast = credits.select("tconst", "nconst").where(F.col("nconst").isNotNull()).distinct()
-    cast_size = cast.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"))
+    """The ``k`` most similar other titles per title, or all that share a person if fewer, by Jaccard of distinct credited people."""
+    cast = credits.select("tconst", "nconst").where("tconst is not null and nconst is not null").distinct()
     person_titles = cast.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"))
     tagged = cast.join(person_titles, "nconst")
-    normal = tagged.where(F.col("titles") <= hot_titles).select("tconst", "nconst")
-    hot = tagged.where(F.col("titles") > hot_titles).select("tconst", "nconst")
-
-    # Pairs through people with few titles, with the number of such people shared.
-    a = normal.select(F.col("tconst").alias("a"), "nconst")
-    b = normal.select(F.col("tconst").alias("b"), "nconst")
-    normal_pairs = (a.join(b, "nconst").where(F.col("a") != F.col("b"))
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("normal_shared")))
-
-    # Pairs through prolific people.  Group titles by each prolific person and
-    # each pair of prolific people they hold; within a group the best partners
-    # sharing just that group's people are the smallest casts.
-    hot_lists = hot.groupBy("tconst").agg(F.array_sort(F.collect_set("nconst")).alias("hot"))
-    h = F.col("hot")
-    groups = F.concat(
-        F.transform(h, lambda x: F.array(x)),
-        F.flatten(F.transform(h, lambda x, i: F.transform(F.filter(h, lambda y, j: j > i), lambda y: F.array(x, y)))))
-    keyed = hot_lists.select("tconst", F.explode(groups).alias("group")).join(cast_size, "tconst")
-    w = Window.partitionBy("group").orderBy(F.asc("size"), F.asc("tconst"))
-    best = (keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k + 1)
-            .select("group", F.col("tconst").alias("b")))
-    hot_pairs = (keyed.select(F.col("tconst").alias("a"), "group").join(best, "group")
-                 .where(F.col("a") != F.col("b")).select("a", "b", F.lit(0).cast("long").alias("normal_shared")))
-
-    pairs = normal_pairs.unionByName(hot_pairs).groupBy("a", "b").agg(F.max("normal_shared").alias("normal_shared"))
-    sized = cast_size.join(hot_lists, "tconst", "left").select(
-        "tconst", "size", F.coalesce("hot", F.array().cast("array<string>")).alias("hot"))
-    sa = sized.select(F.col("tconst").alias("a"), F.col("size").alias("size_a"), F.col("hot").alias("hot_a"))
-    sb = sized.select(F.col("tconst").alias("b"), F.col("size").alias("size_b"), F.col("hot").alias("hot_b"))
-    scored = pairs.join(sa, "a").join(sb, "b").select(
-        "a", "b", (F.col("normal_shared") + F.size(F.array_intersect("hot_a", "hot_b"))).alias("shared"),
-        "size_a", "size_b")
-    scored = scored.where(F.col("shared") >= 1).withColumn(
-        "jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
-    rank = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.asc("b"))
-    top = scored.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
-    return top.select(F.col("a").alias("tconst"), F.col("rank").cast("int").alias("rank"),
-                      F.col("b").alias("similar_tconst"), F.col("shared").cast("long").alias("shared"), "jaccard")
+    prolific = F.when(F.col("titles") > hot_titles, F.col("nconst"))
+    sized = tagged.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_set(prolific)).alias("hot"))
+
+    few = _pairs_within(tagged.where(F.col("titles") <= hot_titles), "nconst").groupBy("a", "b").agg(F.count(F.lit(1)).alias("few_shared"))
+    many = _prolific_pairs(sized.where(F.size("hot") > 0), k, hot_titles).withColumn("few_shared", F.lit(0).cast("long"))
+    pairs = few.unionByName(many).groupBy("a", "b").agg(F.max("few_shared").alias("few_shared"))
+
+    side = lambda name: sized.select(F.col("tconst").alias(name), F.col("size").alias(f"size_{name}"), F.col("hot").alias(f"hot_{name}"))
+    shared = F.col("few_shared") + F.size(F.array_intersect("hot_a", "hot_b"))
+    scored = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", shared.alias("shared"), (
+        shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
+    both_ways = F.array(F.struct(F.col("a").alias("tconst"), F.col("b").alias("similar_tconst")),
+                        F.struct(F.col("b").alias("tconst"), F.col("a").alias("similar_tconst")))
+    rank = Window.partitionBy("tconst").orderBy(F.desc("jaccard"), "similar_tconst")
+    return scored.select(F.inline(both_ways), "shared", "jaccard").withColumn("rank", F.row_number().over(rank)).where(
+        F.col("rank") <= k).select("tconst", "rank", "similar_tconst", "shared", "jaccard")

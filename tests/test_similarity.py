@@ -1,5 +1,6 @@
 """Cast similarity against an exhaustive computation."""
 
+import random
 from collections import defaultdict
 
 from reelcat import jobs
@@ -23,25 +24,14 @@ def _exact(credits):
     return cast, ranked
 
 
-def _check(got, cast, ranked):
-    assert got, "no rows"
-    in_top = 0
-    for r in got:
-        shared = len(cast[r.tconst] & cast[r.similar_tconst])
-        assert r.shared == shared
-        assert abs(r.jaccard - shared / len(cast[r.tconst] | cast[r.similar_tconst])) < 1e-12
-        exact = ranked[r.tconst]
-        if r.jaccard >= exact[min(9, len(exact) - 1)][0] - 1e-12:
-            in_top += 1
-    assert in_top / len(got) >= 0.9
-    by_title = defaultdict(list)
-    for r in got:
-        by_title[r.tconst].append(r)
-    for rows in by_title.values():
-        rows.sort(key=lambda r: r.rank)
-        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
-        keys = [(-r.jaccard, r.similar_tconst) for r in rows]
-        assert keys == sorted(keys)
+def _check(got, cast, ranked, k=10):
+    """Every title has exactly its ``k`` best partners, in order."""
+    found = defaultdict(list)
+    for r in sorted(got, key=lambda r: (r.tconst, r.rank)):
+        assert r.shared == len(cast[r.tconst] & cast[r.similar_tconst])
+        assert r.rank == len(found[r.tconst]) + 1
+        found[r.tconst].append((r.jaccard, r.similar_tconst))
+    assert found == {title: others[:k] for title, others in ranked.items() if others}
 
 
 def test_similar_titles_on_snapshot(spark):
@@ -61,4 +51,16 @@ def test_prolific_people_paths(spark):
     credits = spark.createDataFrame(rows, SPECS["title_principals"].schema)
     cast, ranked = _exact(credits)
     got = similar_titles_by_cast(credits, k=3, hot_titles=2).collect()
-    _check(got, cast, ranked)
+    _check(got, cast, ranked, k=3)
+
+
+def test_titles_that_share_only_prolific_people(spark):
+    from reelcat.schema import SPECS
+    # Made-up credits: eight people fill most casts, so many titles share three or more of them and nobody else.
+    draw = random.Random(5)
+    rows = [(f"t{i}", k, person, "actor", None, None) for i in range(150)
+            for k, person in enumerate([*draw.sample([f"p{n}" for n in range(8)], draw.randrange(1, 7)), *(f"x{i}-{n}" for n in range(draw.randrange(5)))])]
+    credits = spark.createDataFrame(rows, SPECS["title_principals"].schema)
+    cast, ranked = _exact(credits)
+    for hot_titles in (1, 12, 1000):
+        _check(similar_titles_by_cast(credits, k=4, hot_titles=hot_titles).collect(), cast, ranked, k=4)
