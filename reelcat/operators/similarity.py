@@ -39,7 +39,6 @@ def _pairs_within(titles: DataFrame, key: str) -> DataFrame:
 
 def _prolific_pairs(titles: DataFrame, k: int, hot_titles: int) -> DataFrame:
     """Pairs of titles through groups of prolific people; ``titles`` has ``tconst``, ``size`` and the sorted list ``hot``."""
-    checkpoint_dir(titles.sparkSession)
     smallest = Window.partitionBy("group").orderBy("size", "tconst")
     pairs = []
     held = titles.withColumn("group", F.transform("hot", lambda person: F.array(person))).withColumn("group", F.explode("group"))
@@ -58,11 +57,12 @@ def _prolific_pairs(titles: DataFrame, k: int, hot_titles: int) -> DataFrame:
 
 def similar_titles_by_cast(credits: DataFrame, k: int = DEFAULT_K, hot_titles: int = DEFAULT_HOT_TITLES) -> DataFrame:
     """The ``k`` most similar other titles per title, or all that share a person if fewer, by Jaccard of distinct credited people."""
+    checkpoint_dir(credits.sparkSession)
     cast = credits.select("tconst", "nconst").where("tconst is not null and nconst is not null").distinct()
     person_titles = cast.groupBy("nconst").agg(F.count(F.lit(1)).alias("titles"))
     tagged = cast.join(person_titles, "nconst")
     prolific = F.when(F.col("titles") > hot_titles, F.col("nconst"))
-    sized = tagged.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_set(prolific)).alias("hot"))
+    sized = tagged.groupBy("tconst").agg(F.count(F.lit(1)).alias("size"), F.array_sort(F.collect_set(prolific)).alias("hot")).checkpoint()
 
     few = _pairs_within(tagged.where(F.col("titles") <= hot_titles), "nconst").groupBy("a", "b").agg(F.count(F.lit(1)).alias("few_shared"))
     many = _prolific_pairs(sized.where(F.size("hot") > 0), k, hot_titles).withColumn("few_shared", F.lit(0).cast("long"))
