@@ -21,8 +21,7 @@ MOST_REPEATS = 2
 RUN_SLOTS = 50_000  # slots of one source that one row spells out
 PACK_DOCS = 5_000  # documents that are numbered together
 WORD = r"[^\x20\x09-\x0D]+"
-# Primes that step through a source's blocks; at least one has no factor in common with any block count in reach.
-STEPS = (1_000_003, 1_000_033, 1_000_037)
+SWAPS = 32  # rounds that put a source's blocks in random order
 
 
 def word_count(text: Column) -> Column:
@@ -75,13 +74,26 @@ def pack_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
         "doc_id", "source", "size", (F.col("offset") + F.col("inner")).alias("start"))
 
 
+def permuted(index: Column, size: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size`` - 1 puts ``index``; every ``key`` (a long) has its own.
+
+    Swap-or-not shuffle: each round pairs the indices that add up to its own number
+    and swaps both of a pair or neither, so no two ever meet.
+    """
+    def swapped(at: Column, swap: Column) -> Column:
+        other = F.pmod(F.xxhash64(key, swap) % size - at, size)
+        return F.when(F.xxhash64(swap, key, F.greatest(at, other)) % 2 == 0, other).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index, swapped)
+
+
 def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
     """The mixture's slots: ``shard``, ``source``, ``turn`` and the ``block`` that fills the slot.
 
     Each of a source's turns falls into a shard of its own draw, so a shard's counts
     of the sources are multinomial while every source keeps its total.  A source's
-    turns step through its blocks in a pseudorandom order and come back to a block
-    only after all others had their turn.
+    turns go through its blocks in a pseudorandom order and come back to a block, in
+    another order, only after all others had their turn.
     """
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     filled = targets.where("source_size > 0 and target > 0").select(
@@ -93,17 +105,21 @@ def draw_slots(targets: DataFrame, seed: int) -> DataFrame:
         "run", F.explode(F.expr(f"sequence(0L, (turns - 1) div {RUN_SLOTS})"))).repartition(tasks, "source", "run")
     slots = runs.withColumn("turn", F.explode(F.expr(
         f"sequence(run * {RUN_SLOTS}, least(turns, (run + 1) * {RUN_SLOTS}) - 1)")))
-    step = F.when(F.col("blocks") % STEPS[0] != 0, STEPS[0]).when(F.col("blocks") % STEPS[1] != 0, STEPS[1]).otherwise(STEPS[2])
-    first = F.pmod(F.xxhash64(F.lit(seed), "source"), F.col("blocks"))
+    passed = F.floor(F.col("turn") / F.col("blocks"))
     return slots.select(
         F.pmod(F.xxhash64(F.lit(seed), "source", "turn"), F.col("shards")).alias("shard"), "source", "turn",
-        ((F.col("turn") % F.col("blocks") * step + first) % F.col("blocks")).alias("block"))
+        permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source", passed)).alias("block"))
+
+
+def numbered_slots(slots: DataFrame) -> DataFrame:
+    """``slots`` with the place ``slot`` of each in its shard, from 1; the sources of a shard stand in random order."""
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("turn", "source", "shard"), "source", "turn")
+    return slots.withColumn("slot", F.row_number().over(shuffled))
 
 
 def fill_slots(packed: DataFrame, slots: DataFrame) -> DataFrame:
     """The pieces of documents in every slot; ``packed`` is that of ``pack_documents``, ``slots`` that of ``draw_slots``."""
-    numbered = slots.select("shard", F.row_number().over(Window.partitionBy("shard").orderBy("source", "turn")).alias("slot"),
-                            F.col("source").alias("_source"), "block")
+    numbered = numbered_slots(slots).select("shard", "slot", F.col("source").alias("_source"), "block")
     first = F.greatest("start", F.col("piece") * BLOCK_WORDS)
     pieces = packed.where("size > 0").withColumn("piece", F.explode(F.expr(
         f"sequence(start div {BLOCK_WORDS}, (start + size - 1) div {BLOCK_WORDS})"))).select(

@@ -182,6 +182,33 @@ def test_mixture_fills_the_slots_of_its_shards(spark):
     assert max(slots.values()) == mixing.BLOCK_WORDS and sum(n < mixing.BLOCK_WORDS for n in slots.values()) <= 6
 
 
+def test_blocks_are_permuted(spark):
+    for size in (1, 2, 3, 1000, 166_667):
+        orders = [[r[0] for r in spark.range(size).coalesce(4).select(
+            mixing.permuted(F.col("id"), F.lit(size).cast("long"), F.lit(key).cast("long"))).collect()] for key in (1, 2)]
+        assert all(sorted(order) == list(range(size)) for order in orders)
+        if size >= 1000:
+            assert sum(a == b for a, b in zip(*orders)) < 20
+            for order in orders:  # neighbours lie a third of the range apart on average, by no fixed step
+                steps = Counter((b - a) % size for a, b in zip(order, order[1:]))
+                assert steps.most_common(1)[0][1] < 20
+                assert sum(abs(b - a) for a, b in zip(order, order[1:])) / size ** 2 == pytest.approx(1 / 3, abs=0.05)
+
+
+def test_shards_mix_their_sources(spark):
+    sizes = spark.createDataFrame([("a", 200_000, 300_000.0), ("b", 200_000, 300_000.0), (None, 100, 200.0)],
+                                  "source string, source_size long, target double")
+    slots = mixing.numbered_slots(mixing.draw_slots(sizes, 7)).collect()
+    shards = {}
+    for r in sorted(slots, key=lambda r: (r.shard, r.slot)):
+        shards.setdefault(r.shard, []).append(r.source)
+    for sources in shards.values():
+        changes = sum(x != y for x, y in zip(sources, sources[1:]))
+        assert 0.4 < changes / len(sources) < 0.6
+    drawn = Counter((r.source, r.block) for r in slots)
+    assert max(drawn.values()) == 2 and len(drawn) == 2 * 1563 + 1
+
+
 def test_similar_texts_equal_brute_force(spark):
     base = words(3, 200)
     texts = [" ".join(base[:i * 5] + ["new"] + base[i * 5:]) for i in range(12)] + [" ".join(base[:150]), None, "", "two words", "two words"]
