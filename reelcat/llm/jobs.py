@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from reelcat.llm import (
     web_archive,
 )
 from reelcat.llm.scratch import Scratch
+from reelcat.plans.snapshot import area_path
 from reelcat.sources.raw import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -41,8 +43,9 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets in every document, each different text scanned once."""
-    return secret_scan.report_secrets(read(spark, root, "documents"))
+    """Secrets in every document; the ledger of the folder spares texts that an earlier run over it has scanned."""
+    corpus = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return secret_scan.report_secrets(read(spark, root, "documents"), area_path(spark, f"secrets/{corpus}"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -66,32 +66,41 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"blob": batch["blob"], "spans": spans})
 
 
-def scan_documents(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
-    """``doc_id``, ``blob`` (digest of the text) and ``spans`` of every row of ``docs``.
+def scan_contents(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """``blob`` and ``spans`` of every content with secrets that the ledger knows after scanning ``docs``.
 
-    ``ledger_path`` names the ledger that earlier scans have filled; new contents
-    are appended to it.  Without one the ledger serves this scan alone.  A null
-    text counts as empty.  Rows that repeat stay, each with its findings; a null
-    or repeated ``doc_id`` does no harm.  Other columns are not read.
+    ``ledger_path`` names the ledger that earlier scans have filled; contents that it
+    lacks are scanned and appended.  Without one the ledger serves this scan alone.
     """
     scratch = Scratch(docs.sparkSession, "secret-scan")
     ledger_path = ledger_path or f"{scratch.root}/ledger"
     version = rules_version()
     text = F.coalesce("text", F.lit(""))
-    addressed = docs.select("doc_id", F.sha2(text, 256).alias("blob"))
     known = _read_ledger(docs, ledger_path).where(F.col("rules") == version).select("blob")
     # One document stands for each unseen content.  The copies of a very common
     # text differ in doc_id, so the join that fetches the texts stays even.
-    unseen = addressed.join(known, "blob", "left_anti").groupBy("blob").agg(F.min("doc_id").alias("first_id"))
+    unseen = docs.select("doc_id", F.sha2(text, 256).alias("blob")).join(known, "blob", "left_anti").groupBy("blob").agg(
+        F.min("doc_id").alias("first_id"))
     texts = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("blob"))
     chosen = texts.join(unseen.withColumnRenamed("blob", "_blob").hint("shuffle_hash"),
                         F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("blob") == F.col("_blob")), "left_semi")
     chosen.select("blob", "text").mapInPandas(_scan, f"blob string, spans {SPANS}").select(
         "blob", F.lit(version).alias("rules"), "spans").write.mode("append").parquet(ledger_path)
     # A content is listed twice if rows repeat or two scans ran at once; either entry will do.
-    found = _read_ledger(docs, ledger_path).where((F.col("rules") == version) & (F.size("spans") > 0)).select(
-        "blob", "spans").dropDuplicates(["blob"])
-    return addressed.join(found, "blob", "left").select(
+    # Stored, the findings join directly with documents, so that Spark can split the copies of a very common text.
+    return scratch.save(_read_ledger(docs, ledger_path).where((F.col("rules") == version) & (F.size("spans") > 0)).select(
+        "blob", "spans").dropDuplicates(["blob"]), "findings")
+
+
+def scan_documents(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """``doc_id``, ``blob`` (digest of the text) and ``spans`` of every row of ``docs``.
+
+    ``ledger_path`` is that of ``scan_contents``.  A null text counts as empty.  Rows
+    that repeat stay, each with its findings; a null or repeated ``doc_id`` does no
+    harm.  Other columns are not read.
+    """
+    addressed = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
+    return addressed.join(scan_contents(docs, ledger_path), "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
@@ -105,7 +114,7 @@ def report_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame
 
 def redact_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by a marker; all rows and columns stay."""
-    found = scan_documents(docs, ledger_path).where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"])
+    found = scan_contents(docs, ledger_path)
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
