@@ -2,8 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from reelcat.functions.text import normalise_value
-from reelcat.operators.matching import match_titles
+from reelcat.operators.matching import entry_keys, match_titles
 
 TITLES = "tconst string, primaryTitle string, originalTitle string, startYear int"
 
@@ -50,3 +52,9 @@ def test_equals_comparing_every_pair(spark):
         best = min(near)
         expected[entry] = (best[2], best[0]) if best[0] <= 2 else (None, None)
     assert matched(spark, entries, titles, votes) == expected
+
+
+def test_few_keys_per_entry(spark):
+    name = F.lit("abcdefghijklmnopqrstuvwxyz")
+    sizes = spark.range(1).select(*(F.size(entry_keys(name, slips)).alias(str(slips)) for slips in (1, 2))).first()
+    assert sizes["1"] <= 6 and sizes["2"] <= 19
