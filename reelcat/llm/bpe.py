@@ -32,8 +32,8 @@ PLAIN = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-
 NO_MERGE = 1 << 30
 NOTHING = (1 << 20) - 1  # symbol that fills a row behind the end of its word
 WIDTHS = (8, 16, 32, 64)  # bytes; longer words are merged with a heap, to the same result
-CACHED_PIECES = 200_000  # per generation and worker, some 50 MB
-CHUNK_CHARS = 1_500_000  # text encoded at once, so that new words are merged together
+CACHED_PIECES = 80_000  # per generation and worker, some 20 MB
+CHUNK_CHARS = 750_000  # text encoded at once, so that new words are merged together
 
 ENCODED = "n_tokens long, ids array<int>, intact boolean"
 ROUND_TRIP = "n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -84,7 +84,9 @@ class ByteBpe:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        self._split = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
+        # Only its split rule is used, so the library need not hold the vocabulary a second time.
+        rule = spec | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self._split = Tokenizer.from_str(json.dumps(rule)).pre_tokenizer.pre_tokenize_str
         ids = spec["model"]["vocab"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}

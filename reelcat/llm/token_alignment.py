@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gc
 import hashlib
+import os
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -192,6 +193,7 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
     schema = lambda columns: ", ".join(f"{name} {kind}" for name, kind in (keys | columns).items())
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory of its own
         aligner = Aligner(*shared.value)
         known = PieceCache(aligner.align_all)
         gc.disable()  # the many known units hold no cycles, and looking for some takes a fifth of the time

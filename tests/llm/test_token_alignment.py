@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reelcat.llm import token_alignment
+from reelcat.llm.bpe import PieceCache
 from reelcat.llm.jobs import piece_vocabulary, tokenizer_text
 from tests.llm.test_operators import DOCS, ODD_TEXTS, table, words
 
@@ -62,3 +63,10 @@ def test_repeated_ids_and_empty_tables(spark):
     rows = token_alignment.align_documents(docs, tokenizer_text(spark), piece_vocabulary()).collect()
     assert [(r.doc_id, r.n_links, r.count_sum) for r in rows] == [(None, 2, 4)] * 2
     assert token_alignment.align_documents(docs.where("false"), tokenizer_text(spark), piece_vocabulary()).count() == 0
+
+
+def test_few_pieces_stay_in_memory():
+    known = PieceCache(lambda pieces: pieces)
+    for at in range(0, 600_000, 20_000):
+        known.learn(map(str, range(at, at + 20_000)))
+        assert len(known) + len(known._older) <= 200_000
