@@ -3,7 +3,7 @@
 Parquet enforces neither required columns, primary keys nor references, so
 these jobs do.  Each check returns its findings as a DataFrame: required
 columns are counted in one aggregate pass per table, repeated keys by one
-grouping per table, and missing references by pre-aggregating each child
+sort per table, and missing references by pre-aggregating each child
 column before an anti-join, so a value held by millions of rows travels as
 one row.
 """
@@ -23,7 +23,7 @@ from reelcat.functions import (
     strict_integer_violation,
     strict_rating_violation,
 )
-from reelcat.operators.cleaning import key_text
+from reelcat.operators.cleaning import key_text, nth_of_key
 from reelcat.schema import LOAD_ORDER, SPECS, children_of
 
 
@@ -54,8 +54,8 @@ def check_primary_key(rows_by_table: dict[str, DataFrame]) -> DataFrame:
     for spec in LOAD_ORDER:
         key = [F.col(k) for k in spec.key]
         any_null = reduce(lambda a, b: a | b, [k.isNull() for k in key])
-        grouped = rows_by_table[spec.name].groupBy(*spec.key).agg(F.count(F.lit(1)).alias("occurrences"))
-        parts.append(grouped.where((F.col("occurrences") > 1) | any_null)
+        numbered = rows_by_table[spec.name].select(*spec.key, nth_of_key(spec.key).alias("nth"))
+        parts.append(numbered.where((F.col("nth") > 1) | any_null).groupBy(*spec.key).agg(F.max("nth").cast("long").alias("occurrences"))
                      .select(F.lit(spec.name).alias("table_name"), key_text(key).alias("key_text"), "occurrences"))
     return _union(parts)
 

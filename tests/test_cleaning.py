@@ -3,9 +3,11 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelcat.operators import cleaning
-from reelcat.schema import SPECS
+from reelcat.operators.integrity import check_primary_key
+from reelcat.schema import LOAD_ORDER, SPECS
 
 
 def _raw(spark, name, rows):
@@ -109,3 +111,19 @@ def test_tally_counts_rows_read_and_kept(spark):
     akas = _raw(spark, "title_akas", [("tt1", "1", "A", "US", "en", "x", "y", "1"), ("tt404", "1", "B", "US", "en", "x", "y", "0")])
     tally = cleaning.clean_title_akas(akas, _titles(spark)).tally()
     assert (tally.read, tally.kept, tally.broken) == (2, 1, {})
+
+
+def chosen_plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_only_repeated_keys_are_grouped(spark):
+    raw = {spec.name: spark.createDataFrame([], spec.raw_schema) for spec in LOAD_ORDER}
+    plan = chosen_plan(check_primary_key({name: c.rows for name, c in cleaning.clean_catalog(raw).items()}))
+    assert plan.count("Window [row_number()") == len(LOAD_ORDER)
+
+
+def test_rows_with_parents_are_found_without_sorting_them(spark):
+    raw = {spec.name: spark.range(1).select(*(F.col("id").cast("string").alias(c) for c in spec.columns)) for spec in LOAD_ORDER}
+    plan = chosen_plan(cleaning.clean_catalog(raw)["title_principals"].rows)
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
