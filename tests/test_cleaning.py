@@ -127,3 +127,8 @@ def test_rows_with_parents_are_found_without_sorting_them(spark):
     raw = {spec.name: spark.range(1).select(*(F.col("id").cast("string").alias(c) for c in spec.columns)) for spec in LOAD_ORDER}
     plan = chosen_plan(cleaning.clean_catalog(raw)["title_principals"].rows)
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_tally_groups_no_unique_keys(spark):
+    plan = chosen_plan(cleaning.clean_title_basics(_titles(spark)).counts())
+    assert "Aggregate(keys=[tconst" not in plan
