@@ -44,11 +44,14 @@ class SpreadEdges:
     parts: DataFrame
 
     def join(self, messages: DataFrame) -> DataFrame:
-        """Edges with the message of their key; only the messages are shuffled, one copy per part."""
+        """Edges with the message of their key; only the messages are shuffled, one copy per part.
+
+        The edges stay in stored order, by their other end, so messages sent on to that end compress well.
+        """
         last = F.coalesce(F.col("_parts"), F.lit(1)) - 1
         copies = messages.join(self.parts, self.key, "left").withColumn(
             "_part", F.explode(F.sequence(F.lit(0), last))).drop("_parts")
-        return self.edges.join(copies, [self.key, "_part"]).drop("_part")
+        return self.edges.join(copies.hint("shuffle_hash"), [self.key, "_part"]).drop("_part")
 
 
 @contextmanager
@@ -75,7 +78,7 @@ def colocated_edges(edges: DataFrame, part_credits: int = PART_CREDITS):
             # Hashed like the buckets, so each bucket is written by one task as one file.
             (edges.join(spark.table(parts), key, "left").select("nconst", "tconst", part.alias("_part"))
              .repartition(buckets, key, "_part")
-             .write.bucketBy(buckets, key, "_part").sortBy(key, "_part").saveAsTable(stored))
+             .write.bucketBy(buckets, key, "_part").sortBy(other).saveAsTable(stored))
             spread.append(SpreadEdges(key, spark.table(stored), spark.table(parts)))
         yield tuple(spread)
     finally:
@@ -154,14 +157,19 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     """Stationary random-walk importance over the co-credit graph weighted by shared titles.
 
     With w(i, j) the titles two people share, a walker at j moves to i with
-    probability w(j, i) / W(j).  Since W(j) is the sum over j's titles of the
-    other people on them, and sum_j rank(j) w(j, i) / W(j) equals the sum over
-    i's titles t of (T(t) - rank(i) / W(i)) with T(t) the sum of rank / W over
-    t's people, every iteration is two aggregations over the credits.
-    People without co-credits spread their rank evenly, as do all walkers
-    with probability 1 - damping.  Iterates until the largest change of any
-    rank, relative to that rank, is below ``tolerance``; raises an error if
-    ``max_iterations`` do not get there.
+    probability w(j, i) / W(j), W(j) being the sum of j's weights.  People
+    without co-credits spread their rank evenly, as do all walkers with
+    probability 1 - damping; so each person receives the same ``base`` rank, which
+    is all that people without co-credits have.  For the others s = rank / W solves
+
+        W(i) s(i) - damping * sum_j w(i, j) s(j) = base
+
+    whose matrix is symmetric and positive definite.  Conjugate gradients, scaled
+    by W, need few iterations for it, also where groups of people are hardly
+    linked.  The sum over j is that over i's titles t of (T(t) - s(i)) with T(t) the
+    sum of s over t's people: two aggregations over the credits.  Iterates until
+    the largest change of any rank, relative to that rank, is below ``tolerance``;
+    raises an error if ``max_iterations`` do not get there.
     """
     edges = _cut(credit_edges(credits))
     sizes = edges.groupBy("tconst").agg(F.count(F.lit(1)).alias("_size"))
@@ -171,41 +179,42 @@ def person_pagerank(credits: DataFrame, damping: float = DAMPING, tolerance: flo
     degree = shared.groupBy("nconst").agg(F.sum(F.col("_size") - 1).alias("W"), F.count(F.lit(1)).alias("k"))
     nodes = _cut(nodes.join(degree, "nconst", "left").select(
         "nconst", F.coalesce("W", F.lit(0)).cast("double").alias("W"), F.coalesce("k", F.lit(0)).alias("k")))
-    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("W").alias("w")).first()
-    n, total_w = int(totals["n"]), float(totals["w"] or 0.0)
+    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("W") > 0).alias("linked"), F.sum("W").alias("w")).first()
+    n, linked, total_w = int(totals["n"]), int(totals["linked"]), float(totals["w"] or 0.0)
     if n == 0:
         return nodes.select("nconst", F.lit(0.0).alias("rank"))
-    # Start from the walk's stationary distribution without teleports (W / sum W),
-    # blended with the uniform teleport; it is close to the answer, so few
-    # iterations are needed.
-    start = F.lit((1 - damping) / n)
-    if total_w > 0:
-        start = start + damping * F.col("W") / total_w
-    ranks = _cut(nodes.select("nconst", "W", "k", start.alias("rank")))
-    dangling = ranks.where(F.col("W") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    if total_w == 0:
-        dangling = 1.0
+    base = (1 - damping) / (n - damping * (n - linked))
+    alone = nodes.where(F.col("W") == 0).select("nconst", F.lit(base).alias("rank"))
+    if linked == 0:
+        return alone
+    # Start from the walk's stationary distribution without teleports: rank in
+    # proportion to W, which makes s the same for everyone.
+    start = linked * base / ((1 - damping) * total_w)
+    residual = F.lit(base) - (1 - damping) * start * F.col("W")
+    state = nodes.where(F.col("W") > 0).select("nconst", "W", "k", F.lit(start).alias("s"), residual.alias("r"), (residual / F.col("W")).alias("p"))
+    size = state.agg(F.sum(F.col("r") * F.col("r") / F.col("W"))).first()[0]
     with colocated_edges(shared.select("nconst", "tconst")) as (by_person, by_title):
         held = None
         for i in range(max_iterations):
-            share = ranks.where(F.col("W") > 0).select("nconst", (F.col("rank") / F.col("W")).alias("_s"))
-            title_sum = by_person.join(share).groupBy("tconst").agg(F.sum("_s").alias("_T"))
+            # Messages in single precision: it is ample for a correction and takes less room.
+            title_sum = by_person.join(state.select("nconst", F.col("p").cast("float").alias("_p"))).groupBy("tconst").agg(
+                F.sum("_p").cast("float").alias("_T"))
             incoming = by_title.join(title_sum).groupBy("nconst").agg(F.sum("_T").alias("_in"))
-            own = F.when(F.col("W") > 0, F.col("k") * F.col("rank") / F.col("W")).otherwise(0.0)
-            new_rank = F.lit((1 - damping) / n) + damping * (
-                F.coalesce(F.col("_in"), F.lit(0.0)) - own + F.lit(dangling / n))
-            new = ranks.join(incoming, "nconst", "left").select(
-                "nconst", "W", "k", new_rank.alias("rank"), F.col("rank").alias("_old"))
+            applied = F.col("W") * F.col("p") - damping * (F.col("_in") - F.col("k") * F.col("p"))
+            new = state.join(incoming, "nconst").select("nconst", "W", "k", "s", "r", "p", applied.alias("q"))
             new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-            stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("delta"),
-                            F.sum(F.when(F.col("W") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")).first()
+            curvature = new.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+            step = size / curvature if curvature else 0.0
+            s, r = F.col("s") + step * F.col("p"), F.col("r") - step * F.col("q")
+            stats = new.agg(F.max(F.abs(step * F.col("p") / s)).alias("delta"), F.sum(r * r / F.col("W")).alias("size")).first()
+            turn = stats["size"] / size if size else 0.0
+            size = stats["size"]
+            state = new.select("nconst", "W", "k", s.alias("s"), r.alias("r"), (r / F.col("W") + turn * F.col("p")).alias("p"))
             if held is not None:
                 held.unpersist()
             held = new
-            ranks = new.drop("_old")
-            dangling = stats["dangling"] or 0.0
-            if stats["delta"] is not None and stats["delta"] < tolerance:
-                result = _cut(ranks.select("nconst", "rank"))
+            if stats["delta"] < tolerance:
+                result = _cut(state.select("nconst", (F.col("W") * F.col("s")).alias("rank")).unionByName(alone))
                 held.unpersist()
                 return result
         raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")

@@ -92,6 +92,25 @@ def test_pagerank_matches_linear_solve(credits, adjacency):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_pagerank_of_hardly_linked_groups_takes_few_iterations(spark):
+    # Made-up credits: two groups of casts that one title links, and a person who is always alone.
+    rows = [(f"{g}{(i * step) % 40}", f"{g}t{i}") for g, people in (("a", 2), ("b", 6)) for i in range(60) for step in range(1, people + 1)]
+    rows += [("a1", "link"), ("b1", "link"), ("alone", "solo")]
+    credits = spark.createDataFrame(rows, "nconst string, tconst string")
+    got = {r.nconst: r.rank for r in graph.person_pagerank(credits, max_iterations=25).collect()}
+    order = sorted({n for n, _ in rows})
+    titles = sorted({t for _, t in rows})
+    member = np.zeros((len(order), len(titles)))
+    for n, t in rows:
+        member[order.index(n), titles.index(t)] = 1
+    weight = member @ member.T
+    np.fill_diagonal(weight, 0)
+    total = weight.sum(0)
+    moves = np.where(total > 0, weight / np.where(total > 0, total, 1), 1 / len(order))
+    exact = np.linalg.solve(np.eye(len(order)) - 0.85 * moves, np.full(len(order), 0.15 / len(order)))
+    assert max(abs(got[n] / e - 1) for n, e in zip(order, exact)) < 1e-5
+
+
 def test_components_on_a_long_chain(spark):
     from reelcat.schema import SPECS
     # Made-up credits forming one path: title i links person i and person i + 1.
