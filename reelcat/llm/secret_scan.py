@@ -120,6 +120,9 @@ def redact_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame
     def redacted(texts: pd.Series, spans: pd.Series) -> pd.Series:
         out = []
         for text, own in zip(texts, spans):
+            if text is None:
+                out.append(None)
+                continue
             kept, at = [], 0
             for span in own:
                 if span["end"] > at:
@@ -128,8 +131,9 @@ def redact_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame
             out.append("".join(kept) + text[at:])
         return pd.Series(out, dtype=object)
 
+    # One join for all rows, so that texts are shuffled once; Python gets only those with secrets.
     marked = docs.select(F.struct("*").alias("document"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob")).join(found, "blob", "left")
-    clean = marked.where(F.col("spans").isNull()).select("document")
-    dirty = marked.where(F.col("spans").isNotNull()).select(
-        F.col("document").withField("text", redacted("document.text", "spans")).alias("document"))
-    return clean.union(dirty).select("document.*")
+    dirty = F.col("spans").isNotNull()
+    cleaned = marked.select("document", dirty.alias("dirty"), redacted(F.when(dirty, F.col("document.text")), "spans").alias("redacted"))
+    text = F.when(F.col("dirty"), F.col("redacted")).otherwise(F.col("document.text"))
+    return cleaned.select(F.col("document").withField("text", text).alias("document")).select("document.*")

@@ -45,6 +45,15 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert (counted[i].n_tokens, counted[i].n_bytes) == (len(ids), len((text or "").encode()))
 
 
+def test_redaction_joins_texts_with_findings_once(spark):
+    # The secret is made up for the test.
+    docs = table(spark, ["password = abcdefgh12345678", "nothing here", None])
+    clean = secret_scan.redact_secrets(docs)
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        r.doc_id: r.text and r.text.replace("password = abcdefgh12345678", secret_scan.REMOVED) for r in docs.collect()}
+
+
 def test_secrets_are_found_once_and_joined_to_all_copies(spark, tmp_path):
     # Made-up credentials.
     texts = ["password: abcdefghijkl123", "password: abcdefghijkl123", "token=short", None, "é AKIA" + "A1" * 8, "0123456789abcdef0"]
