@@ -64,3 +64,15 @@ def test_titles_that_share_only_prolific_people(spark):
     cast, ranked = _exact(credits)
     for hot_titles in (1, 12, 1000):
         _check(similar_titles_by_cast(credits, k=4, hot_titles=hot_titles).collect(), cast, ranked, k=4)
+
+
+def test_more_pairs_are_ranked_by_more_tasks(spark, monkeypatch):
+    from reelcat.operators import similarity
+    # Made-up credits: 60 titles share one person and make 3540 ordered pairs, 20 more titles share another.
+    rows = [(f"t{i}", "p1" if i < 60 else "p2") for i in range(80)] + [(f"t{i}", f"x{i % 7}") for i in range(80)]
+    credits = spark.createDataFrame(rows, "tconst string, nconst string")
+    cast, ranked = _exact(credits)
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    got = similar_titles_by_cast(credits)
+    assert got.rdd.getNumPartitions() >= 35
+    _check(got.collect(), cast, ranked)
