@@ -132,3 +132,13 @@ def test_rows_with_parents_are_found_without_sorting_them(spark):
 def test_tally_groups_no_unique_keys(spark):
     plan = chosen_plan(cleaning.clean_title_basics(_titles(spark)).counts())
     assert "Aggregate(keys=[tconst" not in plan
+
+
+def test_keys_are_grouped_only_if_one_is_repeated(spark):
+    from reelcat.operators.cleaning import repeated_keys
+    # Made-up keys; a null counts as a value.
+    unique = spark.createDataFrame([("t1", 1), ("t1", 2), ("t2", 1), (None, 1), ("t2", None)], "title string, ordering int")
+    none = repeated_keys(unique, ("title", "ordering"))
+    assert none.collect() == [] and "Aggregate" not in none._jdf.queryExecution().optimizedPlan().toString()
+    twice = repeated_keys(unique.union(unique.where("title is null or ordering = 2")), ("title", "ordering"))
+    assert sorted(map(tuple, twice.collect()), key=str) == [("t1", 2), (None, 1)]
