@@ -171,7 +171,7 @@ def genre_prediction(titles: DataFrame, credits: DataFrame, top: int = TOP_GENRE
     scored; ``probability`` normalises the scores over the genres ranked for a
     title.
     """
-    tokens = _genre_tokens(titles, credits)
+    tokens = _cut(_genre_tokens(titles, credits))  # read by both models and their scores
     labelled = titles.where(F.size("genres") > 0).select("tconst", F.explode(F.array_distinct("genres")).alias("genre"))
     validation = F.pmod(F.xxhash64("tconst"), F.lit(5)) == 0
     lifts, stats = _genre_model(labelled.where(~validation), tokens)

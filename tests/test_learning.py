@@ -41,3 +41,19 @@ def test_title_clusters_assign_every_title_once(spark):
     got = learning.title_clusters(titles, k=4)
     assert got.count() == titles.count() == got.select("tconst").distinct().count()
     assert {r.cluster for r in got.collect()} <= set(range(4))
+
+
+def test_genre_prediction_reads_its_credits_once(spark):
+    # Made-up titles and credits; every read of a credit is counted.
+    titles = spark.createDataFrame([(f"t{i}", "movie", f"Title {i}", "x", False, 2000, None, 90, None if i > 30 else ["Drama"]) for i in range(40)],
+                                   SPECS["title_basics"].schema)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(credit):
+        reads.add(1)
+        return credit
+
+    rows = spark.sparkContext.parallelize([(f"t{i}", 1, f"n{i % 5}", "actor", None, None) for i in range(40)]).map(counted)
+    credits = spark.createDataFrame(rows, SPECS["title_principals"].schema)
+    assert learning.genre_prediction(titles, credits).where("rank = 1").count() == 9
+    assert reads.value == 40
