@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcat.operators import cleaning
 from reelcat.operators.integrity import check_primary_key
+from reelcat.plans import snapshot
 from reelcat.schema import LOAD_ORDER, SPECS
 
 
@@ -142,3 +143,17 @@ def test_keys_are_grouped_only_if_one_is_repeated(spark):
     assert none.collect() == [] and "Aggregate" not in none._jdf.queryExecution().optimizedPlan().toString()
     twice = repeated_keys(unique.union(unique.where("title is null or ordering = 2")), ("title", "ordering"))
     assert sorted(map(tuple, twice.collect()), key=str) == [("t1", 2), (None, 1)]
+
+
+def test_orphans_found_by_id_leave_the_same_rows(spark, tmp_path):
+    # Made-up credits and alternate titles: repeated, null and unknown references.
+    rows = {"title_basics": [("t1", "movie", *["\\N"] * 7)], "name_basics": [("n1", *["\\N"] * 5)],
+            "title_principals": [(t, str(i), n, "actor", None, None) for i, (t, n) in enumerate(
+                [("t1", "n1"), ("t1", "n1"), ("t1", "n9"), ("t9", "n1"), ("t1", None), (None, "n1"), ("\\N", "n1"), ("t9", "n9")])],
+            "title_akas": [(t, "1", "A", None, None, None, None, "0") for t in ("t1", "t1", "t9", None)]}
+    raw = {name: spark.createDataFrame(rows.get(name, []), spec.raw_schema) for name, spec in SPECS.items()}
+    for name in ("title_principals", "title_akas"):
+        cleaner = cleaning.clean_catalog(raw)[name]
+        found = cleaner.flagged_by_absent(lambda column, absent: snapshot.keep_found(absent, str(tmp_path / name / column)))
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, found.collect())) == sorted(map(str, cleaner.flagged.collect())) and found.count() == 2
