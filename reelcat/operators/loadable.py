@@ -6,14 +6,15 @@ rows that refer to a row set aside go with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcat.functions import apply_null_tokens, coerce_integer, strict_integer
+from reelcat.functions import coerce_integer, strict_integer
 from reelcat.functions.nulls import NULL_TOKENS
+from reelcat.operators.cleaning import absent_references, parent_keys
 from reelcat.operators.integrity import STRICT_CHECKS
 from reelcat.schema import TableSpec
 
@@ -23,13 +24,17 @@ FILLED = {"primaryTitle", "originalTitle", "isAdult", "primaryName", "title"}
 READ_AS = {"numVotes": coerce_integer, "ordering": strict_integer}
 
 
-def mark_problems(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+def mark_problems(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame], keep: Callable[[str, DataFrame], DataFrame],
+                  null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """``raw`` with ``problems``: the sorted reasons why a row cannot be loaded, none for most.
 
     * ``bad_value``: a value that cleaning refuses; it does not count as null.
     * ``not_null``: a required column has no value after cleaning.
     * ``duplicate_key``: several rows have this key, as cleaning reads it.
     * ``orphan``: a reference names no loadable row of ``parents``, the loadable raw rows by table.
+
+    Repeated keys and references without a parent are few.  They are looked for among keys and
+    ids alone and stored by ``keep``, which returns them, so that no whole row is shuffled.
     """
     tokens = tuple(null_tokens)
     value = {c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in spec.columns}
@@ -40,15 +45,18 @@ def mark_problems(raw: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
 
     whole_key = ~any_of([read[k].isNull() for k in spec.key])
     key = F.when(whole_key, F.struct(*(read[k].alias(k) for k in spec.key)))
-    repeated = raw.select(key.alias("repeated")).where("repeated is not null").groupBy("repeated").agg(
-        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    keys = raw.select(key.alias("repeated")).where("repeated is not null")
+    hashes = keep("repeated_hashes", keys.groupBy(F.xxhash64("repeated").alias("hash")).count().where("count > 1").select("hash"))
+    repeated = keep("repeated_keys", keys.join(hashes, F.xxhash64("repeated") == F.col("hash"), "left_semi")
+                    .groupBy("repeated").count().where("count > 1").select("repeated"))
     marked = raw.select(F.struct(*spec.columns).alias("row"), key.alias("key"), any_of(refused.values()).alias("bad"), any_of(missing).alias("null"),
                         *(value[r.column].alias(f"ref{i}") for i, r in enumerate(spec.references)))
     marked = marked.join(repeated, F.col("key") == F.col("repeated"), "left")
     orphan = F.lit(False)
     for i, reference in enumerate(spec.references):
-        keys = apply_null_tokens(parents[reference.parent].select(F.col(reference.parent_column).alias(f"parent{i}")), tokens=tokens)
-        marked = marked.join(keys, F.col(f"ref{i}") == F.col(f"parent{i}"), "left")
-        orphan = orphan | (F.col(f"ref{i}").isNotNull() & F.col(f"parent{i}").isNull())
+        loadable = parent_keys(parents[reference.parent], reference.parent_column, tokens)
+        absent = keep(f"absent_{reference.column}", absent_references(raw.select(value[reference.column].alias("ref")), "ref", loadable))
+        marked = marked.join(absent.withColumnRenamed("_absent", f"absent{i}"), F.col(f"ref{i}") == F.col(f"absent{i}"), "left")
+        orphan = orphan | F.col(f"absent{i}").isNotNull()
     reasons = {"bad_value": F.col("bad"), "duplicate_key": F.col("repeated").isNotNull(), "not_null": F.col("null"), "orphan": orphan}
     return marked.select("row.*", F.array_compact(F.array(*(F.when(flag, name) for name, flag in reasons.items()))).alias("problems"))

@@ -30,7 +30,8 @@ def publish_loadable_rows(spark: SparkSession, raw: dict[str, DataFrame], null_t
 
     def mark(spec) -> DataFrame:
         path = f"{run}/{spec.name}"
-        snapshot.write_table(mark_problems(raw[spec.name], spec, loadable, null_tokens), path, spec.name)
+        keep = lambda name, found: snapshot.keep_found(found, f"{run}/found/{spec.name}/{name}")
+        snapshot.write_table(mark_problems(raw[spec.name], spec, loadable, keep, null_tokens), path, spec.name)
         return spark.read.parquet(path)
 
     for group in ([s for s in LOAD_ORDER if s.name in parents], [s for s in LOAD_ORDER if s.name not in parents]):

@@ -1,8 +1,9 @@
 """Rows set aside from a small broken catalogue, worked out by hand, and what is published of it."""
 
 from reelcat import jobs
+from reelcat.operators.loadable import mark_problems
 from reelcat.plans import partial_load, refresh, snapshot
-from reelcat.schema import SPECS
+from reelcat.schema import SPECS, TITLE_PRINCIPALS
 from tests.conftest import data_root
 from tests.test_worked_rows import N, RAW
 
@@ -39,3 +40,11 @@ def test_a_sound_snapshot_is_published_as_by_a_refresh(spark, fresh_warehouse):
     assert sum(df.count() for df in raw.values()) == aside.count() + sum(kept[name].count() for name in SPECS)
     jobs.publish_loadable_rows(spark, root, null_tokens=["\\N"])
     assert refresh.read_catalog(spark)["title_akas"].where("region = 'NA'").count() > 0
+
+
+def test_whole_rows_are_not_moved_to_find_problems(spark, tmp_path):
+    raw = {name: spark.createDataFrame(rows, SPECS[name].raw_schema) for name, rows in RAW.items()}
+    keep = lambda name, found: snapshot.keep_found(found, str(tmp_path / name))
+    marked = mark_problems(raw["title_principals"], TITLE_PRINCIPALS, raw, keep)
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert [r.nconst for r in marked.where("array_contains(problems, 'orphan')").collect()] == ["n9"]
