@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from reelcat.schema import LOAD_ORDER, TableSpec
 from reelcat.sources.landing import BLANK_PATTERN, fields_of, fits_by_quoting
 
+REJECTED = ("too_many_fields", "bad_header")
+
 
 @dataclass
 class DumpTable:
@@ -36,12 +38,11 @@ class DumpTable:
     @property
     def rows(self) -> DataFrame:
         """Raw rows, all text, in the table's column order (short lines padded with nulls)."""
-        data = self.lines.where(F.col("kind") == "row")
-        return data.select(*[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(self.spec.columns)])
+        return self.lines.where(F.col("kind") == "row").select(*self.spec.columns)
 
     @property
     def rejected(self) -> DataFrame:
-        return self.lines.where(F.col("kind").isin("too_many_fields", "bad_header")).select(
+        return self.lines.where(F.col("kind").isin(*REJECTED)).select(
             "file_path", "line", F.col("kind").alias("reason"))
 
 
@@ -54,9 +55,17 @@ def scan_dump_lines(spark: SparkSession, folder: str, extension: str = ".gz",
     return lines.repartition(partitions) if partitions else lines
 
 
-def route_dump(lines: DataFrame, spec: TableSpec) -> DumpTable:
-    """Classify one dataset's lines as header, header in another column order, blank, row or over-long."""
-    mine = lines.where(F.col("file_path").contains(f"{spec.file_stem}.tsv"))
+def lines_by_dataset(lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines of each dataset's files, keyed by table name."""
+    return {spec.name: lines.where(F.col("file_path").contains(f"{spec.file_stem}.tsv")) for spec in LOAD_ORDER}
+
+
+def route_dump(mine: DataFrame, spec: TableSpec) -> DumpTable:
+    """Classify one dataset's lines as header, header in another column order, blank, row or over-long.
+
+    Each field has its own column, so that later steps read only those they need; the text
+    is kept of rejected lines alone.
+    """
     header = "\t".join(spec.columns)
     data = (F.col("line") != header) & ~F.col("line").rlike(BLANK_PATTERN)
     quoting = fits_by_quoting(mine, "file_path", data, len(spec.columns)).select("file_path", "quoted")
@@ -68,18 +77,20 @@ def route_dump(lines: DataFrame, spec: TableSpec) -> DumpTable:
             .when(F.array_sort("fields") == F.array_sort(F.array(*[F.lit(c) for c in spec.columns])), "bad_header")
             .when(F.size("fields") > len(spec.columns), "too_many_fields")
             .otherwise("row"))
-    return DumpTable(spec, split.withColumn("kind", kind))
+    return DumpTable(spec, split.withColumn("kind", kind).select(
+        "file_path", "kind", F.when(F.col("kind").isin(*REJECTED), F.col("line")).alias("line"),
+        *[F.when(F.col("kind") == "row", F.get("fields", i)).alias(c) for i, c in enumerate(spec.columns)]))
 
 
 def read_dump_tables(spark: SparkSession, folder: str, extension: str = ".gz",
                      partitions: int | None = None) -> dict[str, DumpTable]:
     """All seven datasets of one landing folder, keyed by table name."""
-    return route_dumps(scan_dump_lines(spark, folder, extension, partitions))
+    return route_dumps(lines_by_dataset(scan_dump_lines(spark, folder, extension, partitions)))
 
 
-def route_dumps(lines: DataFrame) -> dict[str, DumpTable]:
-    """All seven datasets among the given dump lines, keyed by table name."""
-    return {spec.name: route_dump(lines, spec) for spec in LOAD_ORDER}
+def route_dumps(lines: dict[str, DataFrame]) -> dict[str, DumpTable]:
+    """All seven datasets from the lines of each, keyed by table name."""
+    return {spec.name: route_dump(lines[spec.name], spec) for spec in LOAD_ORDER}
 
 
 def dump_load_report(tables: dict[str, DumpTable]) -> DataFrame:
@@ -92,7 +103,7 @@ def dump_load_report(tables: dict[str, DumpTable]) -> DataFrame:
         dataset = F.regexp_extract("file_path", rf"^(.*?{t.spec.file_stem.replace('.', '[.]')}[.]tsv[^/]*)", 1)
         per_file = t.lines.groupBy(dataset.alias("dataset")).agg(
             F.count_if(F.col("kind") == "row").alias("rows"),
-            F.count_if(F.col("kind").isin("too_many_fields", "bad_header")).alias("rejected_lines"),
+            F.count_if(F.col("kind").isin(*REJECTED)).alias("rejected_lines"),
             F.count_if(F.col("kind") == "header").alias("headers"))
         parts.append(per_file.agg(
             F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
