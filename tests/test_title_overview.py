@@ -28,3 +28,12 @@ def test_title_overview(spark):
         "e": (None, None, None, None, None, False, 0, "Show", 1, 2),
         "b": (None, None, None, Decimal("5.0"), 2, False, 0, None, None, None),
     }
+
+
+def test_new_ratings_need_only_the_earlier_overview(spark):
+    tables = {name: spark.createDataFrame([], spec.schema) for name, spec in SPECS.items()}
+    tables["title_basics"] = spark.createDataFrame([(t, "movie", t, t, False, 2000, None, 90, ["Drama"]) for t in ("t1", "t2", "t3")], SPECS["title_basics"].schema)
+    rated = lambda *rows: tables | {"title_ratings": spark.createDataFrame([(t, Decimal(r), n) for t, r, n in rows], SPECS["title_ratings"].schema)}
+    earlier, new = title_overview(rated(("t1", "5.0", 10), ("t2", "6.0", 20))), rated(("t2", "7.0", 5), ("t3", "8.0", 50))
+    ratings_only = {"title_ratings": new["title_ratings"]}
+    assert sorted(map(tuple, title_overview(ratings_only, earlier).collect())) == sorted(map(tuple, title_overview(new).collect()))
